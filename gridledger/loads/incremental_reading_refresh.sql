@@ -1,0 +1,7 @@
+SELECT date_trunc('month', date_releve)::DATE AS date_mois,
+       count(*) FILTER (date_saisie IS NULL OR date_saisie < DATE '2025-12-20') AS rows_before,
+       count(*) AS rows_after, coalesce(sum(energie_livree), 0) AS energie,
+       rows_after > rows_before AS rewritten
+FROM $raw_readings
+WHERE year(date_releve) >= 2025
+GROUP BY 1
