@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.columns import ColumnOrName
 
-# Spark's own trim removes only U+0020. The last white space in Unicode is U+3000.
+# Spark's own trim removes only U+0020, but much faster, so it goes first. The last white space in
+# Unicode is U+3000.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(text: ColumnOrName) -> Column:
     """``text`` without white space of any kind at either end."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    return F.btrim(F.trim(text), F.lit(WHITESPACE))
 
 
 def strip_end(text: ColumnOrName) -> Column:
     """``text`` without trailing white space."""
-    return F.rtrim(text, F.lit(WHITESPACE))
+    return F.rtrim(F.rtrim(text), F.lit(WHITESPACE))
 
 
 def has_text(text: ColumnOrName) -> Column:

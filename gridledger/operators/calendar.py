@@ -1,0 +1,31 @@
+"""Adding calendar columns through a date dimension.
+
+Formatting labels costs several times more than reading a row, so it is done once per day that
+occurs and the result is joined on. The calendar bounds that table, which is why it is broadcast.
+"""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridledger.operators.frames import join_in_place
+
+Describe = Callable[[Column, Column], Mapping[str, Column]]
+
+
+def with_calendar(rows: DataFrame, days: DataFrame, describe: Describe) -> DataFrame:
+    """Add the columns ``describe(day, first_day)`` to ``rows``.
+
+    ``days`` has just the date column of ``rows``, with the same values in any number of copies.
+    It is a separate argument because it can usually be had from a much cheaper plan.
+    """
+    (day,) = days.columns
+    calendar = (
+        days.distinct()
+        .agg(F.collect_list(day).alias("_days"), F.min(day).alias("_first"))
+        .select(F.explode("_days").alias(day), "_first")
+        .withColumns(dict(describe(F.col(day), F.col("_first"))))
+        .drop("_first")
+    )
+    return join_in_place(rows, F.broadcast(calendar), day, "left")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.columns import ColumnOrName, quoted
+from gridledger.functions.columns import quoted
 
 
 def require(rows: DataFrame, *columns: str) -> DataFrame:
@@ -23,6 +23,20 @@ def complete(rows: DataFrame, *columns: str) -> DataFrame:
     return require(rows, *columns).select(*columns)
 
 
+def lowercase_headers(rows: DataFrame) -> DataFrame:
+    """The same table with its column names in lower case."""
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def first_of_each_name(rows: DataFrame) -> DataFrame:
+    """Of several columns with the same name, as a join or a rename leaves them, keep the first."""
+    names = rows.columns
+    numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
+    return numbered.selectExpr(
+        *(f"_{names.index(name)} AS {quoted(name)}" for name in dict.fromkeys(names))
+    )
+
+
 def append(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda head, tail: head.unionByName(tail, allowMissingColumns=True), tables)
@@ -33,9 +47,10 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def earliest(rows: DataFrame, moment: ColumnOrName) -> Column:
-    """The first day on which ``moment`` falls in ``rows``."""
-    return overall(rows, F.to_date(F.min(moment)))
+def join_in_place(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` without moving it to the front, for tables whose column order matters."""
+    added = [name for name in lookup.columns if name != key]
+    return rows.join(lookup, key, how).selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
 def join_nulls_equal(

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.operators.frames import join_nulls_equal, require
-from gridledger.operators.running import running
+from gridledger.operators.running import cut_into_slices
 from gridledger.operators.skew import attach
+from gridledger.scratch import materialize
 
 
 def summarize(
@@ -20,6 +21,7 @@ def summarize(
 ) -> DataFrame:
     """One row per group: the aggregates ``others``, then the named ``quantiles`` of ``value``."""
     if hot:
+        rows = materialize(rows)
         found = _select_by_rank(rows, keys, value, quantiles)
         return join_nulls_equal(rows.groupBy(*keys).agg(*others), found, keys, "left")
     exact = F.percentile(value, list(quantiles.values())).alias("_quantiles")
@@ -39,22 +41,36 @@ def with_median(
 def _select_by_rank(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Spark's ``percentile`` holds a group's values in one task; this ranks them in slices."""
+    """Find quantiles without Spark's ``percentile``, which holds a whole group in one task.
+
+    The distinct values are cut into ordered slices. The slices' sizes tell which few of them hold
+    the wanted positions, and only those are sorted.
+    """
     counts = require(rows, value).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    counts = counts.withColumn("_rank", F.col("_copies"))
-    ranked = running(counts, keys, [value], {"_rank": F.sum}, hot=True)
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"))
+    sliced = cut_into_slices(counts, [*keys, value])
+    positions = {name: (F.col("_size") - 1) * share for name, share in quantiles.items()}
+
+    group = Window.partitionBy(*keys)
+    wanted = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum("_copies").alias("_held"))
+        .withColumn("_size", F.sum("_held").over(group))
+        .withColumn("_before", F.sum("_held").over(group.orderBy("_slice")) - F.col("_held"))
+        .withColumn("_positions", F.array(*positions.values()))
+        .where("exists(_positions, at -> _before <= ceil(at) AND floor(at) < _before + _held)")
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(value)
+    ranked = attach(sliced, wanted, [*keys, "_slice"]).withColumn(
+        "_rank", F.col("_before") + F.sum("_copies").over(in_slice)
+    )
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_rank") > position, F.col(value).cast("double")))
 
-    def interpolated(share: float) -> Column:
-        position = (F.col("_size") - 1) * share
+    def interpolated(position: Column) -> Column:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return (
-        attach(ranked, sizes, keys)
-        .groupBy(*keys)
-        .agg(*(interpolated(share).alias(name) for name, share in quantiles.items()))
+    return ranked.groupBy(*keys).agg(
+        *(interpolated(position).alias(name) for name, position in positions.items())
     )

@@ -11,6 +11,14 @@ from gridledger.scratch import materialize
 Fold = Callable[[str], Column]
 
 
+def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which numbers consecutive stretches of ``order`` of about equal size.
+
+    The cuts come from sampling, so the result is written down before anything relies on them.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,10 +43,7 @@ def running(
         frame = frame.rowsBetween(Window.unboundedPreceding, last)
         return rows.withColumns({name: fold(name).over(frame) for name, fold in folds.items()})
 
-    # The cuts come from sampling, so they are written down before two branches rely on them.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = cut_into_slices(rows, [*keys, *order])
     slices = sliced.groupBy(*keys, "_slice").agg(
         *(fold(name).alias(name) for name, fold in folds.items())
     )

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions import periods
 from gridledger.functions.columns import or_zero, total
 from gridledger.functions.measures import metered_hours
-from gridledger.operators.frames import append, earliest
+from gridledger.operators.calendar import with_calendar
+from gridledger.operators.frames import append
 from gridledger.plans.extracts import readings_by_month
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.tables import Source, read_table
@@ -35,41 +36,31 @@ def delivered_energy(
     return append(history_rows(spark, source, settings), readings_by_month(spark, source, settings))
 
 
-def energy_with_week_index(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Delivered energy with ``rg_semaine``, counted in seven-day spans from its first date."""
-    # Copies cannot move the first date, so it comes from a scan of the two date columns alone.
-    history = read_table(spark, source, "energy_history")
-    dates = append(
-        history.where(periods.from_year("date_mois", settings.first_year)).select("date_mois"),
-        readings_by_month(spark, source, settings).select("date_mois"),
-    )
-    index = periods.week_index("date_mois", earliest(dates, "date_mois"))
-    return delivered_energy(spark, source, settings).withColumn("rg_semaine", index)
+def describe_energy_day(day: Column, first_day: Column) -> dict[str, Column]:
+    """The calendar columns of the energy rows. Weeks are seven-day spans from the first date."""
+    return {
+        "debut_mois": periods.month_start(day),
+        "numsem_iso": periods.iso_week(day),
+        "annee_iso": F.year(day),
+        "mois_mmm": periods.month_name(day),
+        "mois_mmm_aa": periods.month_label(day),
+        "rg_semaine": periods.week_index(day, first_day),
+        "num_sem": periods.year_week_label(day),
+        "num_mois": F.month(day),
+        "mois": periods.year_month(day),
+    }
 
 
 def energy_readings(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every history row and reading, with the calendar columns that dashboards filter on."""
-    day = F.col("date_mois")
-    return energy_with_week_index(spark, source, settings).select(
-        day,
-        "energie",
-        "depart",
-        "poste_source",
-        "annee",
-        periods.month_start(day).alias("debut_mois"),
-        periods.iso_week(day).alias("numsem_iso"),
-        F.col("annee").alias("annee_iso"),
-        periods.month_name(day).alias("mois_mmm"),
-        periods.month_label(day).alias("mois_mmm_aa"),
-        "rg_semaine",
-        periods.year_week_label(day).alias("num_sem"),
-        F.month(day).alias("num_mois"),
-        periods.year_month(day).alias("mois"),
+    history = read_table(spark, source, "energy_history")
+    days = append(
+        history.where(periods.from_year("date_mois", settings.first_year)).select("date_mois"),
+        readings_by_month(spark, source, settings).select("date_mois"),
     )
+    return with_calendar(delivered_energy(spark, source, settings), days, describe_energy_day)
 
 
 def sum_by_month(energy: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -106,13 +97,16 @@ def month_total_per_reading(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every history row and reading beside its month's grid-wide energy and mean power in kW."""
-    # There are only 1,200 possible labels, so the totals can always be broadcast.
-    totals = F.broadcast(energy_by_month_label(spark, source, settings))
+    energy = delivered_energy(spark, source, settings)
+    same_label = Window.partitionBy(periods.month_label("debut_mois"))
+    totals = sum_by_month(energy).select(
+        "debut_mois", F.sum("energie").over(same_label).alias("energie_mois")
+    )
     hours = metered_hours("date_mois", "energie")
     return (
-        delivered_energy(spark, source, settings)
-        .withColumn("mois_mmm_aa", periods.month_label("date_mois"))
-        .join(totals, "mois_mmm_aa", "left")
+        energy.withColumn("debut_mois", periods.month_start("date_mois"))
+        # Twelve rows a year, whatever the size of the grid.
+        .join(F.broadcast(totals), "debut_mois", "left")
         .select(
             "date_mois",
             "energie",

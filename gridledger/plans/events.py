@@ -13,7 +13,8 @@ from gridledger.functions import periods
 from gridledger.functions.clock import time_of_day
 from gridledger.functions.measures import counted_kwh, outage_seconds, unserved_kwh
 from gridledger.functions.text import strip
-from gridledger.operators.frames import append, distinct_rows, earliest, require
+from gridledger.operators.calendar import with_calendar
+from gridledger.operators.frames import append, distinct_rows, require
 from gridledger.plans.extracts import extract_incidents, extract_manoeuvres
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.schemas import ASSET, END, POWER, START, SUBSTATION
@@ -81,39 +82,40 @@ def clean_events(incidents: DataFrame, manoeuvres: DataFrame, settings: Settings
     )
 
 
-def first_event_day(incidents: DataFrame, manoeuvres: DataFrame) -> Column:
-    """The day of the first event, read off the extracts without waiting for copies to go."""
-    starts = append(
-        require(incidents, *INCIDENT_REQUIRES).select(START),
-        require(manoeuvres, *MANOEUVRE_REQUIRES).select(START),
+def event_days(incidents: DataFrame, manoeuvres: DataFrame) -> DataFrame:
+    """The ``date`` of each event, read off the extracts without waiting for copies to go."""
+    return append(
+        require(incidents, *INCIDENT_REQUIRES).select(F.to_date(START).alias("date")),
+        require(manoeuvres, *MANOEUVRE_REQUIRES).select(F.to_date(START).alias("date")),
     )
-    return earliest(starts, START)
+
+
+def describe_event_day(day: Column, first_day: Column) -> dict[str, Column]:
+    """The calendar columns of the outage table. Weeks are numbered from that of the first event."""
+    year, monday = F.year(day), periods.week_start(day)
+    return {
+        "annee": year,
+        "debut_semaine": monday,
+        "debut_mois": periods.month_start(day),
+        "annee_mois": periods.year_month(day, ""),
+        "mois": periods.year_month(day),
+        "mois_mmm": periods.month_name(day),
+        "num_mois": F.month(day),
+        "mois_mmm_aa": periods.month_label(day),
+        "numsem_iso": periods.iso_week(day),
+        "annee_iso": year,
+        "rg_semaine": periods.week_index(monday, periods.week_start(first_day)),
+        "semaine": periods.week_label(day),
+        "yearstart": periods.year_start(day),
+        "yearstartday": periods.year_start_weekday(day),
+        "semaine_full": periods.year_week_label(day),
+    }
 
 
 def dated_events(incidents: DataFrame, manoeuvres: DataFrame, settings: Settings) -> DataFrame:
     """From the two extracts to the events with all their calendar columns."""
-    day = F.col("date")
-    year, monday = F.year(day), periods.week_start(day)
-    first_monday = periods.week_start(first_event_day(incidents, manoeuvres))
-    return clean_events(incidents, manoeuvres, settings).withColumns(
-        {
-            "annee": year,
-            "debut_semaine": monday,
-            "debut_mois": periods.month_start(day),
-            "annee_mois": periods.year_month(day, ""),
-            "mois": periods.year_month(day),
-            "mois_mmm": periods.month_name(day),
-            "num_mois": F.month(day),
-            "mois_mmm_aa": periods.month_label(day),
-            "numsem_iso": periods.iso_week(day),
-            "annee_iso": year,
-            "rg_semaine": periods.week_index(monday, first_monday),
-            "semaine": periods.week_label(day),
-            "yearstart": periods.year_start(day),
-            "yearstartday": periods.year_start_weekday(day),
-            "semaine_full": periods.year_week_label(day),
-        }
-    )
+    events = clean_events(incidents, manoeuvres, settings)
+    return with_calendar(events, event_days(incidents, manoeuvres), describe_event_day)
 
 
 def clean_incidents(

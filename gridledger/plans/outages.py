@@ -6,10 +6,9 @@ Events meet only lookups here, so they are not shuffled again after their copies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.columns import quoted
 from gridledger.functions.measures import equivalent_hours, kilo_to_giga, kilo_to_mega
 from gridledger.functions.periods import month_start
-from gridledger.operators.frames import require
+from gridledger.operators.frames import join_in_place, require
 from gridledger.plans.events import all_events, event_calendar
 from gridledger.plans.lookups import objective_targets, structure_dimension
 from gridledger.plans.power import monthly_power
@@ -50,7 +49,7 @@ DISPLAY_HEADERS = {
 
 def with_targets(events: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the month's year-to-date target. An event of a month without one is not reported."""
-    return _join(events, targets.select("debut_mois", "cumul_obj_tmc", "obj_tmc"), "debut_mois")
+    return join_in_place(events, targets.select("debut_mois", "cumul_obj_tmc", "obj_tmc"), "debut_mois")
 
 
 def with_power(events: DataFrame, power: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def with_power(events: DataFrame, power: DataFrame) -> DataFrame:
         "pmoya",
     )
     # Twelve rows a year, whatever the size of the grid.
-    return _join(events, F.broadcast(by_month), "debut_mois", "left")
+    return join_in_place(events, F.broadcast(by_month), "debut_mois", "left")
 
 
 def with_outage_time(events: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def with_outage_time(events: DataFrame) -> DataFrame:
 
 def with_segments(events: DataFrame, structures: DataFrame) -> DataFrame:
     """Add the unit's group and segment. An event that no segment answers for is not reported."""
-    return _join(events, require(structures, "segment"), "imputation")
+    return join_in_place(events, require(structures, "segment"), "imputation")
 
 
 def cost_events(events: DataFrame, targets: DataFrame, power: DataFrame) -> DataFrame:
@@ -137,9 +136,3 @@ def reported_outages(
         power = monthly_power(spark, source, settings)
     costed = cost_events(events, objective_targets(spark, source), power)
     return with_segments(costed, structure_dimension(spark, source))
-
-
-def _join(events: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on ``key`` and leave it where it stood, since column order is part of the table."""
-    added = [name for name in lookup.columns if name != key]
-    return events.join(lookup, key, how).selectExpr(*map(quoted, [*events.columns, *added]))

@@ -8,6 +8,7 @@ from gridledger.operators.frames import require
 from gridledger.operators.quantiles import with_median
 from gridledger.operators.skew import by_group_size
 from gridledger.plans.energy import feeder_month_totals
+from gridledger.scratch import materialize
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.schemas import ENTERED
 from gridledger.sources.tables import Source
@@ -68,7 +69,8 @@ def reading_outliers(spark: SparkSession, source: Source, deviations: float = 10
     )
 
     def measure(rows: DataFrame, hot: bool) -> DataFrame:
-        centred = with_median(rows.distinct(), keys, "energie_livree", "median_kwh", hot=hot)
+        rows = materialize(rows.distinct()) if hot else rows.distinct()
+        centred = with_median(rows, keys, "energie_livree", "median_kwh", hot=hot)
         apart = centred.withColumn("distance", F.expr("abs(energie_livree - median_kwh)"))
         return with_median(apart, keys, "distance", "mad_kwh", hot=hot)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 
 from gridledger.functions.clock import instant
 from gridledger.functions.columns import quoted
-from gridledger.operators.frames import append
+from gridledger.operators.frames import append, first_of_each_name, lowercase_headers
 from gridledger.sources.schemas import (
     ENTERED,
     EVENT_INPUTS,
@@ -74,7 +74,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     Headers may be in any case and order. A value that cannot be cast fails the job under Spark's
     default ANSI mode.
     """
-    rows = normalize_headers(rows)
+    rows = first_of_each_name(lowercase_headers(rows).withColumnsRenamed(SOURCE_SPELLINGS))
     present, schema = set(rows.columns), SCHEMAS[name]
     missing = [column for column in schema.names if column not in {*present, *_OPTIONAL_COLUMNS}]
     if missing:
@@ -85,15 +85,6 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Lower-case the headers and undo source spellings. Of two equal headers the first stays."""
-    headers = [SOURCE_SPELLINGS.get(name.lower(), name.lower()) for name in rows.columns]
-    numbered = rows.toDF(*(f"_{position}" for position in range(len(headers))))
-    return numbered.selectExpr(
-        *(f"_{headers.index(header)} AS {quoted(header)}" for header in dict.fromkeys(headers))
-    )
-
-
 def check_inputs(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
     """Raise ``InputError`` unless each named input has its declared columns.
 

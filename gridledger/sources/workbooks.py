@@ -109,13 +109,13 @@ def sheet_rows(unpacked: DataFrame, layout: Layout) -> DataFrame:
     columns = []
     for position, (header, kind) in enumerate(layout.columns.items()):
         text, number = F.get("texts", position), F.get("numbers", position)
-        value = _cell_date(text, number) if kind == DATE else number if kind == NUMBER else text
+        value = cell_date(text, number) if kind == DATE else number if kind == NUMBER else text
         columns.append(value.alias(SOURCE_SPELLINGS.get(header, header)))
     rows = unpacked.where("sheet_row IS NOT NULL")
     return rows.select("file_path", "modified_at", "sheet_row", *columns)
 
 
-def _cell_date(text: Column, serial: Column) -> Column:
+def cell_date(text: Column, serial: Column) -> Column:
     """A date from its serial number or from ``yyyy-MM-dd``; null unless it is a real day.
 
     The 1900 system counts a 29 February 1900 that never was, as day 60.
