@@ -130,25 +130,26 @@ def history_gap_fill(
     months = sorted(
         feeders.select(F.inline("cells"))
         .groupBy(F.unix_date("debut_mois"))
-        .agg(F.sum("energie"), F.count("*"))
+        .agg(F.avg("energie"))
         .collect()
     )
     if not months:
         return spark.createDataFrame([], "depart string, debut_mois date, estimate_kwh double")
 
-    days, totals, counts = map(list, zip(*months))
+    days, means = map(list, zip(*months))
     rows = feeders.withColumn("days", _array_literal(days)).selectExpr(
         "depart",
         "days",
         "transform(cells, c -> int(array_position(days, unix_date(c.debut_mois))) - 1) AS columns",
-        "aggregate(cells, 0D, (sum, c) -> sum + c.energie) AS total",
+        "cells.energie AS `values`",
     )
-    factors, groups = fit_column_factors(rows, totals, counts)
+    factors, groups = fit_column_factors(rows, means)
     return (
         rows.withColumns({"factors": _array_literal(factors), "groups": _array_literal(groups)})
         .selectExpr(
             "*",
-            "total / aggregate(columns, 0D, (sum, at) -> sum + factors[at]) AS level",
+            """aggregate(`values`, 0D, (sum, kwh) -> sum + kwh)
+               / aggregate(columns, 0D, (sum, at) -> sum + factors[at]) AS level""",
             "explode(array_except(sequence(columns[0], array_max(columns)), columns)) AS hole",
         )
         .where("groups[hole] = groups[columns[0]]")

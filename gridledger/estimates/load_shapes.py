@@ -36,7 +36,8 @@ def feeder_load_clusters(
     """Each feeder's seasonal profile, and which of the k-means ``classes`` it falls into."""
     months = observed_months(spark, source).where(from_year("debut_mois", settings.first_year))
     profiles = materialize(seasonal_profiles(months))
-    if profiles.isEmpty():
+    if not profiles.selectExpr("min(profile) < max(profile)").first()[0]:
+        # There is nothing to tell apart, and k-means fails on that.
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     models = [

@@ -40,47 +40,46 @@ class ColumnFactors(NamedTuple):
 
 class _Pass(NamedTuple):
     likelihood: float
-    expected: np.ndarray
+    shortfall: np.ndarray
     overlap: np.ndarray
 
 
-def fit_column_factors(rows: DataFrame, totals: list[float], counts: list[int]) -> ColumnFactors:
-    """Fit the factors of the columns whose observed ``totals`` and cell ``counts`` are given.
+def fit_column_factors(rows: DataFrame, first_guess: list[float]) -> ColumnFactors:
+    """Fit the column factors, starting from ``first_guess``.
 
-    ``rows`` has ``columns``, the positions in those lists at which a row was observed, and its
-    ``total``. All observed values must be positive. It is read once per pass.
+    ``rows`` has two arrays: the ``columns`` in which a row was observed, as positions in that
+    list, and the positive ``values`` observed there. It is read once per pass.
     """
-    observed = np.array(totals)
-    logs = np.log(observed / counts)
-    current = _measure(rows, logs, observed)
+    logs = np.log(first_guess)
+    current = _measure(rows, logs)
     groups = lowest_reachable(len(logs), *np.nonzero(current.overlap))
     free = groups != np.arange(len(logs))
 
-    step = _newton_step(current, observed, free)
+    step = _newton_step(current, free)
     for _ in range(MAX_PASSES):
         if np.abs(step).max() < FINAL_STEP:
             return ColumnFactors(np.exp(logs + step).tolist(), groups.tolist())
-        trial = _measure(rows, logs + step, observed)
-        if trial.likelihood >= current.likelihood - 1e-12 * observed.sum():
+        trial = _measure(rows, logs + step)
+        if trial.likelihood >= current.likelihood - 1e-12 * abs(current.likelihood):
             logs, current = logs + step, trial
-            step = _newton_step(current, observed, free)
+            step = _newton_step(current, free)
         else:
             step = step / 2
     raise ArithmeticError(f"The column factors did not settle in {MAX_PASSES} passes")
 
 
-def _newton_step(current: _Pass, observed: np.ndarray, free: np.ndarray) -> np.ndarray:
+def _newton_step(current: _Pass, free: np.ndarray) -> np.ndarray:
     """The change of the log factors. One column of each connected group fixes its scale."""
     shared = current.overlap - np.diag(np.diag(current.overlap))
     curvature = np.diag(shared.sum(axis=1)) - shared
-    step = np.zeros(len(observed))
-    step[free] = np.linalg.solve(curvature[np.ix_(free, free)], (observed - current.expected)[free])
+    step = np.zeros(len(free))
+    step[free] = np.linalg.solve(curvature[np.ix_(free, free)], current.shortfall[free])
     return step * LONGEST_STEP / max(np.abs(step).max(), LONGEST_STEP)
 
 
-def _measure(rows: DataFrame, logs: np.ndarray, observed: np.ndarray) -> _Pass:
+def _measure(rows: DataFrame, logs: np.ndarray) -> _Pass:
     sums = (
-        rows.select("columns", "total")
+        rows.select("columns", "values")
         .mapInArrow(partial(_partial_sums, factors=np.exp(logs)), "entry long, amount double")
         .groupBy("entry")
         .agg(F.sum("amount").alias("amount"))
@@ -89,26 +88,37 @@ def _measure(rows: DataFrame, logs: np.ndarray, observed: np.ndarray) -> _Pass:
     size = len(logs)
     flat = np.zeros(1 + size + size * size)
     flat[sums["entry"].to_numpy()] = sums["amount"].to_numpy()
-    return _Pass(observed @ logs - flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size))
+    return _Pass(flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size))
 
 
-def _partial_sums(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _partial_sums(
+    batches: Iterator[pa.RecordBatch], factors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     size = len(factors)
-    penalty, expected, overlap = 0.0, np.zeros(size), np.zeros((size, size))
-    block_rows = max(1, _BLOCK_CELLS // size)
-    for batch in batches:
-        for offset in range(0, len(batch), block_rows):
-            block = batch.slice(offset, block_rows)
-            totals, columns = block["total"].to_numpy(), block["columns"]
-            owner = np.repeat(np.arange(len(block)), columns.value_lengths().to_numpy())
-            position = columns.flatten().to_numpy()
-            weights = np.zeros((len(block), size))
-            weights[owner, position] = factors[position]
-            reach = weights.sum(axis=1)
-            shares = weights / reach[:, None]
-            penalty += totals @ np.log(reach)
-            expected += totals @ shares
-            overlap += shares.T @ (shares * totals[:, None])
-    flat = np.concatenate([[penalty], expected, overlap.ravel()])
+    likelihood, shortfall, overlap = 0.0, np.zeros(size), np.zeros((size, size))
+    for values in _dense_blocks(batches, size):
+        observed = values > 0
+        shares = observed * factors / (observed @ factors)[:, None]
+        fitted = shares * values.sum(axis=1, keepdims=True)
+        misses = values - fitted
+        # A row's misses add up to zero. Enforcing that keeps the float noise of heavy rows from
+        # drowning out the light rows that may be the only link between two columns.
+        misses -= shares * misses.sum(axis=1, keepdims=True)
+        likelihood += values[observed] @ np.log(shares[observed])
+        shortfall += misses.sum(axis=0)
+        overlap += shares.T @ fitted
+    flat = np.concatenate([[likelihood], shortfall, overlap.ravel()])
     entries = np.flatnonzero(flat)
     yield pa.record_batch([entries, flat[entries]], names=["entry", "amount"])
+
+
+def _dense_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The rows as matrices of bounded size, with zero where nothing was observed."""
+    height = max(1, _BLOCK_CELLS // width)
+    for batch in batches:
+        for offset in range(0, len(batch), height):
+            columns, values = batch.slice(offset, height).columns
+            owners = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+            block = np.zeros((len(columns), width))
+            block[owners, columns.flatten().to_numpy()] = values.flatten().to_numpy()
+            yield block

@@ -3,6 +3,8 @@
 A job that is given no destination publishes to a trial warehouse among the working files.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, replace
 from datetime import date, timedelta
 
@@ -71,10 +73,8 @@ def full_refresh(
     check_inputs(spark, source, REFRESH_INPUTS)
     replaced: list[str] = []
     for draft in _draft_tables(spark, source, settings, destination):
-        try:
+        with _working_on(draft.name, replaced):
             destination.commit(draft)
-        except Exception as error:
-            raise RefreshError(draft.name, replaced) from error
         replaced.append(draft.name)
     report = [
         (order, *astuple(destination.read_back(name))) for order, name in enumerate(replaced, 1)
@@ -212,9 +212,14 @@ def _draft_tables(
 
     Each operational source is thus read once, and all tables show it at the same moment.
     """
-    manoeuvres = destination.draft(MANOEUVRE_TABLE, extract_manoeuvres(spark, source, settings))
-    incidents = destination.draft(INCIDENT_TABLE, extract_incidents(spark, source, settings))
-    readings = destination.draft(READING_TABLE, readings_by_month(spark, source, settings))
+
+    def draft(name: str, rows: DataFrame) -> Draft:
+        with _working_on(name, replaced=[]):
+            return destination.draft(name, rows)
+
+    manoeuvres = draft(MANOEUVRE_TABLE, extract_manoeuvres(spark, source, settings))
+    incidents = draft(INCIDENT_TABLE, extract_incidents(spark, source, settings))
+    readings = draft(READING_TABLE, readings_by_month(spark, source, settings))
 
     energy = append(history_rows(spark, source, settings), readings.rows)
     costed = cost_events(
@@ -223,4 +228,12 @@ def _draft_tables(
         power_series(energy, [], day_literal(settings.run_date), settings),
     )
     outages = to_display_headers(with_segments(costed, structure_dimension(spark, source)))
-    return [destination.draft(OUTAGE_TABLE, outages), manoeuvres, incidents, readings]
+    return [draft(OUTAGE_TABLE, outages), manoeuvres, incidents, readings]
+
+
+@contextmanager
+def _working_on(table: str, replaced: list[str]) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise RefreshError(table, replaced) from error

@@ -50,6 +50,8 @@ class Warehouse(Destination):
             self.set_properties(draft.name, _version_properties(entries))
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(draft.folder)}")
             return
+        if self.exists(draft.name) and self.spark.catalog.getTable(table).tableType == "MANAGED":
+            raise RuntimeError(f"{table} is a managed table; replacing it would delete its files")
         # Columns and location cannot change in one statement, so the entry is made anew.
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(

@@ -41,6 +41,7 @@ class Database:
 
         Timestamps are read as wall-clock times, and Spark hands simple filters to the database.
         """
+        _require_utc(spark)
         settings = {"preferTimestampNTZ": "true", "fetchsize": str(FETCH_ROWS), **self.options}
         return spark.read.jdbc(self.url, relation, predicates=conditions, properties=settings)
 
@@ -69,6 +70,7 @@ class Database:
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Drop ``table`` if it exists, create it for ``rows`` and insert them in batches."""
+        _require_utc(rows.sparkSession)
         settings = {
             "batchsize": str(INSERT_BATCH_ROWS),
             "numPartitions": str(self.connections),
@@ -95,7 +97,10 @@ def range_conditions(column: str, cuts: Sequence[object]) -> list[str]:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """An empty Derby database in this process's memory, for trial runs. It opens no port."""
+    """An empty Derby database in this process's memory, for trial runs. It opens no port.
+
+    The process runs on UTC for as long as the database exists.
+    """
     if not runs_in_one_process(spark):
         raise RuntimeError("Executors cannot reach an embedded database; name a shared one")
     java = spark._jvm.java
@@ -105,9 +110,13 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     derby = spark._jvm.org.apache.derby.jdbc.EmbeddedDriver()
     url = f"jdbc:derby:memory:{unique_name('gridledger')}"
     derby.connect(f"{url};create=true", java.util.Properties()).close()
+    zones = java.util.TimeZone
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("UTC"))
     try:
         yield Database(url, connections=4)
     finally:
+        zones.setDefault(own_zone)
         try:
             derby.connect(f"{url};drop=true", java.util.Properties())
         except Py4JJavaError as error:
@@ -115,6 +124,16 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
+def _require_utc(spark: SparkSession) -> None:
+    """JDBC passes timestamps through the JVM's zone, and only UTC leaves all of them unchanged."""
+    zone = spark._jvm.java.util.TimeZone.getDefault()
+    if zone.getRawOffset() or zone.observesDaylightTime():
+        raise RuntimeError(
+            f"Time zone {zone.getID()} would shift timestamps on their way through JDBC; "
+            "start all of Spark's JVMs with -Duser.timezone=UTC"
+        )
+
+
 def _even_cuts(day_counts: Sequence[tuple[date, int]], parts: int) -> list[date]:
     """The days on which the running row count enters another of ``parts`` equal shares."""
     before = list(accumulate((rows for _, rows in day_counts), initial=0))

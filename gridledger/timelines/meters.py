@@ -19,7 +19,8 @@ from gridledger.sources.tables import Source, read_table
 
 def usable_readings(spark: SparkSession, source: Source) -> DataFrame:
     """Readings of all years with a feeder (``depart``), a time and a value, plus their ``date``."""
-    return _feeder_readings(spark, source, "energie_livree")
+    readings = _feeder_readings(spark, source, "energie_livree")
+    return readings.select("depart", "date", "date_releve", "energie_livree", ENTERED)
 
 
 def daily_reading_fill(spark: SparkSession, source: Source) -> DataFrame:
