@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run a batch job, or run a streaming job."""
+"""The command line: list the jobs, run a batch or a streaming job, or look after a table."""
 
 import argparse
 import inspect
@@ -68,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this pace")
     stream.add_argument("--state-partitions", type=int, help="fixed by a stream's first start")
     stream.set_defaults(action=_stream)
+
+    unused = commands.add_parser("superseded", parents=[site], help="list a table's old folders")
+    unused.add_argument("table")
+    unused.set_defaults(action=_superseded)
     return parser
 
 
@@ -87,7 +91,7 @@ def _run(command: argparse.Namespace) -> None:
     if command.save_as and site.destination is None:
         raise ConfigError("--save-as needs --warehouse or a configured destination")
 
-    spark = _session(command.job)
+    spark = _session(command.job, site)
     destination = site.open_destination(spark)
     if "settings" in accepted:
         options["settings"] = settings
@@ -108,12 +112,19 @@ def _run(command: argparse.Namespace) -> None:
 
 def _stream(command: argparse.Namespace) -> None:
     site, settings = _configure(command)
-    spark = _session(command.job)
+    spark = _session(command.job, site)
     warehouse = _warehouse(site.open_destination(spark))
     runner = StreamRunner(warehouse, command.every, command.state_partitions)
     STREAM_JOBS[command.job].run(site.open_source(spark), command.landing, runner, settings)
 
 
+def _superseded(command: argparse.Namespace) -> None:
+    site, _ = _configure(command)
+    warehouse = _warehouse(site.open_destination(_session("superseded", site)))
+    for folder in warehouse.superseded_folders(command.table):
+        print(folder)
+
+
 def _configure(command: argparse.Namespace) -> tuple[Site, Settings]:
     """The configuration file, with whatever the command line says taking precedence."""
     site = Site.load(command.config) if command.config else Site()
@@ -128,9 +139,11 @@ def _configure(command: argparse.Namespace) -> tuple[Site, Settings]:
         raise ConfigError(f"Invalid settings: {error}") from error
 
 
-def _session(job_name: str) -> SparkSession:
-    # Hive support gives a catalog that outlasts the run.
-    builder = SparkSession.builder.appName(f"gridledger {job_name}").enableHiveSupport()
+def _session(purpose: str, site: Site) -> SparkSession:
+    builder = SparkSession.builder.appName(f"gridledger {purpose}")
+    if site.destination or site.inputs:
+        # A catalog that outlasts the run. Trial runs do without, and so leave nothing behind.
+        builder = builder.enableHiveSupport()
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

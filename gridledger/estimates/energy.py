@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.columns import or_zero
 from gridledger.functions.periods import day_literal, month_number, year_begins
-from gridledger.operators.frames import require
+from gridledger.operators.frames import literal_table, require
 from gridledger.operators.two_way import fit_column_factors
 from gridledger.plans.energy import delivered_energy, feeder_month_totals
 from gridledger.plans.power import first_open_month
@@ -83,7 +83,7 @@ def fit_seasonal_growth(months: DataFrame, year: int) -> DataFrame:
     feeder = Window.partitionBy("depart")
     year_before = feeder.orderBy("month").rangeBetween(-12, -12)
     trend = F.col("growth") * (year - F.year("debut_mois"))
-    limited = F.least(F.greatest(trend, F.lit(-LONGEST_EXTRAPOLATION)), F.lit(LONGEST_EXTRAPOLATION))
+    limited = F.signum(trend) * F.least(F.abs(trend), F.lit(LONGEST_EXTRAPOLATION))
     seasons = (
         months.withColumns({"month": month_number("debut_mois"), "level": F.log("energie")})
         .withColumn("change", F.col("level") - F.sum("level").over(year_before))
@@ -134,7 +134,7 @@ def history_gap_fill(
         .collect()
     )
     if not months:
-        return spark.createDataFrame([], "depart string, debut_mois date, estimate_kwh double")
+        return literal_table(spark, [], "depart string, debut_mois date, estimate_kwh double")
 
     days, means = map(list, zip(*months))
     rows = feeders.withColumn("days", _array_literal(days)).selectExpr(

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from gridledger.operators.frames import require
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, END, ENTERED, POWER, START
-from gridledger.sources.tables import Source, entered_before, read_table
+from gridledger.sources.tables import Source, read_table, split_by_entry
 
 VERSION_TABLE = "incident_versions"
 QUARANTINE_TABLE = "incidents_without_key"
@@ -51,9 +50,7 @@ def incident_upsert(
     The last load is applied twice, as it is when a run cannot tell whether it had finished.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    incidents = read_table(spark, source, "incidents")
-    known_by = [F.lit(False), *map(entered_before, sorted(load_cuts)), F.lit(True)]
-    loads = [incidents.where(now & ~before) for before, now in pairwise(known_by)]
+    loads = split_by_entry(read_table(spark, source, "incidents"), load_cuts)
     for number in [*range(len(loads)), len(loads) - 1]:
         merge_incident_load(warehouse, loads[number], number + 1)
     return warehouse.read(VERSION_TABLE).drop("debut_mois")

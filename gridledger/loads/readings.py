@@ -1,6 +1,6 @@
 """The published readings, brought up to date without rewriting the months that did not change."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def load_new_readings(
     source: Source,
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
-    until: datetime | None = None,
+    until: date | datetime | None = None,
 ) -> list[date]:
     """Load the readings entered since the last load, up to ``until``; return the months rewritten.
 
@@ -38,8 +38,9 @@ def load_new_readings(
         readings = readings.where(entered_before(until))
     table.create_like(readings.drop(ENTERED, "date_releve"))
 
-    bookmark = table.bookmark()
-    fresh = readings.where(~entered_before(datetime.fromisoformat(bookmark))) if bookmark else readings
+    fresh = readings
+    if bookmark := table.bookmark():
+        fresh = readings.where(~entered_before(datetime.fromisoformat(bookmark)))
     last_entries = dict(fresh.groupBy("date_mois").agg(F.max(ENTERED)).collect())
     if not last_entries:
         return []
@@ -62,7 +63,7 @@ def incremental_reading_refresh(
 ) -> DataFrame:
     """Load the readings entered before a day, then the rest, and show per month what changed."""
     warehouse = warehouse or Warehouse.trial(spark)
-    load_new_readings(spark, source, warehouse, settings, datetime.combine(first_load_until, time()))
+    load_new_readings(spark, source, warehouse, settings, first_load_until)
     before = materialize(
         warehouse.read(READINGS_TABLE).groupBy("date_mois").agg(F.count("*").alias("rows_before"))
     )

@@ -30,19 +30,16 @@ def validate_workbooks(
 
     The quarantine table keeps the whole files with their status, for sending back.
     """
-    files = read_table(spark, source, "workbooks")
-    statuses = materialize(inspect(files))
-    unusable = statuses.where(F.col("status").isin(*UNUSABLE)).drop("file_kind")
-    (warehouse or Warehouse.trial(spark)).replace(
-        QUARANTINE_TABLE, files.join(unusable, "file_path")
-    )
-    return statuses.drop("error")
+    statuses = materialize(inspect(read_table(spark, source, "workbooks")))
+    unusable = statuses.where(F.col("status").isin(*UNUSABLE))
+    (warehouse or Warehouse.trial(spark)).replace(QUARANTINE_TABLE, unusable)
+    return statuses.select("file_path", "file_kind", "status", "missing_headers", "data_rows")
 
 
 def read_workbooks(
     spark: SparkSession, source: Source, kind: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The rows of all usable files of one kind. Table ``skipped_<kind>_workbooks`` lists the rest."""
+    """The rows of the usable files of a kind; table ``skipped_<kind>_workbooks`` has the rest."""
     warehouse = warehouse or Warehouse.trial(spark)
     files = read_table(spark, source, "workbooks").where(F.col("file_kind") == kind)
     unpacked = materialize(unpack(files))

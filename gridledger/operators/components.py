@@ -28,15 +28,14 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     about ``chunk_links`` links in memory at a time, and the links of a hub are split over tasks.
     """
     layers = []
-    links = links.toDF("a", "b").where("a <> b")
     while True:
-        leaders = materialize(_contract(links, len(layers), chunk_links))
+        links = links.toDF("a", "b").where("a <> b").distinct()
+        leaders = materialize(_find_leaders(links, len(layers), chunk_links))
         layers.append(leaders.selectExpr("node", "leaders[0] AS component"))
         contested = leaders.where("size(leaders) > 1")
         if contested.isEmpty():
             break
         links = contested.selectExpr("leaders[0] AS a", "explode(leaders) AS b")
-        links = links.where("a <> b").distinct()
 
     labels = layers.pop()
     for layer in reversed(layers):
@@ -45,7 +44,7 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     return labels
 
 
-def _contract(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
+def _find_leaders(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
     """Each node's ``leaders``, lowest priority first: at most one per chunk that held it."""
     merge = partial(_merge_chunks, seed=seed, chunk_links=chunk_links)
     return (

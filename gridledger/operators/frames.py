@@ -4,12 +4,21 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridledger.functions.columns import quoted
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few known rows as a table. Passed as Arrow, reading it starts no Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), columns)
+
+
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows that have a value in all ``columns``. Blank text is a value.
 

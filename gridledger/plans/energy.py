@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridledger.functions import periods
 from gridledger.functions.columns import or_zero, total
 from gridledger.functions.measures import metered_hours
-from gridledger.operators.calendar import with_calendar
+from gridledger.operators.date_dimension import with_calendar
 from gridledger.operators.frames import append
 from gridledger.plans.extracts import readings_by_month
 from gridledger.settings import DEFAULTS, Settings

@@ -13,7 +13,7 @@ from gridledger.functions import periods
 from gridledger.functions.clock import time_of_day
 from gridledger.functions.measures import counted_kwh, outage_seconds, unserved_kwh
 from gridledger.functions.text import strip
-from gridledger.operators.calendar import with_calendar
+from gridledger.operators.date_dimension import with_calendar
 from gridledger.operators.frames import append, distinct_rows, require
 from gridledger.plans.extracts import extract_incidents, extract_manoeuvres
 from gridledger.settings import DEFAULTS, Settings

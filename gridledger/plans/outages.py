@@ -49,7 +49,8 @@ DISPLAY_HEADERS = {
 
 def with_targets(events: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the month's year-to-date target. An event of a month without one is not reported."""
-    return join_in_place(events, targets.select("debut_mois", "cumul_obj_tmc", "obj_tmc"), "debut_mois")
+    by_month = targets.select("debut_mois", "cumul_obj_tmc", "obj_tmc")
+    return join_in_place(events, by_month, "debut_mois")
 
 
 def with_power(events: DataFrame, power: DataFrame) -> DataFrame:
@@ -122,17 +123,20 @@ def outage_table(spark: SparkSession, source: Source, settings: Settings = DEFAU
     return to_display_headers(with_segments(metrics, structure_dimension(spark, source)))
 
 
-def reported_outages(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    power: DataFrame | None = None,
+def accountable_events(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rows of the outage table without its calendar labels, for reports and streams."""
+    """The events that get reported, with their target and segment but not yet their outage time."""
     events = all_events(spark, source, settings).withColumns(
         {"annee": F.year("date"), "debut_mois": month_start("date")}
     )
-    if power is None:
-        power = monthly_power(spark, source, settings)
-    costed = cost_events(events, objective_targets(spark, source), power)
-    return with_segments(costed, structure_dimension(spark, source))
+    targeted = with_targets(events, objective_targets(spark, source))
+    return with_segments(targeted, structure_dimension(spark, source))
+
+
+def reported_outages(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The rows of the outage table without its calendar labels, which reports do not need."""
+    events = accountable_events(spark, source, settings)
+    return with_outage_time(with_power(events, monthly_power(spark, source, settings)))

@@ -5,14 +5,15 @@ A job that is given no destination publishes to a trial warehouse among the work
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import astuple, replace
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.periods import day_literal
-from gridledger.operators.frames import append
+from gridledger.operators.frames import append, literal_table
+from gridledger.parallel import side_by_side
 from gridledger.plans.energy import history_rows
 from gridledger.plans.events import dated_events
 from gridledger.plans.extracts import extract_incidents, extract_manoeuvres, readings_by_month
@@ -76,12 +77,11 @@ def full_refresh(
         with _working_on(draft.name, replaced):
             destination.commit(draft)
         replaced.append(draft.name)
-    report = [
-        (order, *astuple(destination.read_back(name))) for order, name in enumerate(replaced, 1)
-    ]
-    columns = "write_order int, table_name string, row_count long, column_count int, preview_count int"
-    return spark.createDataFrame(report, columns).select(
-        "table_name", "write_order", "row_count", "column_count", "preview_count"
+    receipts = side_by_side(spark, destination.read_back, replaced)
+    return literal_table(
+        spark,
+        [(name, order, *counts) for order, (name, *counts) in enumerate(receipts, 1)],
+        "table_name string, write_order int, row_count long, column_count int, preview_count int",
     )
 
 
@@ -217,9 +217,14 @@ def _draft_tables(
         with _working_on(name, replaced=[]):
             return destination.draft(name, rows)
 
-    manoeuvres = draft(MANOEUVRE_TABLE, extract_manoeuvres(spark, source, settings))
-    incidents = draft(INCIDENT_TABLE, extract_incidents(spark, source, settings))
-    readings = draft(READING_TABLE, readings_by_month(spark, source, settings))
+    extracts = {
+        MANOEUVRE_TABLE: extract_manoeuvres(spark, source, settings),
+        INCIDENT_TABLE: extract_incidents(spark, source, settings),
+        READING_TABLE: readings_by_month(spark, source, settings),
+    }
+    manoeuvres, incidents, readings = side_by_side(
+        spark, lambda name: draft(name, extracts[name]), extracts
+    )
 
     energy = append(history_rows(spark, source, settings), readings.rows)
     costed = cost_events(

@@ -1,4 +1,4 @@
-"""Events that never reach the outage table, and events whose source figures look wrong."""
+"""Events that the outage table loses or counts twice, and source figures that look wrong."""
 
 import logging
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import elapsed_seconds
+from gridledger.functions.columns import total
 from gridledger.functions.measures import kilo_to_mega, unserved_kwh
 from gridledger.functions.periods import from_year, month_start
 from gridledger.functions.text import strip
 from gridledger.operators.frames import append, require
 from gridledger.plans.extracts import CODE_TABLES
 from gridledger.plans.lookups import strip_hierarchy
+from gridledger.plans.outages import reported_outages
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, END, ENTERED, EVENT_INPUTS, POWER, START, SUBSTATION
@@ -51,6 +53,33 @@ def rejected_events(
     return stored.select("source_table", "reason", START, ASSET, "imputation", POWER)
 
 
+def overcounted_outages(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much of each month's reported outage time comes from counting an outage more than once.
+
+    A correction, a differently padded copy or a repeated lookup key each give an outage another
+    row. Here rows of one kind, asset and start are one outage, worth its costliest row.
+    """
+    return (
+        reported_outages(spark, source, settings)
+        .groupBy("debut_mois", "typologie", "ouvrage", START)
+        .agg(
+            F.count("*").alias("copies"),
+            F.sum("tmc_mm_pmoyh").alias("reported"),
+            F.max("tmc_mm_pmoyh").alias("once"),
+        )
+        .groupBy("debut_mois")
+        .agg(
+            F.sum("copies").alias("reported_rows"),
+            F.count("*").alias("outages"),
+            total("reported").alias("reported_tmc"),
+            total("once").alias("tmc_counted_once"),
+        )
+        .withColumn("overcounted_share", 1 - F.try_divide("tmc_counted_once", "reported_tmc"))
+    )
+
+
 def source_end_reconciliation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -84,13 +113,13 @@ def _with_reason(
 ) -> DataFrame:
     """Add ``reason``, checking in the order of the refresh; null for an event that gets through."""
     units = require(strip_hierarchy(read_table(spark, source, "unit_structures")), "segment")
+    targets = read_table(spark, source, "tmc_objectives")
     lookups = {
         table.name: (read_table(spark, source, table.name), table.key, F.col(table.incident_column))
         for table in CODE_TABLES
-    } | {
-        "objective": (read_table(spark, source, "tmc_objectives"), "debut_mois", month_start(START)),
-        "unit": (units, "imputation", strip("imputation")),
     }
+    lookups["objective"] = (targets, "debut_mois", month_start(START))
+    lookups["unit"] = (units, "imputation", strip("imputation"))
     matched = events
     for name, (lookup, key, value) in lookups.items():
         keys = lookup.select(F.col(key).alias(name)).distinct()

@@ -7,7 +7,8 @@ WITH mentions(lookup_table, key_text, listed) AS (
     UNION ALL SELECT 'signal_codes', signalisation::VARCHAR, false FROM incidents
     UNION ALL SELECT 'cause_codes', cause::VARCHAR, false FROM incidents
     UNION ALL SELECT 'origin_codes', code_origine_bcc::VARCHAR, false FROM incidents
-    UNION ALL SELECT 'tmc_objectives', strftime(date_heure_debut, '%Y-%m-01'), false FROM $raw_events
+    UNION ALL SELECT 'tmc_objectives', strftime(date_heure_debut, '%Y-%m-01'), false
+              FROM $raw_events
     UNION ALL SELECT 'unit_structures', trim(imputation, $whitespace), false FROM $raw_events
 )
 SELECT lookup_table, key_text, count(*) FILTER (listed) AS lookup_rows,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import strip
-from gridledger.operators.frames import append
+from gridledger.operators.frames import append, literal_table
 from gridledger.sources.schemas import DATE, LARGE_INPUTS, NUMBER, SCHEMAS, TEXT, WALL_CLOCK, WHOLE
 from gridledger.sources.tables import Source, check_inputs, read_table
 
@@ -20,8 +20,9 @@ def input_profile(spark: SparkSession, source: Source) -> DataFrame:
     """
     check_inputs(spark, source, LARGE_INPUTS)
     fields = [(table, field) for table in LARGE_INPUTS for field in SCHEMAS[table]]
-    columns = spark.createDataFrame(
-        [(at, table, field.name, field.dataType == TEXT) for at, (table, field) in enumerate(fields)],
+    columns = literal_table(
+        spark,
+        [(at, table, each.name, each.dataType == TEXT) for at, (table, each) in enumerate(fields)],
         "position int, table_name string, column_name string, is_text boolean",
     )
 
@@ -29,7 +30,8 @@ def input_profile(spark: SparkSession, source: Source) -> DataFrame:
         arguments = [str(len(SCHEMAS[table]))]
         for field in SCHEMAS[table]:
             arguments.append(str(fields.index((table, field))))
-            arguments += [field.name if field.dataType == kind else "NULL" for kind in _SLOTS.values()]
+            for kind in _SLOTS.values():
+                arguments.append(field.name if field.dataType == kind else "NULL")
         stacked = f"stack({', '.join(arguments)}) AS (position, {', '.join(_SLOTS)})"
         return read_table(spark, source, table).selectExpr(stacked)
 

@@ -1,15 +1,17 @@
-"""Meter readings that distort the delivered energy: counted twice, in conflict, or implausible."""
+"""Meter readings that distort the delivered energy: doubled, conflicting, late or implausible."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.periods import from_year, month_start
+from gridledger.functions.columns import or_zero, total
+from gridledger.functions.periods import day_literal, from_year, month_start
 from gridledger.operators.frames import require
 from gridledger.operators.quantiles import with_median
 from gridledger.operators.skew import by_group_size
 from gridledger.plans.energy import feeder_month_totals
+from gridledger.plans.extracts import readings_by_month
 from gridledger.scratch import materialize
-from gridledger.settings import DEFAULTS, Settings
+from gridledger.settings import DEFAULTS, LAST_CLOSE_DAY, Settings
 from gridledger.sources.schemas import ENTERED
 from gridledger.sources.tables import Source
 from gridledger.timelines.meters import usable_readings
@@ -44,20 +46,52 @@ def history_live_overlap(
 
 def reading_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Feeder days with several readings, which the refresh adds up, and the one entered last."""
-    values = (
-        usable_readings(spark, source)
-        .groupBy("depart", "date", F.col("energie_livree").alias("kwh"))
-        .agg(F.count("*").alias("copies"), F.max(ENTERED).alias("entered"))
-    )
+
+    def conflicts(rows: DataFrame, hot: bool) -> DataFrame:
+        if not hot:
+            # Nearly every day has one reading, and dropping those is cheaper than describing them.
+            same_day = F.count("*").over(Window.partitionBy("depart", "date"))
+            rows = rows.withColumn("same_day", same_day).where("same_day > 1")
+        return (
+            rows.groupBy("depart", "date", F.col("energie_livree").alias("kwh"))
+            .agg(F.count("*").alias("copies"), F.max(ENTERED).alias("entered"))
+            .groupBy("depart", "date")
+            .agg(
+                F.sum("copies").alias("readings"),
+                F.count("*").alias("distinct_values"),
+                F.expr("sum(kwh * copies) AS summed_kwh"),
+                F.expr("max(struct(entered, kwh)).kwh AS latest_kwh"),
+            )
+            .where("readings > 1")
+        )
+
+    return by_group_size(usable_readings(spark, source), ["depart"], conflicts)
+
+
+def closing_day_completeness(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much of each month's readings a run would have had, for every possible closing day.
+
+    Energy that is still missing when a month closes lowers its mean power and inflates its outage
+    time in proportion. This shows what closing earlier or later would change.
+    """
+    closed_by = F.date_add(F.add_months("date_mois", 1), F.col("close_day") - 1)
+    known = F.isnull("entered") | (F.col("entered") < closed_by)
     return (
-        values.groupBy("depart", "date")
+        readings_by_month(spark, source, settings, keep=[ENTERED])
+        .groupBy("date_mois", F.to_date(ENTERED).alias("entered"))
+        .agg(F.count("*").alias("readings"), F.sum("energie").alias("kwh"))
+        .withColumn("close_day", F.explode(F.sequence(F.lit(1), F.lit(LAST_CLOSE_DAY))))
+        .where(closed_by <= day_literal(settings.run_date))
+        .groupBy("date_mois", "close_day")
         .agg(
-            F.sum("copies").alias("readings"),
-            F.count("*").alias("distinct_values"),
-            F.expr("sum(kwh * copies) AS summed_kwh"),
-            F.expr("max(struct(entered, kwh)).kwh AS latest_kwh"),
+            or_zero(F.sum(F.when(known, F.col("readings")))).alias("readings_known"),
+            F.sum("readings").alias("readings"),
+            total(F.when(known, F.col("kwh"))).alias("kwh_known"),
+            total("kwh").alias("kwh"),
         )
-        .where("readings > 1")
+        .withColumn("share_known", F.try_divide("kwh_known", "kwh"))
     )
 
 

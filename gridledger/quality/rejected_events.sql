@@ -5,8 +5,8 @@ WITH checked AS (
                 WHEN source_table = 'incidents'
                  AND (signalisation IN (SELECT code_signal FROM signal_codes)
                       AND cause IN (SELECT code_cause FROM cause_codes)
-                      AND code_origine_bcc IN (SELECT code_origine_bcc FROM origin_codes)) IS NOT TRUE
-                    THEN 'unknown_code'
+                      AND code_origine_bcc IN (SELECT code_origine_bcc FROM origin_codes))
+                     IS NOT TRUE THEN 'unknown_code'
                 WHEN imputation IS NULL THEN 'no_imputation'
                 WHEN source_table = 'manoeuvres' AND resp_end IS NULL THEN 'no_resp_end'
                 WHEN (date_trunc('month', date_heure_debut)::DATE

@@ -6,10 +6,14 @@ Everything lies in one uniquely named folder that this application makes under
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -45,7 +49,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         _application_folders[owner] = file_system.makeQualified(path).toString()
-    return f"{_application_folders[owner]}/{unique_name(purpose)}"
+    folder = f"{_application_folders[owner]}/{unique_name(purpose)}"
+    _short_lived_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_files(spark: SparkSession) -> Iterator[None]:
+    """Remove the working files that this block makes as it ends, for runs that never do."""
+    made: list[str] = []
+    token = _short_lived_folders.set(made)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

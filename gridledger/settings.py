@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+LAST_CLOSE_DAY = 28
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -26,7 +28,7 @@ class Settings:
     short_outage_minutes: float = 3
 
     def __post_init__(self) -> None:
-        if not 1 <= self.close_day <= 28:
+        if not 1 <= self.close_day <= LAST_CLOSE_DAY:
             raise ValueError(f"close_day must exist in every month, got {self.close_day}")
         if self.carried_months < 0:
             raise ValueError(f"carried_months must not be negative, got {self.carried_months}")

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridledger.operators.frames import join_nulls_equal
 from gridledger.scratch import folder_entries

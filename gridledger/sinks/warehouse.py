@@ -3,17 +3,20 @@
 Overwriting a Parquet table deletes it before the new rows exist. Here each version is written to a
 folder of its own and then becomes the table with one ``ALTER TABLE ... SET LOCATION``. A failed
 write changes nothing, a running query keeps its files, and an earlier version can be restored.
-No file is ever deleted; retiring old versions is left to the storage's retention rules.
+No file is ever deleted; ``superseded_folders`` says which ones an operator may retire.
 """
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.scratch import absolute_path, new_folder, unique_name
+from gridledger.scratch import absolute_path, folder_entries, new_folder, unique_name
 from gridledger.sinks.destination import Destination, Draft
 
 _VERSION_PROPERTY = "gridledger.version."
+_WRITE_FOLDER = r"\d{8}T\d{12}_\w+"
+_TABLE_FILE = re.compile(rf"/(?P<write>{_WRITE_FOLDER})/((?P<partition>\w+=[^/]+)/)?[^/]+$")
 
 
 class Warehouse(Destination):
@@ -35,7 +38,29 @@ class Warehouse(Destination):
 
     def unused_folder(self, name: str) -> str:
         """A new place for files of a table. Names sort by the time they were handed out."""
-        return f"{self.table_folder(name)}/{unique_name(f'{datetime.now(UTC):%Y%m%dT%H%M%S}')}"
+        return f"{self.table_folder(name)}/{unique_name(f'{datetime.now(UTC):%Y%m%dT%H%M%S%f}')}"
+
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders of earlier versions, replaced partitions and failed writes of a table.
+
+        Anything newer than the table's own newest files may be a write under way and is left out.
+        """
+        in_use = {
+            (found["write"], found["partition"])
+            for found in map(_TABLE_FILE.search, self.read(name).inputFiles())
+            if found
+        }
+        writes_in_use = {write for write, _ in in_use}
+        superseded = []
+        for write in folder_entries(self.spark, self.table_folder(name)):
+            folder = f"{self.table_folder(name)}/{write}"
+            if write in writes_in_use:
+                entries = folder_entries(self.spark, folder)
+                replaced = (part for part in entries if "=" in part and (write, part) not in in_use)
+                superseded += [f"{folder}/{part}" for part in replaced]
+            elif re.fullmatch(_WRITE_FOLDER, write) and write < max(writes_in_use, default=""):
+                superseded.append(folder)
+        return superseded
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
         folder = self.unused_folder(name)

@@ -14,6 +14,8 @@ from gridledger.scratch import runs_in_one_process, unique_name
 INSERT_BATCH_ROWS = 5000
 FETCH_ROWS = 10_000
 
+_DATE_LITERAL = "CAST('{}' AS DATE)"
+
 # Derby confirms a dropped database by raising an error with this state.
 _DERBY_DROPPED = "08006"
 
@@ -52,17 +54,19 @@ class Database:
     def read_by_time(
         self, spark: SparkSession, relation: str, column: str, since: date | None = None
     ) -> DataFrame:
-        """Read in parallel, in ranges of the timestamp ``column`` that hold about equal shares.
+        """Read in parallel, in equally filled ranges of the date or timestamp ``column``.
 
         The database counts the rows per day, and leaves out those before ``since``. The ranges
         meet exactly and the outer ones are open, so every row arrives once even if the counts
         have changed in the meantime.
         """
-        wanted = f"{column} >= {self._midnight(since)}" if since else f"{column} IS NOT NULL"
+        ((_, kind),) = self.query(spark, f"SELECT {column} FROM {relation}").dtypes
+        literal = _DATE_LITERAL if kind == "date" else self.timestamp_literal.format("{} 00:00:00")
+        wanted = f"{column} >= {literal.format(since)}" if since else f"{column} IS NOT NULL"
         days = f"SELECT CAST({column} AS DATE) AS on_day FROM {relation} WHERE {wanted}"
         counts = f"SELECT on_day, COUNT(*) AS day_rows FROM {subquery(days)} GROUP BY on_day"
         cuts = _even_cuts(sorted(self.query(spark, counts).collect()), self.connections)
-        ranges = range_conditions(column, [self._midnight(day) for day in cuts])
+        ranges = range_conditions(column, [literal.format(day) for day in cuts])
         conditions = [f"{wanted} AND {condition}" for condition in ranges]
         if since is None:
             conditions[0] = f"({conditions[0]}) OR {column} IS NULL"
@@ -78,9 +82,6 @@ class Database:
         }
         rows.write.jdbc(self.url, table, mode="overwrite", properties=settings)
 
-    def _midnight(self, day: date) -> str:
-        return self.timestamp_literal.format(f"{day.isoformat()} 00:00:00")
-
 
 def subquery(sql: str) -> str:
     """``sql`` in the form that can stand in place of a table."""

@@ -6,6 +6,7 @@ gives each input as a Parquet path, a DataFrame (streams included) or a function
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
+from itertools import chain, pairwise
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructField
 from gridledger.functions.clock import instant
 from gridledger.functions.columns import quoted
 from gridledger.operators.frames import append, first_of_each_name, lowercase_headers
+from gridledger.parallel import side_by_side
 from gridledger.sources.schemas import (
     ENTERED,
     EVENT_INPUTS,
@@ -56,16 +58,25 @@ def with_tables(source: Source, replacements: Mapping[str, Input]) -> Source:
     return {**{name: _find(source, name) for name in names}, **replacements}
 
 
-def entered_before(moment: date | datetime) -> Column:
+def entered_before(moment: date | datetime, column: str = ENTERED) -> Column:
     """Whether a row had been entered by ``moment``. One without an entry time always had."""
-    return F.isnull(ENTERED) | (F.col(ENTERED) < instant(moment))
+    return F.isnull(column) | (F.col(column) < instant(moment))
+
+
+def split_by_entry(rows: DataFrame, cuts: Iterable[date], column: str = ENTERED) -> list[DataFrame]:
+    """All ``rows``, as the successive loads that runs on the days ``cuts`` and today would get."""
+    known = [F.lit(False), *(entered_before(day, column) for day in sorted(cuts)), F.lit(True)]
+    return [rows.where(now & ~before) for before, now in pairwise(known)]
 
 
 def as_entered_before(spark: SparkSession, source: Source, moment: date | datetime) -> Source:
     """The inputs as a run at ``moment`` would have found them."""
-    dated = [name for name, schema in SCHEMAS.items() if ENTERED in schema.names]
-    known = entered_before(moment)
-    return with_tables(source, {name: read_table(spark, source, name).where(known) for name in dated})
+    known = {
+        name: read_table(spark, source, name).where(entered_before(moment))
+        for name, schema in SCHEMAS.items()
+        if ENTERED in schema.names
+    }
+    return with_tables(source, known)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -91,20 +102,22 @@ def check_inputs(spark: SparkSession, source: Source, names: Iterable[str]) -> N
     Parquet files must also hold them in the declared types. Without this check, a column that the
     files lack would quietly be read as null.
     """
-    problems = []
-    for name in names:
+
+    def problems_of(name: str) -> list[str]:
         found = _find(source, name)
         if not isinstance(found, Location):
             read_table(spark, source, name)
-            continue
+            return []
         stored = {column.lower(): kind for column, kind in spark.read.parquet(str(found)).dtypes}
-        for field in SCHEMAS[name]:
-            declared = field.dataType.simpleString()
-            if field.name not in stored:
-                problems.append(f"{name}.{field.name} is missing")
-            elif stored[field.name] != declared:
-                problems.append(f"{name}.{field.name} is {stored[field.name]}, not {declared}")
-    if problems:
+        declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
+        return [
+            f"{name}.{column} is "
+            + (f"{stored[column]}, not {kind}" if column in stored else "missing")
+            for column, kind in declared.items()
+            if stored.get(column) != kind
+        ]
+
+    if problems := list(chain(*side_by_side(spark, problems_of, names))):
         raise InputError("; ".join(problems))
 
 

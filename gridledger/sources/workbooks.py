@@ -18,7 +18,6 @@ from pyspark.sql.types import DataType
 from gridledger.sources.schemas import DATE, NUMBER, SOURCE_SPELLINGS, TEXT
 from gridledger.sources.xlsx import first_sheet
 
-MAX_SHEET_ROWS = 1_048_576
 UNUSABLE = ("unreadable", "missing_headers")
 
 
@@ -53,8 +52,9 @@ _UNPACKED = pa.schema(
         "file_path": pa.string(),
         "file_kind": pa.string(),
         "modified_at": pa.timestamp("us"),
+        "file_bytes": pa.binary(),
         "error": pa.string(),
-        "missing_headers": pa.list_(pa.string()),
+        "missing_headers": pa.string(),
         "data_rows": pa.int64(),
         "sheet_row": pa.int32(),
         "dates_from_1904": pa.bool_(),
@@ -87,10 +87,10 @@ def inspect(files: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFr
 
 
 def file_statuses(unpacked: DataFrame) -> DataFrame:
-    """One row per file: its status, its missing headers, its row count and why it is unreadable."""
+    """One row per file with its status and the reason for it. Only unusable files keep bytes."""
     status = (
         F.when(F.isnotnull("error"), "unreadable")
-        .when(F.size("missing_headers") > 0, "missing_headers")
+        .when(F.isnotnull("missing_headers"), "missing_headers")
         .when(F.col("data_rows") == 0, "empty")
         .otherwise("ok")
     )
@@ -98,9 +98,11 @@ def file_statuses(unpacked: DataFrame) -> DataFrame:
         "file_path",
         "file_kind",
         status.alias("status"),
-        F.expr("nullif(array_join(missing_headers, ','), '') AS missing_headers"),
+        "missing_headers",
         "data_rows",
         "error",
+        "modified_at",
+        "file_bytes",
     )
 
 
@@ -145,36 +147,36 @@ def _unpack(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool) ->
 def _unpack_batches(
     batches: Iterator[pa.RecordBatch], layouts: Mapping[str, Layout], with_rows: bool
 ) -> Iterator[pa.RecordBatch]:
-    files = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-    records = (
-        record
-        for file in files
-        for record in _records(file, layouts.get(file["file_kind"], Layout({})), with_rows)
-    )
-    for chunk in batched(records, _BATCH_ROWS):
-        yield pa.RecordBatch.from_pylist(chunk, _UNPACKED)
+    for batch in batches:
+        records = (
+            record
+            for file in batch.to_pylist()
+            for record in _records(file, layouts.get(file["file_kind"], Layout({})), with_rows)
+        )
+        for chunk in batched(records, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(chunk, _UNPACKED)
 
 
 def _records(file: dict, layout: Layout, with_rows: bool) -> Iterator[dict]:
     """One record about the file, then one for each data row if the file is usable."""
     try:
-        rows, dates_from_1904 = first_sheet(file.pop("file_bytes"))
-        if not all(1 <= number <= MAX_SHEET_ROWS for number in rows):
-            raise ValueError("row number outside the sheet")
+        rows, dates_from_1904 = first_sheet(file["file_bytes"])
     except Exception as error:
         # Damaged archives and XML fail in many ways, none of which may stop the other files.
         yield file | {"error": repr(error)}
         return
     headers = rows.pop(1, {}).items()
     places = {text.lower(): at for at, text in reversed(headers) if isinstance(text, str)}
-    missing = [header for header in layout.required if header not in places]
-    yield file | {"missing_headers": missing, "data_rows": len(rows)}
-    if missing or not with_rows:
+    if missing := [header for header in layout.required if header not in places]:
+        yield file | {"missing_headers": ",".join(missing), "data_rows": len(rows)}
         return
+
+    origin = file | {"file_bytes": None}
+    yield origin | {"data_rows": len(rows)}
     wanted = [places.get(header) for header in layout.columns]
-    for number, cells in rows.items():
+    for number, cells in rows.items() if with_rows else ():
         values = [cells.get(at) for at in wanted]
-        yield file | {
+        yield origin | {
             "sheet_row": number,
             "dates_from_1904": dates_from_1904,
             "texts": [value if isinstance(value, str) else None for value in values],

@@ -16,6 +16,8 @@ from zipfile import ZipFile
 # Text, a number, or None for a cell that is filled with something else, such as an error.
 Cell = str | float | None
 
+MAX_ROWS = 1_048_576
+
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -43,6 +45,8 @@ def first_sheet(content: bytes) -> Sheet:
         rows, number = {}, 0
         for row in _stream(package, sheet_path, "row"):
             number = int(row.get("r", number + 1))
+            if not 1 <= number <= MAX_ROWS:
+                raise ValueError(f"Row {number} lies outside the sheet")
             if cells := dict(_filled_cells(row, texts)):
                 rows[number] = cells
     options = book.find("{*}workbookPr")

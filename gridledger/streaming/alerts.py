@@ -16,6 +16,7 @@ from gridledger.functions.periods import month_start
 from gridledger.operators.frames import complete, require
 from gridledger.operators.intervals import with_chain_start
 from gridledger.operators.skew import by_group_size
+from gridledger.scratch import short_lived_files
 from gridledger.settings import Settings
 from gridledger.sinks.partitioned import PartitionedTable, cached
 from gridledger.sinks.warehouse import Warehouse
@@ -47,7 +48,7 @@ def start_incident_bursts(
     bursts.create_like(_find_bursts(members.read(), hot=False))
 
     def store(batch: DataFrame) -> None:
-        with cached(batch):
+        with cached(batch), short_lived_files(spark):
             members.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
             _update_bursts(batch, members, bursts)
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import elapsed_minutes, interval, slot_number
+from gridledger.functions.columns import or_zero
+from gridledger.functions.measures import equivalent_hours
 from gridledger.operators.frames import complete, distinct_rows, require
 from gridledger.plans.events import clean_incidents
-from gridledger.plans.outages import reported_outages
+from gridledger.plans.outages import accountable_events, with_power
 from gridledger.plans.power import monthly_power
-from gridledger.reports.totals import outage_totals
-from gridledger.scratch import materialize
+from gridledger.reports.totals import event_totals
 from gridledger.settings import Settings
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, END, ENTERED, POWER, START
@@ -20,11 +21,14 @@ from gridledger.streaming.runner import StreamRunner
 
 CLEAN_TABLE = "live_clean_incidents"
 SEGMENT_TABLE = "live_segment_tmc"
+POWER_TABLE = "live_monthly_power"
 OPEN_TABLE = "open_outages"
 FAULTS_TABLE = "faults_after_work"
 
 FAULT_FOLLOWS_WITHIN = timedelta(hours=24)
 
+_RUN_DATE_PROPERTY = "gridledger.run_date"
+
 
 def start_clean_incidents(
     spark: SparkSession, source: Source, settings: Settings, runner: StreamRunner
@@ -43,16 +47,19 @@ def start_segment_tmc(
 ) -> None:
     """Keep each segment's monthly unserved energy and outage time current.
 
-    The power series is computed once per start, not once per batch. Events keep the power and
-    segment they were given on arrival; the next full refresh restates them.
+    The state holds energy only. A total is turned into minutes each time it changes, so a month
+    that was first priced at a carried-forward power is not left as a mix of two powers.
     """
-    power = materialize(monthly_power(spark, source, settings))
     totals = (
-        reported_outages(spark, source, settings, power)
+        accountable_events(spark, source, settings)
         .groupBy("annee", "debut_mois", "segment")
-        .agg(*outage_totals(), F.max("cumul_obj_tmc").alias("target_ytd"))
+        .agg(*event_totals(), F.max("cumul_obj_tmc").alias("target_ytd"))
+    )
+    minutes = or_zero(equivalent_hours("counted_mwh", "pmoyh") * 60).alias("tmc_minutes")
+    priced = with_power(totals, _stored_power(spark, source, settings, runner.warehouse)).select(
+        "annee", "debut_mois", "segment", "events", "counted_mwh", minutes, "target_ytd"
     )
-    runner.upsert(totals, SEGMENT_TABLE, "annee", ["debut_mois", "segment"])
+    runner.upsert(priced, SEGMENT_TABLE, "annee", ["debut_mois", "segment"])
 
 
 def read_segment_tmc(warehouse: Warehouse) -> DataFrame:
@@ -115,3 +122,14 @@ def start_faults_after_work(
 def read_faults_after_work(warehouse: Warehouse) -> DataFrame:
     """The pairs of work and following fault found so far."""
     return warehouse.read(FAULTS_TABLE)
+
+
+def _stored_power(
+    spark: SparkSession, source: Source, settings: Settings, warehouse: Warehouse
+) -> DataFrame:
+    """The power series, which takes a scan of all readings, computed once per run date."""
+    run_date = settings.run_date.isoformat()
+    if warehouse.properties(POWER_TABLE).get(_RUN_DATE_PROPERTY) != run_date:
+        warehouse.replace(POWER_TABLE, monthly_power(spark, source, settings))
+        warehouse.set_properties(POWER_TABLE, {_RUN_DATE_PROPERTY: run_date})
+    return warehouse.read(POWER_TABLE)

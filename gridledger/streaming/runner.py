@@ -90,7 +90,7 @@ class StreamRunner:
         checkpoint = f"{self.warehouse.root}/_checkpoints/{name}"
         writer = rows.writeStream.option("checkpointLocation", checkpoint)
         # A stream copies the session's settings as it starts, so they can be put back right after.
-        with _session_settings(spark, settings):
+        with session_settings(spark, settings):
             if self.trigger_seconds is None:
                 yield writer.trigger(availableNow=True)
             else:
@@ -98,7 +98,8 @@ class StreamRunner:
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply Spark settings for the length of a block."""
     before = spark.conf.getAll
     for key, value in settings.items():
         spark.conf.set(key, value)

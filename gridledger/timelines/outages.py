@@ -42,7 +42,8 @@ def unserved_energy_by_day(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(last_hours * F.col(POWER)).alias("last_kwh"),
         )
     )
-    hours = "CASE date WHEN first_day THEN first_hours WHEN last_day THEN last_hours ELSE 24 * outages END"
+    hours = """CASE date WHEN first_day THEN first_hours WHEN last_day THEN last_hours
+               ELSE 24 * outages END"""
     kwh = "CASE date WHEN first_day THEN first_kwh WHEN last_day THEN last_kwh ELSE 24 * kw END"
     return (
         stretches.withColumn("date", F.explode(F.sequence("first_day", "last_day")))
@@ -64,7 +65,7 @@ def daily_peak_interruption(spark: SparkSession, source: Source) -> DataFrame:
     spans = read_events(spark, source, ASSET, START, END, POWER).where(F.col(POWER) > 0)
     outages = _with_days(spans).withColumn("kw", F.ceil(POWER))
     edges = outages.selectExpr(
-        f"stack(2, first_day, {START}, kw, 1L, last_day, {END}, -kw, -1L) AS (date, at, kw, outages)"
+        f"stack(2, first_day, {START}, kw, 1, last_day, {END}, -kw, -1) AS (date, at, kw, outages)"
     )
     still_off = (
         outages.where("first_day < last_day")

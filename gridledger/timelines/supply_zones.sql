@@ -2,7 +2,8 @@ WITH RECURSIVE supplies AS (
     SELECT libelle_ouvrage AS substation, libelle_depart AS feeder, sum(energie_livree) AS kwh
     FROM $raw_readings WHERE libelle_ouvrage IS NOT NULL GROUP BY ALL
 ), links AS (
-    SELECT DISTINCT a.substation, b.substation AS other FROM supplies a JOIN supplies b USING (feeder)
+    SELECT DISTINCT a.substation, b.substation AS other
+    FROM supplies a JOIN supplies b USING (feeder)
 ), reached(poste_source, substation) AS (
     SELECT DISTINCT substation, substation FROM supplies
     UNION

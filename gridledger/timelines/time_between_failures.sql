@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, (epoch_us(starts) - epoch_us(lag(starts) OVER (PARTITION BY nom_expl ORDER BY starts)))
+    SELECT *,
+           (epoch_us(starts) - epoch_us(lag(starts) OVER (PARTITION BY nom_expl ORDER BY starts)))
               / 3.6e9 AS gap
     FROM (SELECT DISTINCT nom_expl, date_heure_debut AS starts FROM incidents
           WHERE nom_expl IS NOT NULL AND year(date_heure_debut) >= 2020)

@@ -14,8 +14,8 @@ TICK = timedelta(microseconds=1)
 FEEDERS = ["F1", "F1", "F1", "F2", "f2", "F2 ", "", "É3", "Ｆ", "\U0001d405", None]
 SUBSTATIONS = ["S1", "S1", "S2", "S3", "", None]
 DIRECTORATES = ["D1", "D1", "D2", None]
-UNITS = ["U1", "U1", " U1\t", "U2 ", "UNITÉ 3", "unite 3", "U4", "U5", "U9", "", " ", None]
-PLACES = ["pole 1", "pole 1 ", "pole 2", "S1", "", "　", 'a "long"\nnote ' * 300, None]
+UNITS = ["U1", "U1", " U1\t", "U2\u00a0", "UNITÉ 3", "unite 3", "U4", "U5", "U9", "", " ", None]
+PLACES = ["pole 1", "pole 1 ", "pole 2", "S1", "", "\u3000", 'a "long"\nnote ' * 300, None]
 POWERS = [1200.0, 1200.0, 2500.0, 5000.0, 0.5, 0.0, -0.0, -50.0, NAN, None]
 SECONDS = [None, -90, 0, 60, 180, 180.000001, 600, 1800, 3600, 86400, 3 * 86400, 40 * 86400]
 
@@ -128,7 +128,7 @@ def _incident(random: Random) -> dict:
 def _manoeuvre(random: Random) -> dict:
     return _event(random) | {
         "duree_manoeuvres_travaux_mn": random.choice([5.0, NAN, None]),
-        "nature": random.choice(["pruning", "pruning ", "Pruning", "  ", None]),
+        "nature": random.choice(["pruning", "pruning\u2009", "Pruning", "  ", None]),
         "resp_end": random.choice(["team", "team ", "", None]),
         "niveau_tension": random.choice(["HTA", "hta", None]),
     }
@@ -144,7 +144,7 @@ def _lookups(random: Random) -> dict[str, list[dict]]:
     targets = [2.5, 1.0, 0.5, 1.25, 0.0, NAN, None]
     hierarchy = [
         ("U1", "G1", "A"),
-        ("U1\r\n", " G1", "A "),
+        ("U1\r\n", " G1", "A\u00a0"),
         ("U2", None, "A"),
         ("U2", "G2", "B"),
         ("UNITÉ 3", "G2", " "),

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 from gridledger.operators.skew import GROUP_LIMIT_SETTING
 from gridledger.sinks.warehouse import Warehouse
+from gridledger.streaming.runner import session_settings
 from tests.awkward import awkward_inputs
-from tests.support import local_session, session_settings, write_inputs
+from tests.support import local_session, write_inputs
 
 
 @pytest.fixture(scope="session")

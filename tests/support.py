@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -39,21 +38,6 @@ def sample_folder(name: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / name
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Apply Spark settings for the length of a block."""
-    before = spark.conf.getAll
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-            if key in before:
-                spark.conf.set(key, before[key])
-
-
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of an input. Columns left out are null, and dates and times may be ISO text."""
     parsers = {DATE: date.fromisoformat, WALL_CLOCK: datetime.fromisoformat}
@@ -91,7 +75,9 @@ def tuples(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return _ordered(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], rel: float = 1e-9) -> None:
+def assert_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], rel: float = 1e-9
+) -> None:
     """Assert that both hold the same rows equally often, in any order, up to float noise."""
     actual, expected = _ordered(actual), _ordered(expected)
     for got, wanted in zip(actual, expected):

@@ -13,7 +13,8 @@ from gridledger.sinks.staging import Staged, StagingError
 from gridledger.sources.database import Database, embedded_database
 from gridledger.sources.tables import read_table
 from gridledger.statements import statement
-from tests.support import assert_same_table, run_sql, session_settings, tuples
+from gridledger.streaming.runner import session_settings
+from tests.support import assert_same_table, run_sql, tuples
 
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
@@ -62,6 +63,12 @@ def test_a_parallel_read_is_even_and_gives_each_row_once(spark, database):
     assert database.read_by_time(spark, "t", "moment", since=date(2030, 1, 1)).count() == 0
 
 
+def test_a_read_can_be_divided_by_a_date_column(spark, database):
+    rows = spark.range(50).selectExpr("DATE '2025-01-01' + int(id) AS BOOKED")
+    database.replace_table(rows, "t")
+    assert_same_table(database.read_by_time(spark, "t", "booked"), rows)
+
+
 def test_staging_replaces_both_tables(spark, awkward, warehouse, database):
     database.replace_table(spark.range(3), f"temp_df_{INCIDENT_TABLE}")
     warehouse.replace(INCIDENT_TABLE, spark.range(3))

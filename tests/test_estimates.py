@@ -86,7 +86,8 @@ def test_reading_quantiles_are_close_in_rank(spark, awkward):
     for folder in (awkward, sample_folder("sf0.1")):
         groups = exact(
             folder,
-            """SELECT dr, date_trunc('month', date)::DATE, list(energie_livree ORDER BY energie_livree)
+            """SELECT dr, date_trunc('month', date)::DATE,
+                      list(energie_livree ORDER BY energie_livree)
                FROM $reading_extract WHERE energie_livree IS NOT NULL GROUP BY ALL""",
         )
         rows = tuples(approx_reading_quantiles(spark, folder))
@@ -134,9 +135,8 @@ def test_the_audit_sample_is_fair_weighted_and_repeatable(spark, sample):
 
 def test_gap_fill_equals_alternate_scaling(spark, tmp_path):
     random = Random(8)
-    table = np.array(
-        [[random.lognormvariate(5, 1) * (random.random() < 0.6) for _ in range(9)] for _ in range(15)]
-    )
+    cells = [random.lognormvariate(5, 1) * (random.random() < 0.6) for _ in range(15 * 9)]
+    table = np.reshape(cells, (15, 9))
     table[:, 4] = 0
     seen, factors = table > 0, np.ones(9)
     for _ in range(2000):
@@ -182,11 +182,11 @@ def test_the_energy_forecast_finds_season_and_growth_from_the_past_alone(spark,
     cells = {("a", at): true_kwh(at) for at in range(48)}
     cells |= {("a", 5): 1e6, ("a", 47): -1.0, ("a", 48): 1e9}
     cells |= {("too short", at): 1.0 for at in range(25, 60)}
-    forecast = feeder_energy_forecast(spark, write_inputs(tmp_path, energy_history=history_of(cells)))
-    assert_rows(
-        tuples(forecast),
-        [("a", month(at), cells.get(("a", at)), true_kwh(46), true_kwh(at)) for at in range(48, 60)],
-    )
+    source = write_inputs(tmp_path, energy_history=history_of(cells))
+    expected = [
+        ("a", month(at), cells.get(("a", at)), true_kwh(46), true_kwh(at)) for at in range(48, 60)
+    ]
+    assert_rows(tuples(feeder_energy_forecast(spark, source)), expected)
 
 
 def test_load_clusters_explain_most_of_the_variation(spark, sample):
@@ -292,11 +292,8 @@ def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path, earlier_case
         "date_heure_fin": datetime(2024, 1, 1, 0, 30),
         "cause": 7,
     }
-    source = write_inputs(
-        tmp_path,
-        incidents=[earlier] * earlier_cases + [{"date_heure_debut": "2025-01-01", "reen_mode": "x"}],
-        cause_codes=[{"code_cause": 7}],
-    )
+    incidents = [earlier] * earlier_cases + [{"date_heure_debut": "2025-01-01", "reen_mode": "x"}]
+    source = write_inputs(tmp_path, incidents=incidents, cause_codes=[{"code_cause": 7}])
     assert tuples(incident_cause_model(spark, source), "predicted_cause") == [(cause,)]
     assert_rows(tuples(outage_duration_model(spark, source), "predicted_minutes"), [(minutes,)])
 

@@ -103,9 +103,8 @@ def test_exact_quantiles(spark, hot):
     def quantiles(values):
         return [float(np.quantile(values, share)) if values else None for share in shares.values()]
 
-    assert_rows(
-        tuples(result), [(key, len(values) + 1, *quantiles(values)) for key, values in groups.items()]
-    )
+    expected = [(key, len(values) + 1, *quantiles(values)) for key, values in groups.items()]
+    assert_rows(tuples(result), expected)
 
 
 def test_greatest_covering_range(spark):
@@ -142,11 +141,11 @@ def test_nearest_names_misses_none(spark):
     random = Random(5)
 
     def words(count):
-        letters = "abÉé\U0001d405"
-        return sorted({"".join(random.choices(letters, k=random.randint(1, 9))) for _ in range(count)})
+        lengths = random.choices(range(1, 10), k=count)
+        return sorted({"".join(random.choices("abÉé\U0001d405", k=length)) for length in lengths})
 
     names, listed = words(300), words(25)
-    frames = (spark.createDataFrame([(w,) for w in side], "name string") for side in (names, listed))
+    frames = (spark.createDataFrame(zip(side), "name string") for side in (names, listed))
     best = {name: min((edits(name.lower(), w.lower()), w) for w in listed) for name in names}
     assert_rows(
         tuples(nearest_names(*frames, "name", 2)),

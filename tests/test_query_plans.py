@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gridledger.jobs import batch_jobs
-from tests.support import session_settings
+from gridledger.streaming.runner import session_settings
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ from gridledger.plans.refresh import (
 )
 from gridledger.quality.events import COUNTS_TABLE, QUARANTINE_TABLE, rejected_events
 from gridledger.quality.profile import input_profile
-from gridledger.sources.schemas import EVENT_INPUTS, SCHEMAS
+from gridledger.sources.schemas import EVENT_INPUTS
 from gridledger.sources.tables import InputError, read_table, with_tables
 from gridledger.statements import statement
 from gridledger.steps.tables import incident_preview
@@ -112,11 +112,12 @@ def test_jobs_that_look_at_their_input_first_accept_an_empty_one(spark, tmp_path
 
 @pytest.mark.parametrize("job", [full_refresh, input_profile])
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path, job):
-    source = write_inputs(tmp_path)
-    wrong = pq.read_table(source / "incidents.parquet").drop_columns(["cause", "reen_mode"])
-    pq.write_table(wrong.append_column("cause", pa.array([], pa.string())), source / "incidents.parquet")
-    with pytest.raises(InputError, match="reen_mode is missing; incidents.cause is string, not bigint"):
-        job(spark, source)
+    file = write_inputs(tmp_path) / "incidents.parquet"
+    others = pq.read_table(file).drop_columns(["cause", "reen_mode"])
+    pq.write_table(others.append_column("cause", pa.array([], pa.string())), file)
+    complaint = "incidents.reen_mode is missing; incidents.cause is string, not bigint"
+    with pytest.raises(InputError, match=complaint):
+        job(spark, tmp_path)
 
 
 def test_the_profile_lists_the_columns_of_empty_tables(spark, tmp_path):
@@ -149,7 +150,7 @@ def test_the_quarantine_holds_only_rows_that_the_outage_table_lacks(spark, awkwa
     }
 
     accepted = {
-        name: rows.exceptAll(quarantine.where(f"source_table = '{name}'").select(SCHEMAS[name].names))
+        name: rows.exceptAll(quarantine.where(f"source_table = '{name}'").select(rows.columns))
         for name, rows in raw.items()
     }
     outages = batch_jobs()["outage_table"](spark, with_tables(awkward, accepted))

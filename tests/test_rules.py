@@ -242,9 +242,9 @@ def test_which_events_reach_the_outage_table(spark, tmp_path):
 
 def test_every_kind_of_white_space_is_stripped_and_nothing_else(spark, tmp_path):
     padded = [{"imputation": f" {space}a b{space} {space}"} for space in WHITESPACE]
-    source = write_inputs(tmp_path, unit_structures=[*padded, {"imputation": "​aà"}])
+    source = write_inputs(tmp_path, unit_structures=[*padded, {"imputation": "\u200baà"}])
     assert len(WHITESPACE) == 29
-    assert tuples(structure_dimension(spark, source), "imputation") == [("a b",), ("​aà",)]
+    assert tuples(structure_dimension(spark, source), "imputation") == [("a b",), ("\u200baà",)]
 
 
 def test_readings_come_newest_first(spark, awkward, scattered):

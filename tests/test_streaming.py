@@ -32,8 +32,9 @@ class Feed:
 
     def deliver(self, **tables):
         for name, rows in tables.items():
-            (self.landing / name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, rows), self.landing / name / f"{self.delivered}.parquet")
+            folder = self.landing / name
+            folder.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), folder / f"{self.delivered}.parquet")
         self.delivered += 1
         self.job.run(self.source, self.landing, self.runner)
         return self.job.read(self.runner.warehouse)
@@ -163,8 +164,8 @@ def test_faults_after_work(feed):
 
 
 def test_incident_bursts(feed, scattered):
-    runs = []
-    for incident in sorted(by_columns("incidents", "poste_nom_site", "date_heure_debut", "nom_expl")):
+    incidents, runs = by_columns("incidents", "poste_nom_site", "date_heure_debut", "nom_expl"), []
+    for incident in sorted(incidents):
         before = runs[-1][-1] if runs else None
         if not before or before[0] != incident[0] or incident[1] - before[1] > 30 * MINUTE:
             runs.append([])
@@ -235,7 +236,8 @@ def test_a_failure_surfaces_and_the_session_is_left_as_it_was(spark, tmp_path, w
         raise OSError("storage is gone")
 
     pq.write_table(arrow_table("incidents", [{}]), tmp_path / "0.parquet")
-    before, runner = spark.conf.getAll, StreamRunner(warehouse, trigger_seconds=1, state_partitions=3)
+    before = spark.conf.getAll
+    runner = StreamRunner(warehouse, trigger_seconds=1, state_partitions=3)
     incidents = read_landing(spark, tmp_path, "incidents")
     runner.append(incidents, "healthy")
     runner.for_each_batch(incidents, "failing", store)

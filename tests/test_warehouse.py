@@ -1,12 +1,14 @@
 """Replacing whole tables and single partitions."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
-from gridledger.scratch import materialize, shared_folder, unique_name
+from gridledger.scratch import materialize, shared_folder, short_lived_files, unique_name
 from gridledger.sinks.destination import Receipt
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
@@ -80,6 +82,30 @@ def test_upserts_rewrite_only_the_touched_partitions(spark, tmp_path):
     assert str(JANUARY) in kept
 
 
+def test_superseded_folders_are_exactly_those_no_longer_read(spark, warehouse):
+    for size in (1, 2, 3):
+        warehouse.replace("whole", spark.range(size))
+    warehouse.draft("whole", spark.range(4))
+    assert warehouse.superseded_folders("whole") == list(warehouse.versions("whole").values())[:2]
+
+    table = PartitionedTable(warehouse, "parts", "part")
+    for parts in ("1, 2", "2", "2"):
+        table.replace_partitions(spark.sql(f"SELECT 'a' AS a, explode(array({parts})) AS part"))
+    partly, wholly = warehouse.superseded_folders("parts")
+    assert partly.endswith("/part=2") and "part=" not in wholly
+
+
+def test_short_lived_files_take_no_others_with_them(spark):
+    def exists(table):
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    before = materialize(spark.range(1))
+    with short_lived_files(spark):
+        inside = materialize(spark.range(1))
+        assert exists(inside)
+    assert exists(before) and not exists(inside) and exists(materialize(before))
+
+
 def test_a_catalog_that_forgot_a_table_is_noticed(spark, warehouse):
     table, rows = PartitionedTable(warehouse, "t", "part"), spark.sql("SELECT 'a' AS a, 1 AS part")
     table.replace_partitions(rows)

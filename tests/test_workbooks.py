@@ -32,7 +32,7 @@ def test_what_is_written_is_read_back(spark, tmp_path):
         sheet = [[*HISTORY_HEADERS, "Observation"]]
         for line in range(2, random.randint(2, 40)):
             serial, energy = random.randint(100, 60_000), random.choice([random.random(), None])
-            texts = [random.choice([" é\t<&>\n", "\U0001d405", "", "x" * 3000, None]) for _ in "abc"]
+            texts = random.choices([" é\t<&>\n", "\U0001d405", "", "x" * 3000, None], k=3)
             sheet.append([serial + 0.75, energy, *texts])
             expected.append((f"f {number}", line, day_zero + timedelta(serial), energy, *texts))
         content = workbook([[row[at] for at in order] for row in sheet], from_1904)
@@ -141,7 +141,7 @@ def test_targets_add_up_per_file_and_year_in_sheet_order(spark, tmp_path):
 def test_the_hierarchy_is_stripped_before_repeats_go(spark, tmp_path):
     sheet = [
         ["SEGMENT", "IMPUTATION", "GROUPEMENT", "SITE"],
-        ["s ", " u", None, "x"],
+        ["s ", "\u00a0u", None, "x"],
         ["s", "u", 5, "x"],
         ["s", "u", None, "x "],
     ]
