@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.columns import or_zero
 from gridledger.functions.periods import day_literal
-from gridledger.plans.lookups import objective_targets
 from gridledger.plans.outages import reported_outages
 from gridledger.settings import DEFAULTS, Settings
-from gridledger.sources.tables import Source
+from gridledger.sources.tables import Source, read_table
 
 OUTLOOK_YEARS = 5
 
@@ -27,52 +26,44 @@ def year_end_target_outlook(
         .groupBy("debut_mois")
         .agg(F.sum("tmc_mm_pmoyh").alias("tmc"))
     )
-    targets = (
-        objective_targets(spark, source)
-        .groupBy(F.year("debut_mois").alias("annee"))
-        .agg(F.sum("objectif_tmc").alias("annual_target"))
-    )
-    return project_year_end(months, targets, settings, coverage)
+    return project_year_end(months, read_table(spark, source, "tmc_objectives"), settings, coverage)
 
 
 def project_year_end(
     months: DataFrame, targets: DataFrame, settings: Settings, coverage: float
 ) -> DataFrame:
-    """Project monthly ``tmc`` to the end of each year, from every month up to the run date.
+    """Project the reported monthly ``tmc`` to the end of each year that has ``targets``.
 
     The months gone by count as they were reported. Each month to come is expected to cost its mean
     over the five years before, give or take the scatter of those years about their monthly means.
     Months are taken as independent and their sum as normal; ``coverage`` is the share of outcomes
     that the low-to-high band should hold. Without earlier years there is no forecast.
+
+    The outage table holds a month once for each time the target sheet lists it, which may be never
+    or twice. That is known in advance, so it is taken out of the past and put into the forecast.
     """
     this_month = day_literal(settings.run_date.replace(day=1))
-    seasons = _seasons(months.where(F.col("debut_mois") < this_month))
+    past = months.where(F.col("debut_mois") < this_month)
+    calendar = _with_earlier_years(_listed_months(targets).join(past, "debut_mois", "left"))
 
-    whole_year = Window.partitionBy("annee")
-    gone_by = whole_year.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-    to_come = whole_year.orderBy("season").rowsBetween(0, Window.unboundedFollowing)
+    year = Window.partitionBy("annee")
+    gone_by = year.orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    to_come = year.orderBy("as_of").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     scatter = F.try_divide(
-        F.sum("squares").over(whole_year), F.expr("sum(greatest(years - 1, 0))").over(whole_year)
+        F.sum("squares").over(year), F.expr("sum(greatest(years - 1, 0))").over(year)
     )
-    finished = F.col("annee") < settings.run_date.year
-    projected = (
-        seasons.withColumns(
-            {
-                "usual": F.coalesce("usual", F.avg("usual").over(whole_year)),
-                "variance": scatter * F.expr("1 + 1 / greatest(years, 1)"),
-                "tmc_so_far": or_zero(F.sum("actual").over(gone_by)),
-                "actual_tmc": F.when(finished, F.sum("actual").over(whole_year)),
-            }
-        )
-        .withColumns(
-            {
-                "forecast_tmc": F.col("tmc_so_far") + F.sum("usual").over(to_come),
-                "deviation": F.sqrt(F.sum("variance").over(to_come)),
-                "as_of": F.expr("make_date(annee, season, 1)"),
-            }
-        )
-        .where(F.col("as_of") <= this_month)
-        .join(targets, "annee", "left")
+    projected = calendar.withColumns(
+        {
+            "expected": F.coalesce("usual", F.avg("usual").over(year)) * F.col("listings"),
+            "variance": scatter * F.expr("(1 + 1 / greatest(years, 1)) * listings * listings"),
+            "tmc_so_far": or_zero(F.sum("tmc").over(gone_by)),
+            "actual_tmc": F.when(F.col("annee") < settings.run_date.year, F.sum("tmc").over(year)),
+        }
+    ).withColumns(
+        {
+            "forecast_tmc": F.col("tmc_so_far") + F.sum("expected").over(to_come),
+            "deviation": F.sqrt(F.sum("variance").over(to_come)),
+        }
     )
 
     forecast, excess = F.col("forecast_tmc"), F.expr("forecast_tmc - annual_target")
@@ -83,7 +74,7 @@ def project_year_end(
         .when(F.col("deviation") == 0, (excess > 0).cast("double"))
         .otherwise(_normal_cdf(F.try_divide(excess, "deviation")))
     )
-    return projected.select(
+    return projected.where(F.col("as_of") <= this_month).select(
         "annee",
         "as_of",
         "tmc_so_far",
@@ -96,24 +87,37 @@ def project_year_end(
     )
 
 
-def _seasons(months: DataFrame) -> DataFrame:
-    """Twelve rows per year: the month's ``actual``, and what the years before say about it."""
+def _listed_months(targets: DataFrame) -> DataFrame:
+    """All twelve months of each year in the sheet, with how often the sheet lists each."""
+    return (
+        targets.where("debut_mois IS NOT NULL")
+        .selectExpr("debut_mois AS listed", "objectif_tmc", "explode(sequence(1, 12)) AS month")
+        .groupBy(F.expr("make_date(year(listed), month, 1) AS debut_mois"))
+        .agg(
+            F.expr("count_if(month(listed) = month AND day(listed) = 1) AS listings"),
+            F.sum("objectif_tmc").alias("annual_target"),
+        )
+    )
+
+
+def _with_earlier_years(months: DataFrame) -> DataFrame:
+    """Add what the same month of the years before says: their mean, number and scatter."""
     return (
         months.selectExpr("*", f"explode(sequence(0, {OUTLOOK_YEARS})) AS years_on")
-        .selectExpr("*", "explode(sequence(1, 12)) AS season")
         .selectExpr(
-            "year(debut_mois) + years_on AS annee",
-            "season",
-            "IF(season = month(debut_mois) AND years_on = 0, tmc, NULL) AS own",
-            "IF(season = month(debut_mois) AND years_on > 0, tmc, NULL) AS earlier",
+            "add_months(debut_mois, 12 * years_on) AS as_of",
+            "IF(years_on = 0, struct(tmc, listings, annual_target), NULL) AS own",
+            "IF(years_on > 0, try_divide(tmc, listings), NULL) AS earlier",
         )
-        .groupBy("annee", "season")
+        .groupBy("as_of")
         .agg(
-            F.sum("own").alias("actual"),
+            F.max("own").alias("own"),
             F.avg("earlier").alias("usual"),
             F.count("earlier").alias("years"),
             F.expr("var_pop(earlier) * count(earlier) AS squares"),
         )
+        .where("own IS NOT NULL")
+        .selectExpr("year(as_of) AS annee", "as_of", "own.*", "usual", "years", "squares")
     )
 
 

@@ -7,6 +7,7 @@ from gridledger.functions.periods import month_start
 from gridledger.loads.spreadsheets import read_workbooks
 from gridledger.operators.frames import require
 from gridledger.plans.energy import feeder_month_totals
+from gridledger.scratch import materialize
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.tables import Source
@@ -33,7 +34,8 @@ def merge_history_workbooks(
         )
         table.replace_partitions(totals)
         table.set_bookmark("filled")
-    table.merge(winning_changes(read_workbooks(spark, source, "history", warehouse)), _apply)
+    changes = winning_changes(read_workbooks(spark, source, "history", warehouse))
+    table.merge(materialize(changes), _apply)
     return table.read().select("depart", "debut_mois", "energie", "origin.file_path", "outcome")
 
 

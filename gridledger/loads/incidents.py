@@ -31,12 +31,14 @@ def merge_incident_load(warehouse: Warehouse, load: DataFrame, load_number: int)
     PartitionedTable(warehouse, QUARANTINE_TABLE, "load_number").replace_partitions(
         keyless.withColumn("load_number", F.lit(load_number)), [load_number]
     )
-    versions = require(load, ASSET, START).withColumns(
-        {"first_entered": F.col(ENTERED), "debut_mois": month_start(START)}
-    )
-    PartitionedTable(warehouse, VERSION_TABLE, "debut_mois").merge(
-        _latest(versions), lambda stored, changes: _latest(stored.unionByName(changes))
+    versions = require(load, ASSET, START).select(
+        ASSET,
+        START,
+        *_VERSION,
+        F.col(ENTERED).alias("first_entered"),
+        month_start(START).alias("debut_mois"),
     )
+    PartitionedTable(warehouse, VERSION_TABLE, "debut_mois").merge(versions, _latest)
 
 
 def incident_upsert(
@@ -56,9 +58,10 @@ def incident_upsert(
     return warehouse.read(VERSION_TABLE).drop("debut_mois")
 
 
-def _latest(versions: DataFrame) -> DataFrame:
+def _latest(stored: DataFrame, new: DataFrame) -> DataFrame:
     return (
-        versions.groupBy("debut_mois", ASSET, START)
+        stored.unionByName(new)
+        .groupBy("debut_mois", ASSET, START)
         .agg(
             F.max(F.struct(*_VERSION)).alias("winner"),
             F.min("first_entered").alias("first_entered"),

@@ -68,15 +68,15 @@ def short_lived_files(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table and return that table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a working table, and open that in their session or ``reader``.
 
     Unlike a cache, the files outlive a lost executor. They also tell Spark the true size of the
     result, so a later join broadcasts it only if it really is small.
     """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def absolute_path(spark: SparkSession, folder: str) -> str:
@@ -85,6 +85,12 @@ def absolute_path(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def folder_entries(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it does not exist."""
     file_system, path = _locate(spark, folder)

@@ -4,15 +4,14 @@ New files are written beside the old ones and each partition is then pointed at
 moment leaves every partition whole, old or new, and applying the same change again completes it.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from gridledger.operators.frames import join_nulls_equal
-from gridledger.scratch import folder_entries
+from gridledger.scratch import folder_entries, make_folder
 from gridledger.sinks.warehouse import Warehouse, literal
 
 Partition = date | int
@@ -20,16 +19,6 @@ Partition = date | int
 _BOOKMARK_PROPERTY = "gridledger.bookmark"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of one block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table divided by ``column``: a month, a year or a load number, never null.
@@ -51,6 +40,7 @@ class PartitionedTable:
                 f"{folder} holds files of a table that the catalog does not know. "
                 "Tables that are updated across runs need a catalog that lasts, such as Hive's."
             )
+        make_folder(self.warehouse.spark, folder)
         self.warehouse.spark.sql(
             f"CREATE TABLE {self._identifier} ({rows.schema.toNullable().toDDL()}) USING parquet "
             f"PARTITIONED BY ({self.column}) LOCATION {literal(folder)}"
@@ -91,13 +81,12 @@ class PartitionedTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        ``changes`` has the table's columns. ``combine`` must give the same result when applied
-        twice, which makes it safe to repeat a merge that was cut short.
+        ``changes`` has the table's columns and is read more than once. ``combine`` must give the
+        same result when applied twice, which makes it safe to repeat a merge that was cut short.
         """
         self.create_like(changes)
-        with cached(changes):
-            if touched := self.partitions_of(changes):
-                self.replace_partitions(combine(self.read(touched), changes), touched)
+        if touched := self.partitions_of(changes):
+            self.replace_partitions(combine(self.read(touched), changes), touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
         """Put each row of ``changes`` in place of the stored row with its ``keys``.

@@ -7,18 +7,18 @@ distinct incidents by month and, per batch, works out again only what the batch
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import interval, slot_number, slot_start
 from gridledger.functions.columns import total
-from gridledger.functions.periods import month_start
-from gridledger.operators.frames import complete, require
+from gridledger.functions.periods import day_literal, month_start
+from gridledger.operators.frames import append, complete, require
 from gridledger.operators.intervals import with_chain_start
 from gridledger.operators.skew import by_group_size
-from gridledger.scratch import short_lived_files
+from gridledger.scratch import materialize
 from gridledger.settings import Settings
-from gridledger.sinks.partitioned import PartitionedTable, cached
+from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, DIRECTORATE, POWER, START, SUBSTATION
 from gridledger.sources.tables import Source, read_table
@@ -48,9 +48,8 @@ def start_incident_bursts(
     bursts.create_like(_find_bursts(members.read(), hot=False))
 
     def store(batch: DataFrame) -> None:
-        with cached(batch), short_lived_files(spark):
-            members.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
-            _update_bursts(batch, members, bursts)
+        members.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
+        _update_bursts(batch, members, bursts)
 
     runner.for_each_batch(incidents, BURST_TABLE, store)
 
@@ -70,7 +69,7 @@ def start_regional_alerts(
     members = PartitionedTable(runner.warehouse, ALERT_MEMBER_TABLE, "debut_mois")
     members.create_like(incidents)
     alerts = PartitionedTable(runner.warehouse, ALERT_TABLE, "annee")
-    alerts.create_like(_window_totals(_in_windows(members.read())))
+    alerts.create_like(_window_totals(members.read()))
     keys = [DIRECTORATE, "window_start"]
 
     def greatest_power(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -78,14 +77,12 @@ def start_regional_alerts(
         return both.agg(F.max(POWER).alias(POWER))
 
     def store(batch: DataFrame) -> None:
-        with cached(batch):
-            members.merge(batch, greatest_power)
-            ends = F.array(*(F.col(START) + interval(side * ALERT_WINDOW) for side in (-1, 1)))
-            reached = batch.select(F.explode(ends).alias(START))
-            months = members.partitions_of(reached.withColumn("debut_mois", month_start(START)))
-            touched = _in_windows(batch).select(*keys).distinct()
-            affected = _in_windows(members.read(months)).join(touched, keys, "left_semi")
-            alerts.upsert(_window_totals(affected), keys, keep=f"interrupted_kw >= {ALERT_KW}")
+        members.merge(batch, greatest_power)
+        nearby = (month_start(F.col(START) + interval(side * ALERT_WINDOW)) for side in (-1, 1))
+        months = members.partitions_of(batch.withColumn("debut_mois", F.explode(F.array(*nearby))))
+        touched = _in_windows(batch).select(*keys).distinct()
+        totals = _window_totals(members.read(months)).join(touched, keys, "left_semi")
+        alerts.upsert(materialize(totals), keys, keep=f"interrupted_kw >= {ALERT_KW}")
 
     runner.for_each_batch(incidents, ALERT_TABLE, store)
 
@@ -119,44 +116,39 @@ def _update_bursts(batch: DataFrame, members: PartitionedTable, bursts: Partitio
     look_back = interval(BURST_GAP * (BURST_INCIDENTS - 1))
     horizon = batch.groupBy(SUBSTATION).agg((F.min(START) - look_back).alias("since"))
     outdated = bursts.read().join(horizon, SUBSTATION).where("last_start >= since").drop("since")
-    restart = (
+    restart = materialize(
         outdated.select(SUBSTATION, F.col("first_start").alias("since"))
         .unionByName(horizon)
         .groupBy(SUBSTATION)
         .agg(F.min("since").alias("since"))
     )
-    with cached(restart):
-        first_month = restart.agg(month_start(F.min("since"))).first()[0]
-        if first_month is None:
-            return
-        open_to_change = (
-            members.read()
-            .where(F.col("debut_mois") >= first_month)
-            .join(restart, SUBSTATION)
-            .where(F.col(START) >= F.col("since"))
-            .select(SUBSTATION, ASSET, START)
-        )
-        recent = bursts.read().where(F.col("annee") >= first_month.year)
-        settled = recent.join(restart, SUBSTATION, "left")
-        settled = settled.where("since IS NULL OR first_start < since").drop("since")
-        found = by_group_size(open_to_change, [SUBSTATION], _find_bursts)
-        bursts.replace_partitions(settled.unionByName(found), bursts.partitions_of(recent))
+    first_month = restart.agg(month_start(F.min("since"))).first()[0]
+    if first_month is None:
+        return
+    open_to_change = (
+        members.read()
+        .where(F.col("debut_mois") >= day_literal(first_month))
+        .join(restart, SUBSTATION)
+        .where(F.col(START) >= F.col("since"))
+        .select(SUBSTATION, ASSET, START)
+    )
+    recent = bursts.read().where(F.col("annee") >= first_month.year)
+    settled = recent.join(restart, SUBSTATION, "left").where("since IS NULL OR first_start < since")
+    found = by_group_size(open_to_change, [SUBSTATION], _find_bursts)
+    bursts.replace_partitions(append(settled.drop("since"), found), bursts.partitions_of(recent))
 
 
 def _in_windows(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("window_start", F.explode(_window_starts()))
-
-
-def _window_starts() -> Column:
     latest = slot_number(START, ALERT_SLIDE)
-    return F.array(
-        *(slot_start(latest - back, ALERT_SLIDE) for back in range(ALERT_WINDOW // ALERT_SLIDE))
-    )
+    slots = F.sequence(latest - (ALERT_WINDOW // ALERT_SLIDE - 1), latest)
+    windows = incidents.withColumn("window_start", F.explode(slots))
+    return windows.withColumn("window_start", slot_start("window_start", ALERT_SLIDE))
 
 
-def _window_totals(windowed: DataFrame) -> DataFrame:
+def _window_totals(incidents: DataFrame) -> DataFrame:
     return (
-        windowed.groupBy(DIRECTORATE, "window_start")
+        _in_windows(incidents)
+        .groupBy(DIRECTORATE, "window_start")
         .agg(F.count("*").alias("incident_count"), total(POWER).alias("interrupted_kw"))
         .withColumn("annee", F.year("window_start"))
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridledger.scratch import make_folder, materialize, short_lived_files
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import SCHEMAS
@@ -50,6 +51,7 @@ class StreamRunner:
     def append(self, rows: DataFrame, name: str) -> None:
         """Append ``rows`` to a table. Spark's file sink shows each batch once and whole."""
         folder = self.warehouse.table_folder(name)
+        make_folder(self.warehouse.spark, folder)
         with self._writer(rows, name) as writer:
             table = self.warehouse.identifier(name)
             self.queries.append(writer.toTable(table, "parquet", "append", path=folder))
@@ -65,10 +67,19 @@ class StreamRunner:
     def for_each_batch(
         self, rows: DataFrame, name: str, store: Callable[[DataFrame], None]
     ) -> None:
-        """Hand each batch of new or changed rows to ``store``, again if it was cut short."""
+        """Hand each batch of new or changed rows to ``store``, again if it was cut short.
+
+        The batch is written to a working table first. ``store`` can then read it repeatedly
+        without touching the stream's state, and with adaptive execution, which streams turn off.
+        """
+        spark = self.warehouse.spark
+
+        def handle(batch: DataFrame, _batch_number: int) -> None:
+            with short_lived_files(spark):
+                store(materialize(batch, spark))
+
         with self._writer(rows, name) as writer:
-            writer = writer.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-            self.queries.append(writer.start())
+            self.queries.append(writer.outputMode("update").foreachBatch(handle).start())
 
     def wait(self) -> None:
         """Block until all started streams have ended. If one fails, stop the rest and raise."""

@@ -298,15 +298,27 @@ def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path, earlier_case
     assert_rows(tuples(outage_duration_model(spark, source), "predicted_minutes"), [(minutes,)])
 
 
-def test_the_outlook_on_a_series_worked_out_by_hand(spark):
-    series = [(month(at), [9.0, 11.0, 20.0][at // 12]) for at in range(30)]
+def outlook_in_april(spark, listings):
+    """Months cost 9 minutes in 2020, 11 in 2021 and 20 in 2022, once per listing."""
+    listed = [at for at in range(36) for _ in range(listings.get(at, 1))]
+    series = [(month(at), [9.0, 11.0, 20.0][at // 12] * listed.count(at)) for at in set(listed)]
+    targets = [(month(at), 12.25) for at in listed]
     outlook = project_year_end(
         spark.createDataFrame(series, "debut_mois date, tmc double"),
-        spark.createDataFrame([(2022, 147.0)], "annee int, annual_target double"),
+        spark.createDataFrame(targets, "debut_mois date, objectif_tmc double"),
         Settings(run_date=date(2022, 4, 10)),
         coverage=0.8,
     )
-    rows = {row.as_of: row for row in outlook.collect()}
+    return {row.as_of: row for row in outlook.collect()}
+
+
+def test_the_outlook_counts_each_month_as_often_as_it_will_be_reported(spark):
+    rows = outlook_in_april(spark, {5: 2, 18: 0, 30: 0, 31: 0, 32: 2})
+    assert rows[max(rows)].forecast_tmc == 3 * 20 + 8 * 10
+
+
+def test_the_outlook_on_a_series_worked_out_by_hand(spark):
+    rows = outlook_in_april(spark, {})
     april, year_end = rows[max(rows)], NormalDist(3 * 20 + 9 * 10, (9 * 2 * 1.5) ** 0.5)
     assert (april.as_of, april.tmc_so_far, april.actual_tmc) == (date(2022, 4, 1), 60, None)
     assert (april.forecast_low, april.forecast_tmc, april.forecast_high) == pytest.approx(
@@ -321,4 +333,5 @@ def test_the_outlook_closes_in_on_the_outcome_of_past_years(spark, sample):
     miss = (rows.forecast_tmc / rows.actual_tmc - 1).abs()
     late = rows.as_of.map(lambda day: day.month > 6)
     assert miss[late].mean() < miss[~late].mean()
+    assert rows.actual_tmc.between(rows.forecast_low, rows.forecast_high).mean() > 0.5
     assert rows.miss_probability.between(0, 1).all()
