@@ -1,10 +1,11 @@
 """The published readings, brought up to date without rewriting the months that did not change."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.functions.clock import instant
 from gridledger.functions.columns import total
 from gridledger.operators.frames import append
 from gridledger.plans.extracts import readings_by_month
@@ -27,10 +28,9 @@ def load_new_readings(
 ) -> list[date]:
     """Load the readings entered since the last load, up to ``until``; return the months rewritten.
 
-    The table's bookmark says how far entries have been loaded. A month with a later entry is
-    rebuilt from the source rather than appended to, and the bookmark moves only afterwards, so a
-    load that is repeated or cut short doubles nothing. Readings without an entry time come in with
-    the first load, or whenever their month is next rebuilt.
+    The table's bookmark is the latest entry time loaded. A month is rebuilt from the source if it
+    has a later entry, or more rows than are stored, which catches rows whose entry time is missing
+    or old. Nothing is appended, so a load that is repeated or cut short doubles nothing.
     """
     table = PartitionedTable(warehouse, READINGS_TABLE, "date_mois")
     readings = readings_by_month(spark, source, settings, keep=[ENTERED, "date_releve"])
@@ -38,19 +38,21 @@ def load_new_readings(
         readings = readings.where(entered_before(until))
     table.create_like(readings.drop(ENTERED, "date_releve"))
 
-    fresh = readings
-    if bookmark := table.bookmark():
-        fresh = readings.where(~entered_before(datetime.fromisoformat(bookmark)))
-    last_entries = dict(fresh.groupBy("date_mois").agg(F.max(ENTERED)).collect())
-    if not last_entries:
-        return []
-
-    months = sorted(last_entries)
-    # The range is implied by the list, but only the range lets the scan skip files.
-    touched = readings.where((F.col("date_releve") >= months[0]) & F.col("date_mois").isin(months))
-    table.replace_partitions(touched.drop(ENTERED, "date_releve"))
-    last_entry = max(filter(None, last_entries.values()), default=datetime.min)
-    table.set_bookmark((last_entry + timedelta(microseconds=1)).isoformat())
+    loaded_until = datetime.fromisoformat(table.bookmark() or datetime.min.isoformat())
+    last_entry = F.greatest(F.max(ENTERED), instant(loaded_until)).alias("last_entry")
+    # One row per month each.
+    offered = readings.groupBy("date_mois").agg(F.count("*").alias("rows"), last_entry).collect()
+    stored = dict(table.read().groupBy("date_mois").count().collect())
+    months = sorted(
+        month.date_mois
+        for month in offered
+        if month.last_entry > loaded_until or month.rows > stored.get(month.date_mois, 0)
+    )
+    if months:
+        # The list implies the range, but only the range can be handed down to the source.
+        touched = F.col("date_mois").isin(months) & (F.col("date_releve") >= instant(months[0]))
+        table.replace_partitions(readings.where(touched).drop(ENTERED, "date_releve"))
+        table.set_bookmark(max(month.last_entry for month in offered).isoformat())
     return months
 
 

@@ -2,9 +2,9 @@
 
 In each pass, tasks merge the links they hold into local clusters, each led by its member with the
 lowest random priority. A node that turns up under several leaders links those leaders, and only
-these links go on to the next pass. Since every node is seen together with its neighbours, the
-graph shrinks by a constant factor per pass, whatever the length of its chains (Lulli et al.,
-"Cracker", 2015; Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+these links go on to the next pass. Since the links that leave a node are held together, the
+graph is expected to shrink by a constant factor per pass, whatever the length of its chains
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from collections.abc import Iterator
@@ -24,8 +24,8 @@ CHUNK_LINKS = 1_000_000
 def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
     """Label every linked ``node`` with its ``component``, the name of an arbitrary member.
 
-    ``links`` has two non-null text columns; a node linked only to itself is left out. A task holds
-    about ``chunk_links`` links in memory at a time, and the links of a hub are split over tasks.
+    ``links`` has two non-null text columns, with any hubs best placed in the second. A node linked
+    only to itself is left out. A task holds about ``chunk_links`` links in memory at a time.
     """
     layers = []
     while True:
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
         contested = leaders.where("size(leaders) > 1")
         if contested.isEmpty():
             break
-        links = contested.selectExpr("leaders[0] AS a", "explode(leaders) AS b")
+        links = contested.selectExpr("explode(leaders)", "leaders[0]")
 
     labels = layers.pop()
     for layer in reversed(layers):
@@ -48,8 +48,7 @@ def _find_leaders(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
     """Each node's ``leaders``, lowest priority first: at most one per chunk that held it."""
     merge = partial(_merge_chunks, seed=seed, chunk_links=chunk_links)
     return (
-        links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .hint("rebalance", "a")
+        links.hint("rebalance", "a")
         # Sorted, so that a task that is run again cuts the same chunks.
         .sortWithinPartitions("a", "b")
         .mapInArrow(merge, "node string, priority long, leader string")

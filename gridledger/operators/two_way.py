@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from gridledger.operators.components import lowest_reachable
 
+# Two and a half centuries of months; the curvature then takes 72 MB.
+MAX_COLUMNS = 3000
 MAX_PASSES = 200
 LONGEST_STEP = 3.0
 # Newton's method squares the error, so after a step this short none is left to speak of.
@@ -50,6 +52,8 @@ def fit_column_factors(rows: DataFrame, first_guess: list[float]) -> ColumnFacto
     ``rows`` has two arrays: the ``columns`` in which a row was observed, as positions in that
     list, and the positive ``values`` observed there. It is read once per pass.
     """
+    if len(first_guess) > MAX_COLUMNS:
+        raise ValueError(f"Cannot fit {len(first_guess)} columns; the limit is {MAX_COLUMNS}")
     logs = np.log(first_guess)
     current = _measure(rows, logs)
     groups = lowest_reachable(len(logs), *np.nonzero(current.overlap))

@@ -1,12 +1,7 @@
-"""Publishing: the full refresh of the four warehouse tables, and each table on its own.
-
-A job that is given no destination publishes to a trial warehouse among the working files.
-"""
+"""The full refresh: from the nine inputs to the four warehouse tables."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +13,13 @@ from gridledger.plans.energy import history_rows
 from gridledger.plans.events import dated_events
 from gridledger.plans.extracts import extract_incidents, extract_manoeuvres, readings_by_month
 from gridledger.plans.lookups import objective_targets, structure_dimension
-from gridledger.plans.outages import (
-    cost_events,
-    from_display_headers,
-    outage_table,
-    to_display_headers,
-    with_segments,
-)
+from gridledger.plans.outages import cost_events, to_display_headers, with_segments
 from gridledger.plans.power import power_series
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sinks.destination import Destination, Draft
-from gridledger.sinks.staging import Staged
 from gridledger.sinks.warehouse import Warehouse
-from gridledger.sources.database import Database, embedded_database
-from gridledger.sources.schemas import POWER, REFRESH_INPUTS, START
-from gridledger.sources.tables import Source, as_entered_before, check_inputs
+from gridledger.sources.schemas import POWER, REFRESH_INPUTS
+from gridledger.sources.tables import Source, check_inputs
 
 # The published tables, in the order they are replaced, each with the column that is its total.
 OUTAGE_TABLE = "data"
@@ -68,7 +55,8 @@ def full_refresh(
     """Replace the four warehouse tables from the nine inputs, and report what each now holds.
 
     All four are drafted before the first is committed, so bad input stops the run while the old
-    tables are still in place. A run keeps no state and can be repeated after any failure.
+    tables are still in place. A run keeps no state and can be repeated after any failure. Without
+    a destination, it publishes to a trial warehouse among the working files.
     """
     destination = destination or Warehouse.trial(spark)
     check_inputs(spark, source, REFRESH_INPUTS)
@@ -99,112 +87,6 @@ def control_totals(destination: Destination) -> DataFrame:
     )
 
 
-def outage_fact(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    destination: Destination | None = None,
-) -> DataFrame:
-    """Publish the outage table under its display headers and return the stored rows."""
-    rows = outage_table(spark, source, settings)
-    return from_display_headers((destination or Warehouse.trial(spark)).replace(OUTAGE_TABLE, rows))
-
-
-def manoeuvre_extract(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    destination: Destination | None = None,
-) -> DataFrame:
-    """Publish the uncleaned switching operations and return the stored rows."""
-    rows = extract_manoeuvres(spark, source, settings)
-    return (destination or Warehouse.trial(spark)).replace(MANOEUVRE_TABLE, rows)
-
-
-def manoeuvres_from_database(
-    spark: SparkSession,
-    database: Database,
-    table: str,
-    settings: Settings = DEFAULTS,
-    destination: Destination | None = None,
-) -> DataFrame:
-    """Publish the manoeuvre extract straight from ``table``; the database applies the cutoff."""
-    rows = database.read_by_time(spark, table, f'"{START}"', since=date(settings.first_year, 1, 1))
-    return manoeuvre_extract(spark, {"manoeuvres": rows}, settings, destination)
-
-
-def incident_extract(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    destination: Destination | None = None,
-) -> DataFrame:
-    """Publish the decoded but uncleaned incidents and return the stored rows."""
-    rows = extract_incidents(spark, source, settings)
-    return (destination or Warehouse.trial(spark)).replace(INCIDENT_TABLE, rows)
-
-
-def live_readings(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    destination: Destination | None = None,
-) -> DataFrame:
-    """Publish the recent readings, tagged with month and year, and return the stored rows."""
-    rows = readings_by_month(spark, source, settings)
-    return (destination or Warehouse.trial(spark)).replace(READING_TABLE, rows)
-
-
-def staged_publish(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    destination: Destination | None = None,
-) -> DataFrame:
-    """Publish the incident extract by way of a staging database and return the stored rows.
-
-    Unless ``destination`` is ``Staged`` already, a database inside this process does the staging,
-    which works on a local session only.
-    """
-    if not isinstance(destination, Staged):
-        with embedded_database(spark) as staging:
-            staged = Staged(staging, destination or Warehouse.trial(spark))
-            return staged_publish(spark, source, settings, staged)
-    stored = incident_extract(spark, source, settings, destination)
-    destination.read_back(INCIDENT_TABLE)
-    return stored
-
-
-def atomic_table_replace(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    warehouse: Warehouse | None = None,
-) -> DataFrame:
-    """Swap in a new version of the outage table, and describe every version the catalog keeps.
-
-    An empty warehouse first gets the table as it stood at the end of the previous month, so that
-    there is always a version to compare with and to fall back on.
-    """
-    warehouse = warehouse or Warehouse.trial(spark)
-    if not warehouse.exists(OUTAGE_TABLE):
-        earlier = replace(settings, run_date=settings.run_date.replace(day=1) - timedelta(days=1))
-        outage_fact(spark, as_entered_before(spark, source, earlier.run_date), earlier, warehouse)
-    outage_fact(spark, source, settings, warehouse)
-    versions = warehouse.versions(OUTAGE_TABLE)
-    return append(
-        *(
-            warehouse.read_version(OUTAGE_TABLE, version).select(
-                F.lit(version).alias("version"),
-                F.lit(version == max(versions)).alias("is_current"),
-                F.count("*").alias("row_count"),
-                F.sum(CONTROL_COLUMNS[OUTAGE_TABLE]).alias("counted_mwh"),
-            )
-            for version in sorted(versions)
-        )
-    )
-
-
 def _draft_tables(
     spark: SparkSession, source: Source, settings: Settings, destination: Destination
 ) -> list[Draft]:

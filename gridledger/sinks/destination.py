@@ -40,7 +40,7 @@ class Destination(ABC):
 
     def __init__(self, spark: SparkSession, namespace: str):
         self.spark = spark
-        self.namespace = ".".join(map(quoted, namespace.split(".")))
+        self.namespace = namespace
 
     @abstractmethod
     def draft(self, name: str, rows: DataFrame) -> Draft:
@@ -55,9 +55,9 @@ class Destination(ABC):
         self.commit(self.draft(name, rows))
         return self.read(name)
 
-    def identifier(self, name: str) -> str:
-        """The table's full name, for use in SQL."""
-        return f"{self.namespace}.{quoted(name)}"
+    def identifier(self, *name: str) -> str:
+        """The full name of a table, or of the namespace itself, for use in SQL."""
+        return ".".join(map(quoted, [*self.namespace.split("."), *name]))
 
     def exists(self, name: str) -> bool:
         """Whether the catalog knows the table."""

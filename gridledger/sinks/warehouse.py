@@ -8,6 +8,7 @@ No file is ever deleted; ``superseded_folders`` says which ones an operator may
 
 import re
 from datetime import UTC, datetime
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ class Warehouse(Destination):
     def __init__(self, spark: SparkSession, namespace: str, root: str):
         super().__init__(spark, namespace)
         self.root = absolute_path(spark, str(root))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {literal(self.root)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.identifier()} LOCATION {literal(self.root)}")
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Warehouse":
@@ -40,28 +41,6 @@ class Warehouse(Destination):
         """A new place for files of a table. Names sort by the time they were handed out."""
         return f"{self.table_folder(name)}/{unique_name(f'{datetime.now(UTC):%Y%m%dT%H%M%S%f}')}"
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """The folders of earlier versions, replaced partitions and failed writes of a table.
-
-        Anything newer than the table's own newest files may be a write under way and is left out.
-        """
-        in_use = {
-            (found["write"], found["partition"])
-            for found in map(_TABLE_FILE.search, self.read(name).inputFiles())
-            if found
-        }
-        writes_in_use = {write for write, _ in in_use}
-        superseded = []
-        for write in folder_entries(self.spark, self.table_folder(name)):
-            folder = f"{self.table_folder(name)}/{write}"
-            if write in writes_in_use:
-                entries = folder_entries(self.spark, folder)
-                replaced = (part for part in entries if "=" in part and (write, part) not in in_use)
-                superseded += [f"{folder}/{part}" for part in replaced]
-            elif re.fullmatch(_WRITE_FOLDER, write) and write < max(writes_in_use, default=""):
-                superseded.append(folder)
-        return superseded
-
     def draft(self, name: str, rows: DataFrame) -> Draft:
         folder = self.unused_folder(name)
         rows.write.parquet(folder)
@@ -88,8 +67,8 @@ class Warehouse(Destination):
     def versions(self, name: str) -> dict[int, str]:
         """The folder of every version of a table, numbered from 1."""
         return {
-            int(key.removeprefix(_VERSION_PROPERTY)): folder
-            for key, folder in self.properties(name).items()
+            int(key.removeprefix(_VERSION_PROPERTY)): f"{self.table_folder(name)}/{write}"
+            for key, write in self.properties(name).items()
             if key.startswith(_VERSION_PROPERTY)
         }
 
@@ -101,6 +80,28 @@ class Warehouse(Destination):
         """Publish an earlier version again, as the newest one. No rows are copied."""
         self.commit(Draft(name, self.read_version(name, version), self.versions(name)[version]))
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders of earlier versions, replaced partitions and failed writes of a table.
+
+        Anything newer than the table's own newest files may be a write under way and is left out.
+        """
+        in_use = {
+            (found["write"], found["partition"])
+            for found in map(_TABLE_FILE.search, self.read(name).inputFiles())
+            if found
+        }
+        writes_in_use = {write for write, _ in in_use}
+        superseded = []
+        for write in folder_entries(self.spark, self.table_folder(name)):
+            folder = f"{self.table_folder(name)}/{write}"
+            if write in writes_in_use:
+                entries = folder_entries(self.spark, folder)
+                replaced = (part for part in entries if "=" in part and (write, part) not in in_use)
+                superseded += [f"{folder}/{part}" for part in replaced]
+            elif re.fullmatch(_WRITE_FOLDER, write) and write < max(writes_in_use, default=""):
+                superseded.append(folder)
+        return superseded
+
     def properties(self, name: str) -> dict[str, str]:
         """What the catalog has noted about a table; nothing if there is no such table."""
         if not self.exists(name):
@@ -120,7 +121,7 @@ def literal(text: str) -> str:
 
 
 def _version_properties(versions: dict[int, str]) -> dict[str, str]:
-    return {f"{_VERSION_PROPERTY}{number}": folder for number, folder in versions.items()}
+    return {f"{_VERSION_PROPERTY}{number}": basename(folder) for number, folder in versions.items()}
 
 
 def _assignments(properties: dict[str, str]) -> str:

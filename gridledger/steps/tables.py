@@ -16,7 +16,7 @@ from gridledger.plans.extracts import extract_manoeuvres
 from gridledger.plans.lookups import objective_targets, structure_dimension
 from gridledger.plans.outages import outage_table, with_power, with_segments, with_targets
 from gridledger.plans.power import monthly_power
-from gridledger.plans.refresh import incident_extract
+from gridledger.plans.publish import incident_extract
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sinks.destination import PREVIEW_ROWS
 from gridledger.sources.schemas import START

@@ -6,7 +6,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from gridledger.plans.refresh import INCIDENT_TABLE, manoeuvres_from_database, staged_publish
+from gridledger.plans.publish import manoeuvres_from_database, staged_publish
+from gridledger.plans.refresh import INCIDENT_TABLE
 from gridledger.scratch import unique_name
 from gridledger.sinks.destination import Lakehouse
 from gridledger.sinks.staging import Staged, StagingError

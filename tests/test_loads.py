@@ -68,3 +68,12 @@ def test_a_load_that_stopped_before_its_bookmark_doubles_nothing(spark, readings
         load_new_readings(spark, readings, warehouse)
     load_new_readings(spark, readings, warehouse)
     assert_all_readings_stored(warehouse, readings)
+
+
+def test_new_readings_are_noticed_even_with_a_missing_or_old_entry_time(spark, tmp_path, warehouse):
+    first = [{"date_releve": f"2025-0{month}-01", "date_saisie": "2025-06-01"} for month in "123"]
+    load_new_readings(spark, write_inputs(tmp_path / "1", meter_readings=first), warehouse)
+    later = [*first, first[0], {"date_releve": "2025-03-09"}]
+    source = write_inputs(tmp_path / "2", meter_readings=later)
+    assert load_new_readings(spark, source, warehouse) == [date(2025, 1, 1), date(2025, 3, 1)]
+    assert_all_readings_stored(warehouse, source)

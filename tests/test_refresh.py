@@ -5,13 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridledger.jobs import batch_jobs
-from gridledger.plans.refresh import (
-    CONTROL_COLUMNS,
-    RefreshError,
-    atomic_table_replace,
-    control_totals,
-    full_refresh,
-)
+from gridledger.plans.publish import atomic_table_replace
+from gridledger.plans.refresh import CONTROL_COLUMNS, RefreshError, control_totals, full_refresh
 from gridledger.quality.events import COUNTS_TABLE, QUARANTINE_TABLE, rejected_events
 from gridledger.quality.profile import input_profile
 from gridledger.sources.schemas import EVENT_INPUTS
