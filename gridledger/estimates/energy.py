@@ -54,12 +54,18 @@ def carry_forward_backtest(
 
 
 def feeder_energy_forecast(
-    spark: SparkSession, source: Source, year: int = 2024, min_months: int = 24
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    year: int | None = None,
+    min_months: int = 24,
 ) -> DataFrame:
     """Forecast each feeder's twelve months of ``year`` from earlier years alone.
 
-    The actual value and the carried-forward last value stand beside the forecast for comparison.
+    By default that is the last year before the meters took over from the history. The actual value
+    and the carried-forward last value stand beside the forecast for comparison.
     """
+    year = year or settings.first_live_year - 1
     months = observed_months(spark, source)
     fitted = fit_seasonal_growth(months.where(F.col("debut_mois") < year_begins(year)), year)
     forecasts = (

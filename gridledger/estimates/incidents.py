@@ -1,7 +1,8 @@
 """Models that fill in what incident records lack, and that predict the incidents to come.
 
-Each learns from the years before ``year`` and is applied from ``year`` on. The true value stands
-beside the prediction, so the output doubles as a held-out evaluation.
+Each learns from the years before ``year`` and is applied from ``year`` on, which by default is
+the last full year. The true value stands beside the prediction, so the output doubles as a held-out
+evaluation.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from gridledger.functions.clock import elapsed_minutes
 from gridledger.functions.periods import from_year
 from gridledger.operators.frames import complete, overall, require
 from gridledger.scratch import materialize
+from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.schemas import ASSET, DIRECTORATE, END, START
 from gridledger.sources.tables import Source, read_table
 
@@ -30,8 +32,11 @@ MODEL_FEATURES = 1024
 FAILURE_HISTORY_YEARS = 5
 
 
-def incident_cause_model(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
+def incident_cause_model(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, year: int | None = None
+) -> DataFrame:
     """Predict an incident's cause code by naive Bayes, from its signal, origin and restoration."""
+    year = year or settings.run_date.year - 1
     codes = read_table(spark, source, "cause_codes").select("code_cause").distinct()
     columns = [ASSET, START, *CAUSE_CLUES, "cause"]
     cases = (
@@ -70,11 +75,14 @@ def incident_cause_model(spark: SparkSession, source: Source, year: int = 2025)
     )
 
 
-def outage_duration_model(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
+def outage_duration_model(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, year: int | None = None
+) -> DataFrame:
     """Estimate an incident's minutes from its directorate, restoration mode and cause.
 
     Durations run from seconds to weeks, so the model is a ridge regression on their logarithm.
     """
+    year = year or settings.run_date.year - 1
     columns = [ASSET, START, END, *DURATION_CLUES]
     minutes = F.when(F.col(END) > F.col(START), elapsed_minutes(START, END))
     cases = _cases(spark, source, columns).select(
@@ -96,13 +104,16 @@ def outage_duration_model(spark: SparkSession, source: Source, year: int = 2025)
     )
 
 
-def asset_failure_forecast(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
+def asset_failure_forecast(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, year: int | None = None
+) -> DataFrame:
     """The number of incidents to expect of each asset in ``year``, beside the number it had.
 
     An asset's own five-year count is noisy, so it is drawn toward the grid's mean by the share of
     the variance between assets that chance alone explains (a gamma-Poisson model). The result is
     scaled to the grid's failures of the last year.
     """
+    year = year or settings.run_date.year - 1
     before, last, coming = "failures_before", f"failures_{year - 1}", f"failures_{year}"
     age = year - F.year(START)
     assets = materialize(

@@ -1,13 +1,13 @@
 """The latest version of each incident, kept across first notices, closures and corrections."""
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.periods import month_start
 from gridledger.operators.frames import require
+from gridledger.settings import DEFAULTS, Settings
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, END, ENTERED, POWER, START
@@ -44,15 +44,18 @@ def merge_incident_load(warehouse: Warehouse, load: DataFrame, load_number: int)
 def incident_upsert(
     spark: SparkSession,
     source: Source,
+    settings: Settings = DEFAULTS,
     warehouse: Warehouse | None = None,
-    load_cuts: Sequence[date] = (date(2025, 1, 1), date(2025, 12, 1)),
 ) -> DataFrame:
-    """Fill the table of latest incident versions, in loads cut by entry date, and return it.
+    """Fill the table of latest incident versions from a whole export, and return it.
 
+    Rows are loaded by entry time: those before last year, those before last month, and the rest.
     The last load is applied twice, as it is when a run cannot tell whether it had finished.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    loads = split_by_entry(read_table(spark, source, "incidents"), load_cuts)
+    last_month = (settings.run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
+    cuts = [date(settings.run_date.year - 1, 1, 1), last_month]
+    loads = split_by_entry(read_table(spark, source, "incidents"), cuts)
     for number in [*range(len(loads)), len(loads) - 1]:
         merge_incident_load(warehouse, loads[number], number + 1)
     return warehouse.read(VERSION_TABLE).drop("debut_mois")

@@ -1,6 +1,6 @@
 """The published readings, brought up to date without rewriting the months that did not change."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +61,11 @@ def incremental_reading_refresh(
     source: Source,
     settings: Settings = DEFAULTS,
     warehouse: Warehouse | None = None,
-    first_load_until: date = date(2025, 12, 20),
+    days_back: int = 15,
 ) -> DataFrame:
-    """Load the readings entered before a day, then the rest, and show per month what changed."""
+    """Load the readings as of ``days_back`` ago, then the rest, and show what that changed."""
     warehouse = warehouse or Warehouse.trial(spark)
+    first_load_until = settings.run_date - timedelta(days=days_back)
     load_new_readings(spark, source, warehouse, settings, first_load_until)
     before = materialize(
         warehouse.read(READINGS_TABLE).groupBy("date_mois").agg(F.count("*").alias("rows_before"))

@@ -1,6 +1,6 @@
 """Reliability over time: per segment and week, per unit and day, and from run to run."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,16 +71,14 @@ def rolling_unit_tmc(
 
 
 def refresh_changes(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    earlier_run: date = date(2025, 7, 5),
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days_back: int = 183
 ) -> DataFrame:
-    """The monthly figures per unit that are new or restated since the run on ``earlier_run``.
+    """The monthly figures per unit that are new or restated since a run ``days_back`` ago.
 
     Both states come from one pass: while copies are removed, each row notes whether any of its
     copies had been entered by then.
     """
+    earlier_run = settings.run_date - timedelta(days=days_back)
 
     def distinct(extract: DataFrame) -> DataFrame:
         compared = extract.drop(ENTERED).columns

@@ -3,8 +3,8 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
-from itertools import accumulate, pairwise
+from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,6 @@ from gridledger.scratch import runs_in_one_process, unique_name
 INSERT_BATCH_ROWS = 5000
 FETCH_ROWS = 10_000
 
-_DATE_LITERAL = "CAST('{}' AS DATE)"
-
 # Derby confirms a dropped database by raising an error with this state.
 _DERBY_DROPPED = "08006"
 
@@ -27,7 +25,7 @@ class Database:
     Attributes:
         url: Its JDBC URL.
         options: Further JDBC settings, such as ``user`` and ``password``.
-        connections: How many connections a job may hold open at once.
+        connections: How many connections one read or write may hold open.
         timestamp_literal: How its SQL writes a timestamp, with ``{}`` for the text.
     """
 
@@ -61,12 +59,17 @@ class Database:
         have changed in the meantime.
         """
         ((_, kind),) = self.query(spark, f"SELECT {column} FROM {relation}").dtypes
-        literal = _DATE_LITERAL if kind == "date" else self.timestamp_literal.format("{} 00:00:00")
-        wanted = f"{column} >= {literal.format(since)}" if since else f"{column} IS NOT NULL"
+
+        def literal(moment: date) -> str:
+            if kind == "date":
+                return f"CAST('{moment:%Y-%m-%d}' AS DATE)"
+            return self.timestamp_literal.format(f"{moment:%Y-%m-%d %H:%M:%S}")
+
+        wanted = f"{column} >= {literal(since)}" if since else f"{column} IS NOT NULL"
         days = f"SELECT CAST({column} AS DATE) AS on_day FROM {relation} WHERE {wanted}"
         counts = f"SELECT on_day, COUNT(*) AS day_rows FROM {subquery(days)} GROUP BY on_day"
         cuts = _even_cuts(sorted(self.query(spark, counts).collect()), self.connections)
-        ranges = range_conditions(column, [literal.format(day) for day in cuts])
+        ranges = range_conditions(column, list(map(literal, cuts)))
         conditions = [f"{wanted} AND {condition}" for condition in ranges]
         if since is None:
             conditions[0] = f"({conditions[0]}) OR {column} IS NULL"
@@ -135,8 +138,12 @@ def _require_utc(spark: SparkSession) -> None:
         )
 
 
-def _even_cuts(day_counts: Sequence[tuple[date, int]], parts: int) -> list[date]:
-    """The days on which the running row count enters another of ``parts`` equal shares."""
-    before = list(accumulate((rows for _, rows in day_counts), initial=0))
-    shares = [rows * parts // max(before[-1], 1) for rows in before]
-    return [day for at, (day, _) in enumerate(day_counts) if at and shares[at] > shares[at - 1]]
+def _even_cuts(day_counts: Sequence[tuple[date, int]], parts: int) -> list[datetime]:
+    """The moments between ``parts`` equal shares of the rows. A heavy day is cut by the clock."""
+    rows_in_all = sum(int(rows) for _, rows in day_counts)
+    cuts, passed = [], 0
+    for day, rows in day_counts:
+        while (due := rows_in_all * (len(cuts) + 1) // parts - passed) < rows:
+            cuts.append(datetime.combine(day, time()) + timedelta(days=due / int(rows)))
+        passed += int(rows)
+    return cuts

@@ -32,14 +32,14 @@ def start_monthly_energy(
             total("energie").alias("energie"),
             mean_power_mw(F.sum("energie"), hours_in_month("date_mois")).alias("pmoym"),
         )
-        .withColumn("annee", F.year("date_mois"))
     )
-    runner.upsert(totals, ENERGY_TABLE, "annee", ["poste_source", "date_mois"])
+    runner.upsert(totals, ENERGY_TABLE, "date_mois", ["poste_source", "date_mois"])
 
 
 def read_monthly_energy(warehouse: Warehouse) -> DataFrame:
     """Readings, kWh and mean MW per substation and month, as they stand."""
-    return warehouse.read(ENERGY_TABLE).drop("annee")
+    totals = warehouse.read(ENERGY_TABLE)
+    return totals.select("poste_source", "date_mois", "readings", "energie", "pmoym")
 
 
 def start_month_close(

@@ -64,6 +64,13 @@ def test_a_parallel_read_is_even_and_gives_each_row_once(spark, database):
     assert database.read_by_time(spark, "t", "moment", since=date(2030, 1, 1)).count() == 0
 
 
+def test_a_storm_day_is_shared_between_connections(spark, database):
+    minutes = "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MINUTE AS MOMENT"
+    database.replace_table(spark.range(1440).selectExpr(minutes), "t")
+    parts = database.read_by_time(spark, "t", "moment").groupBy(F.spark_partition_id()).count()
+    assert [size for _, size in tuples(parts)] == [360] * 4
+
+
 def test_a_read_can_be_divided_by_a_date_column(spark, database):
     rows = spark.range(50).selectExpr("DATE '2025-01-01' + int(id) AS BOOKED")
     database.replace_table(rows, "t")

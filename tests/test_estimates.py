@@ -2,7 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 from statistics import NormalDist
 
@@ -209,6 +210,59 @@ def test_a_profile_ignores_size_and_needs_all_twelve_months(spark, tmp_path):
     assert small.cluster_id == large.cluster_id
 
 
+def test_planted_seasonal_shapes_are_recovered(spark, tmp_path):
+    random = Random(9)
+    cells = {
+        (f"{peak} {size}", at): size * (1 + (at % 12 // 3 == peak)) * random.uniform(0.95, 1.05)
+        for peak in range(4)
+        for size in (1, 30, 900, 27_000)
+        for at in range(24)
+    }
+    odd = [{}, {"depart": "0 1"}, {"depart": "0 1", "date_mois": month(30), "energie": -5}]
+    source = write_inputs(tmp_path, energy_history=history_of(cells) * 2 + odd)
+    found = tuples(feeder_load_clusters(spark, source), "depart", "cluster_id")
+    assert sorted(cluster for _, cluster in {(name[0], at) for name, at in found}) == [0, 1, 2, 3]
+
+
+def test_planted_causes_and_durations_are_recovered(spark, tmp_path):
+    def minutes(directorate, mode):
+        return {"remote": 2, "on site": 60, None: 15}[mode] * (3 if directorate == "far" else 1)
+
+    causes = {1: 101, 2: 102, None: 103}
+    incidents = [
+        {
+            "date_heure_debut": (start := datetime(year, 1, day)),
+            "date_heure_fin": start + timedelta(minutes=minutes(directorate, mode) * (day > 1)),
+            "nom_abrege_d": directorate,
+            "reen_mode": mode,
+            "signalisation": signal,
+            "cause": causes[signal] if day > 3 else 999,
+        }
+        for year, day, signal in product((2024, 2025), range(1, 6), causes)
+        for directorate, mode in product(("far", None), ("remote", "on site", None))
+    ]
+    codes = [{"code_cause": code} for code in (101, 101, 102, 103, None)]
+    source = write_inputs(tmp_path, incidents=[*incidents, *incidents, {}], cause_codes=codes)
+    named = tuples(incident_cause_model(spark, source), "signalisation", "predicted_cause")
+    assert set(named) == set(causes.items())
+    for row in outage_duration_model(spark, source).collect():
+        expected = minutes(row.nom_abrege_d, row.reen_mode)
+        assert row.predicted_minutes == pytest.approx(expected, rel=0.01)
+
+
+def test_failure_counts_are_drawn_toward_the_mean_as_far_as_chance_explains(spark, tmp_path):
+    incidents = [
+        {"nom_expl": asset, "date_heure_debut": datetime(year, 1, day + 1)}
+        for asset, per_year in {"sound": 1, "frail": 5, None: 9}.items()
+        for year, day in product(range(2020, 2025), range(per_year))
+    ]
+    source = write_inputs(tmp_path, incidents=incidents * 2)
+    # Five-year counts of 5 and 25 have mean 15 and variance 100, so chance explains 15%.
+    expected = [("sound", 0.85 * 1 + 0.15 * 3), ("frail", 0.85 * 5 + 0.15 * 3)]
+    forecast = asset_failure_forecast(spark, source)
+    assert_rows(tuples(forecast, "nom_expl", "expected_2025"), expected)
+
+
 def test_the_cause_model_beats_naming_the_commonest_cause(spark, sample):
     rows = incident_cause_model(spark, sample).toPandas()
     known = rows[rows.labelled]
