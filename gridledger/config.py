@@ -7,8 +7,8 @@ settings, ``${NAME}`` is replaced with that environment variable.
 import os
 import re
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
 from pathlib import Path
 
@@ -54,7 +54,7 @@ class InputConfig:
     query: str | None = None
     database: str | None = None
     time_column: str | None = None
-    extra_headers: list[str] | None = None
+    extra_headers: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if sum(map(bool, (self.parquet, self.workbooks, self.table, self.query))) != 1:
@@ -126,6 +126,8 @@ class Site:
 
     def _open_input(self, spark: SparkSession, name: str) -> DataFrame:
         config = self.inputs[name]
+        if config.workbooks and name == "workbooks":
+            return workbooks.workbook_files(spark.read, config.workbooks)
         if config.workbooks:
             return _read_sheets(spark, name, config)
         if config.database is None:
@@ -143,8 +145,9 @@ def _read_sheets(spark: SparkSession, name: str, config: InputConfig) -> DataFra
     kind = _WORKBOOK_KINDS[name]
     layout = workbooks.LAYOUTS[kind]
     declared = [header for header in layout.optional if header in SCHEMAS[name].names]
-    layout = layout.with_optional([*declared, *(config.extra_headers or [])])
-    files = workbooks.workbook_files(spark, config.workbooks, kind)
+    extra = [header.lower() for header in config.extra_headers]
+    layout = replace(layout, optional=declared, extra=extra)
+    files = workbooks.workbook_files(spark.read, config.workbooks, kind)
     unpacked = materialize(workbooks.unpack(files, {kind: layout}))
 
     statuses = workbooks.file_statuses(unpacked)

@@ -48,9 +48,11 @@ def running(
         *(fold(name).alias(name) for name, fold in folds.items())
     )
     openings = running(slices, keys, ["_slice"], folds, hot=False, inclusive=False)
+    # One slice to a task; hashing would give some tasks several and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     opened = append(
         sliced.withColumn("_real", F.lit(True)), openings.withColumn("_real", F.lit(False))
-    )
+    ).repartitionById(tasks, "_slice")
     folded = running(
         opened, [*keys, "_slice"], ["_real", *order], folds, hot=False, inclusive=inclusive
     )

@@ -5,14 +5,15 @@ Files are spread over the executors and unpacked one at a time; a sheet cannot e
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType
 
 from gridledger.sources.schemas import DATE, NUMBER, SOURCE_SPELLINGS, TEXT
@@ -23,19 +24,22 @@ UNUSABLE = ("unreadable", "missing_headers")
 
 @dataclass(frozen=True)
 class Layout:
-    """The headers of one kind of workbook, in lower case, with the type read under each."""
+    """The headers of one kind of workbook, in lower case.
+
+    Attributes:
+        required: Headers that a file must have, with the type read under each.
+        optional: Headers under which text is read if a file has them.
+        extra: A site's own headers, under which both text and numbers are read, as text.
+    """
 
     required: Mapping[str, DataType]
     optional: Sequence[str] = ()
+    extra: Sequence[str] = ()
 
     @property
     def columns(self) -> dict[str, DataType]:
-        """All headers in order. Optional ones are read as text."""
-        return {**self.required, **dict.fromkeys(self.optional, TEXT)}
-
-    def with_optional(self, headers: Sequence[str]) -> "Layout":
-        """This layout with other optional headers."""
-        return replace(self, optional=[header.lower() for header in headers])
+        """All headers in order, with their types."""
+        return {**self.required, **dict.fromkeys([*self.optional, *self.extra], TEXT)}
 
 
 LAYOUTS = {
@@ -63,14 +67,22 @@ _UNPACKED = pa.schema(
     }
 )
 _BATCH_ROWS = 10_000
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
+def workbook_files(
+    reader: DataFrameReader | DataStreamReader, path: str, kind: str | None = None
+) -> DataFrame:
+    """The .xlsx files at ``path`` (a file, folder or pattern) as rows of the workbooks input.
 
-def workbook_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The .xlsx files at ``path`` (a file, folder or pattern) as rows of the workbooks input."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-    return files.load(path, recursiveFileLookup=True).select(
+    Without ``kind``, a file is of the kind that a folder above it is named after.
+    """
+    reader = reader.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(path, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
+    by_folder = F.regexp_extract("path", f".*/({'|'.join(LAYOUTS)})/", 1)
+    return files.select(
         F.col("path").alias("file_path"),
-        F.lit(kind).alias("file_kind"),
+        (F.lit(kind) if kind else by_folder).alias("file_kind"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
@@ -111,7 +123,14 @@ def sheet_rows(unpacked: DataFrame, layout: Layout) -> DataFrame:
     columns = []
     for position, (header, kind) in enumerate(layout.columns.items()):
         text, number = F.get("texts", position), F.get("numbers", position)
-        value = cell_date(text, number) if kind == DATE else number if kind == NUMBER else text
+        if kind == DATE:
+            value = cell_date(text, number)
+        elif kind == NUMBER:
+            value = number
+        elif header in layout.extra:
+            value = F.coalesce(text, _plain_digits(number))
+        else:
+            value = text
         columns.append(value.alias(SOURCE_SPELLINGS.get(header, header)))
     rows = unpacked.where("sheet_row IS NOT NULL")
     return rows.select("file_path", "modified_at", "sheet_row", *columns)
@@ -133,6 +152,11 @@ def cell_date(text: Column, serial: Column) -> Column:
     )
 
 
+def _plain_digits(number: Column) -> Column:
+    """``12000000`` and ``0.5``, where a cast would give ``1.2E7``."""
+    return F.call_function("format_number", number, F.lit("0." + "#" * 15))
+
+
 def _unpack(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool) -> DataFrame:
     # Unpacking costs far more per byte than a shuffle, so even a small input is spread out.
     tasks = files.sparkSession.sparkContext.defaultParallelism
@@ -161,6 +185,8 @@ def _records(file: dict, layout: Layout, with_rows: bool) -> Iterator[dict]:
     """One record about the file, then one for each data row if the file is usable."""
     try:
         rows, dates_from_1904 = first_sheet(file["file_bytes"])
+    except MemoryError:
+        raise
     except Exception as error:
         # Damaged archives and XML fail in many ways, none of which may stop the other files.
         yield file | {"error": repr(error)}

@@ -5,12 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from gridledger.scratch import make_folder, materialize, short_lived_files
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import SCHEMAS
+from gridledger.sources.workbooks import workbook_files
 
 BATCH_BYTES = 64 * 2**30
 
@@ -26,10 +27,19 @@ _STATE_ON_DISK = {
 def read_landing(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files of input ``name`` that arrive in ``folder``, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # By default a file is ignored if it is a week older than the newest, as a copied one can be.
-    return reader.option("maxFileAge", "36500d").parquet(str(folder))
+    """The Parquet files of input ``name`` that arrive in ``folder``, as a stream.
+
+    Workbooks may also arrive as plain .xlsx files, in a folder named after their kind.
+    """
+
+    def reader() -> DataStreamReader:
+        # By default a file is ignored if it is a week older than the newest, as a copy can be.
+        return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+    if name != "workbooks":
+        return reader().schema(SCHEMAS[name]).parquet(str(folder))
+    packed = reader().schema(SCHEMAS[name]).parquet(str(folder), pathGlobFilter="*.parquet")
+    return packed.unionByName(workbook_files(reader(), str(folder)))
 
 
 @dataclass

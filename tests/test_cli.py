@@ -6,6 +6,7 @@ import pytest
 
 from gridledger.cli import main
 from gridledger.config import ConfigError, InputConfig, Site
+from gridledger.loads.spreadsheets import validate_workbooks
 from gridledger.scratch import unique_name
 from gridledger.sources.database import embedded_database
 from gridledger.sources.tables import InputError, read_table
@@ -93,6 +94,24 @@ def test_a_refresh_refuses_to_run_on_part_of_its_workbooks(spark, tmp_path):
         read_table(spark, site.open_source(spark), "energy_history")
 
 
+def test_plain_files_are_checked_as_the_kind_their_folder_names(spark, tmp_path):
+    for folder in ("history/north", "objectives", "other"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "envoi é.XLSX").write_bytes(workbook([HISTORY_HEADERS, [1]]))
+    site = Site(inputs={"workbooks": InputConfig(workbooks=str(tmp_path))})
+    statuses = tuples(validate_workbooks(spark, site.open_source(spark)), "file_kind", "status")
+    assert statuses == [("", "ok"), ("history", "ok"), ("objectives", "missing_headers")]
+
+
+def test_extra_columns_keep_their_numbers(spark, tmp_path):
+    rows = [[None] * 4 + [code] for code in (0.5, 12_000_000, "a")]
+    (tmp_path / "history.xlsx").write_bytes(workbook([[*HISTORY_HEADERS, "Code No."], *rows]))
+    config = InputConfig(workbooks=str(tmp_path), extra_headers=["Code No."])
+    source = Site(inputs={"energy_history": config}).open_source(spark)
+    history = read_table(spark, source, "energy_history").distinct()
+    assert tuples(history, "code no.") == [("0.5",), ("12000000",), ("a",)]
+
+
 def test_the_example_configuration_loads_and_hides_its_secrets(monkeypatch):
     # The password is made up for this test.
     for variable in ("METERING_PASSWORD", "CONTROL_ROOM_PASSWORD"):

@@ -231,6 +231,14 @@ def test_workbook_intake(feed):
     assert tuples(totals) == [(None, 3, 3, 0), (date(2024, 1, 1), 3, 6, 9)]
 
 
+def test_workbooks_may_arrive_as_plain_files(feed, tmp_path):
+    stream, inbox = feed("workbook_intake"), tmp_path / "workbooks" / "history"
+    inbox.mkdir(parents=True)
+    for sent in (1, 2):
+        (inbox / f"envoi {sent}.xlsx").write_bytes(workbook([HISTORY_HEADERS, ["2024-01-01", 5]]))
+        assert tuples(stream.deliver()) == [(date(2024, 1, 1), sent, sent, 5 * sent)]
+
+
 def test_a_failure_surfaces_and_the_session_is_left_as_it_was(spark, tmp_path, warehouse):
     def store(_):
         raise OSError("storage is gone")
