@@ -106,7 +106,7 @@ def month_total_per_reading(
     return (
         energy.withColumn("debut_mois", periods.month_start("date_mois"))
         # Twelve rows a year, whatever the size of the grid.
-        .join(F.broadcast(totals), "debut_mois", "left")
+        .join(F.broadcast(totals), "debut_mois")
         .select(
             "date_mois",
             "energie",

@@ -72,6 +72,11 @@ class Warehouse(Destination):
             if key.startswith(_VERSION_PROPERTY)
         }
 
+    def kept_versions(self, name: str) -> list[int]:
+        """The versions whose files have not been retired, oldest first."""
+        versions = sorted(self.versions(name).items())
+        return [number for number, folder in versions if folder_entries(self.spark, folder)]
+
     def read_version(self, name: str, version: int) -> DataFrame:
         """A table as it was in that version."""
         return self.spark.read.parquet(self.versions(name)[version])

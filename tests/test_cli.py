@@ -31,6 +31,14 @@ def test_a_report_is_saved_with_its_options(spark, awkward, tmp_path):
     assert_same_table(spark.table(f"{namespace}.worst"), expected)
 
 
+def test_superseded_folders_are_printed(spark, warehouse, capsys):
+    for size in (1, 2):
+        warehouse.replace("t", spark.range(size))
+    site = ["--warehouse", warehouse.root, "--namespace", warehouse.namespace]
+    assert main(["superseded", "t", *site]) == 0
+    assert capsys.readouterr().out.split() == [warehouse.versions("t")[1]]
+
+
 def test_a_stream_takes_in_what_has_landed(spark, awkward, tmp_path):
     namespace = unique_name("cli")
     read_table(spark, awkward, "meter_readings").write.parquet(f"{tmp_path}/in/meter_readings")

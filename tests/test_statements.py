@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement must return exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gridledger.jobs import batch_jobs
@@ -21,15 +23,27 @@ SPLITTING_JOBS = [
     "time_between_failures",
     "worst_assets",
 ]
+CASES = [(name, "awkward") for name in STATED] + [(name, "sample") for name in WHOLE_JOBS]
 
 
 def check(spark, folder, name):
     assert_same_table(batch_jobs()[name](spark, folder), run_sql(folder, statement(name)))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward, name):
-    check(spark, awkward, name)
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward):
+    """The selected cases, started several at a time since each alone leaves most cores idle."""
+    folders = {"awkward": awkward, "sample": sample_folder("sf0.001")}
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, key): pool.submit(check, spark, folders[key], name) for name, key in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_job_matches_its_statement(checks, name, tables):
+    checks[name, tables].result()
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -37,11 +51,6 @@ def test_awkward_rows_give_each_statement_something_to_return(awkward, name):
     assert run_sql(awkward, statement(name)).num_rows > 0
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_sample_tables(spark, name):
-    check(spark, sample_folder("sf0.001"), name)
-
-
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
 def test_with_hot_groups_split(spark, awkward, scattered, name):
     check(spark, awkward, name)

@@ -41,7 +41,7 @@ def test_versions_survive_a_change_of_columns_and_can_be_restored(spark, warehou
     assert warehouse.replace("t", spark.sql("SELECT 'x' AS `end (mwh)`")).columns == ["end (mwh)"]
     warehouse.restore("t", 1)
     assert tuples(warehouse.read("t")) == [(0,)]
-    assert sorted(warehouse.versions("t")) == [1, 2, 3]
+    assert warehouse.kept_versions("t") == [1, 2, 3]
     assert tuples(warehouse.read_version("t", 2)) == [("x",)]
 
 
