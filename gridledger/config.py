@@ -150,7 +150,7 @@ def _read_sheets(spark: SparkSession, name: str, config: InputConfig) -> DataFra
     files = workbooks.workbook_files(spark.read, config.workbooks, kind)
     unpacked = materialize(workbooks.unpack(files, {kind: layout}))
 
-    statuses = workbooks.file_statuses(unpacked)
+    statuses = workbooks.file_statuses(unpacked).drop("file_bytes")
     worst = statuses.orderBy(~F.col("status").isin(*workbooks.UNUSABLE)).first()
     if worst is None:
         raise InputError(f"No workbook for input {name} at {config.workbooks}")

@@ -39,7 +39,8 @@ class Warehouse(Destination):
 
     def unused_folder(self, name: str) -> str:
         """A new place for files of a table. Names sort by the time they were handed out."""
-        return f"{self.table_folder(name)}/{unique_name(f'{datetime.now(UTC):%Y%m%dT%H%M%S%f}')}"
+        now = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self.table_folder(name)}/{unique_name(now)}"
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
         folder = self.unused_folder(name)

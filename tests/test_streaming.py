@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.statements import expand, statement
 from gridledger.streaming.jobs import STREAM_JOBS
 from gridledger.streaming.readings import LATE_TABLE
@@ -181,6 +182,11 @@ def test_incident_bursts(feed, scattered):
 def test_late_incidents_complete_and_join_bursts_across_a_year_end(feed):
     stream, midnight = feed("incident_bursts"), datetime(2025, 1, 1)
 
+    def stop_between_two_partitions(table, action, alter=PartitionedTable._alter):
+        if action.startswith("DROP"):
+            raise OSError("catalog is gone")
+        alter(table, action)
+
     def deliver(*minutes):
         rows = [
             {"poste_nom_site": "s", "nom_expl": "a", "date_heure_debut": midnight + at * MINUTE}
@@ -190,7 +196,10 @@ def test_late_incidents_complete_and_join_bursts_across_a_year_end(feed):
         return [((first - midnight) / MINUTE, count) for first, count in bursts]
 
     assert deliver(-150, -120, -90, -60, -30, 30, 40, 50, 200, 230) == [(-150, 5), (30, 3)]
-    assert deliver(0) == [(-150, 9)]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PartitionedTable, "_alter", stop_between_two_partitions)
+        deliver(0)
+    assert deliver() == [(-150, 9)]
     stream.crash()
     assert deliver(260) == [(-150, 9), (200, 3)]
 
