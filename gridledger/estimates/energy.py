@@ -1,5 +1,7 @@
 """Stand-ins for monthly energy that is missing or still to come, and how good they are."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,6 @@ from gridledger.scratch import materialize
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.tables import Source
 
-# However long a trend has run, a forecast moves no more than this far along it, in natural logs.
-LONGEST_EXTRAPOLATION = 1.0
-
 
 def observed_months(spark: SparkSession, source: Source) -> DataFrame:
     """The feeder months for which the history gives a believable, positive energy."""
@@ -59,15 +58,18 @@ def feeder_energy_forecast(
     settings: Settings = DEFAULTS,
     year: int | None = None,
     min_months: int = 24,
+    longest_trend: float = 1.0,
 ) -> DataFrame:
     """Forecast each feeder's twelve months of ``year`` from earlier years alone.
 
     By default that is the last year before the meters took over from the history. The actual value
-    and the carried-forward last value stand beside the forecast for comparison.
+    and the carried-forward last value stand beside the forecast for comparison. However long a
+    trend has run, no value is moved along it by more than ``longest_trend``, in natural logs.
     """
     year = year or settings.first_live_year - 1
     months = observed_months(spark, source)
-    fitted = fit_seasonal_growth(months.where(F.col("debut_mois") < year_begins(year)), year)
+    past = months.where(F.col("debut_mois") < year_begins(year))
+    fitted = fit_seasonal_growth(past, year, longest_trend)
     forecasts = (
         fitted.where(F.col("months") >= min_months)
         .select("depart", "carried_kwh", F.posexplode("forecasts").alias("month", "forecast_kwh"))
@@ -79,7 +81,7 @@ def feeder_energy_forecast(
     )
 
 
-def fit_seasonal_growth(months: DataFrame, year: int) -> DataFrame:
+def fit_seasonal_growth(months: DataFrame, year: int, longest_trend: float) -> DataFrame:
     """Per feeder: its number of ``months``, its last value, and twelve ``forecasts`` for ``year``.
 
     Growth is the median change from one year's month to the next year's. Every past value is grown
@@ -89,7 +91,7 @@ def fit_seasonal_growth(months: DataFrame, year: int) -> DataFrame:
     feeder = Window.partitionBy("depart")
     year_before = feeder.orderBy("month").rangeBetween(-12, -12)
     trend = F.col("growth") * (year - F.year("debut_mois"))
-    limited = F.signum(trend) * F.least(F.abs(trend), F.lit(LONGEST_EXTRAPOLATION))
+    limited = F.signum(trend) * F.least(F.abs(trend), F.lit(longest_trend))
     seasons = (
         months.withColumns({"month": month_number("debut_mois"), "level": F.log("energie")})
         .withColumn("change", F.col("level") - F.sum("level").over(year_before))
@@ -143,30 +145,33 @@ def history_gap_fill(
         return literal_table(spark, [], "depart string, debut_mois date, estimate_kwh double")
 
     days, means = map(list, zip(*months))
-    rows = feeders.withColumn("days", _array_literal(days)).selectExpr(
-        "depart",
-        "days",
-        "transform(cells, c -> int(array_position(days, unix_date(c.debut_mois))) - 1) AS columns",
-        "cells.energie AS `values`",
+    day_of = _array_literal(days, "int")
+    columns = F.transform(
+        "cells.debut_mois", lambda month: F.array_position(day_of, F.unix_date(month)) - 1
     )
-    factors, groups = fit_column_factors(rows, means)
+    rows = feeders.select("depart", columns.cast("array<int>"), "cells.energie")
+    rows = rows.toDF("depart", "columns", "values")
+    logs, groups = fit_column_factors(rows, means)
+    log_of, group_of = _array_literal(logs, "double"), _array_literal(groups, "int")
+    first, hole = F.col("columns")[0], F.col("hole")
+
+    def factor(column: Column) -> Column:
+        return F.exp(log_of[column] - log_of[first])
+
+    kwh = F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)
+    factors = F.aggregate("columns", F.lit(0.0), lambda so_far, column: so_far + factor(column))
+    holes = F.array_except(F.sequence(first, F.array_max("columns")), "columns")
     return (
-        rows.withColumns({"factors": _array_literal(factors), "groups": _array_literal(groups)})
-        .selectExpr(
-            "*",
-            """aggregate(`values`, 0D, (sum, kwh) -> sum + kwh)
-               / aggregate(columns, 0D, (sum, at) -> sum + factors[at]) AS level""",
-            "explode(array_except(sequence(columns[0], array_max(columns)), columns)) AS hole",
-        )
-        .where("groups[hole] = groups[columns[0]]")
-        .selectExpr(
+        rows.withColumn("level", kwh / factors)
+        .withColumn("hole", F.explode(holes))
+        .where(group_of[hole] == group_of[first])
+        .select(
             "depart",
-            "date_from_unix_date(days[hole]) AS debut_mois",
-            "level * factors[hole] AS estimate_kwh",
+            F.date_from_unix_date(day_of[hole]).alias("debut_mois"),
+            (F.col("level") * factor(hole)).alias("estimate_kwh"),
         )
     )
 
 
-def _array_literal(numbers: list[int] | list[float]) -> Column:
-    items = (f"{number!r}D" if isinstance(number, float) else str(number) for number in numbers)
-    return F.expr(f"array({', '.join(items)})")
+def _array_literal(numbers: list[int] | list[float], kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{kind}>")

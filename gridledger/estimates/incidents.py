@@ -7,17 +7,13 @@ evaluation.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.estimates.categorical import additive_model, naive_bayes
 from gridledger.functions.clock import elapsed_minutes
 from gridledger.functions.periods import from_year
-from gridledger.operators.frames import complete, overall, require
+from gridledger.operators.frames import complete, join_nulls_equal, overall, require
 from gridledger.scratch import materialize
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.schemas import ASSET, DIRECTORATE, END, START
@@ -26,11 +22,6 @@ from gridledger.sources.tables import Source, read_table
 CAUSE_CLUES = ("signalisation", "code_origine_bcc", "reen_mode")
 DURATION_CLUES = (DIRECTORATE, "reen_mode", "cause")
 
-# A model has weights for this many of the commonest clue values, which bounds its size. Every case
-# is still learned from and predicted; a rarer value just says nothing.
-MODEL_FEATURES = 1024
-FAILURE_HISTORY_YEARS = 5
-
 
 def incident_cause_model(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, year: int | None = None
@@ -42,37 +33,17 @@ def incident_cause_model(
     cases = (
         _cases(spark, source, columns)
         .join(codes, F.col("cause") == F.col("code_cause"), "left")
-        .select(*columns, F.isnotnull("code_cause").alias("labelled"), _clues(CAUSE_CLUES))
+        .select(*columns, F.isnotnull("code_cause").alias("labelled"))
     )
-    recent = cases.where(from_year(START, year))
     training = materialize(
         cases.where(~from_year(START, year) & F.col("labelled"))
-        .groupBy("clues", F.col("cause").cast("string").alias("code"))
+        .groupBy(*CAUSE_CLUES, F.col("cause").alias("label"))
         .agg(F.count("*").alias("cases"))
     )
-    if training.isEmpty():
-        return recent.selectExpr(
-            *columns, "labelled", "bigint(NULL) AS predicted_cause", "double(NULL) AS confidence"
-        )
-
-    indexer, vectorizer, classifier = (
-        Pipeline(
-            stages=[
-                StringIndexer(inputCol="code", outputCol="label", stringOrderType="alphabetAsc"),
-                _vectorizer(),
-                NaiveBayes(weightCol="cases", smoothing=0.5),
-            ]
-        )
-        .fit(training)
-        .stages
-    )
-    code = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-    return classifier.transform(vectorizer.transform(recent)).select(
-        *columns,
-        "labelled",
-        code.cast("long").alias("predicted_cause"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    recent = materialize(cases.where(from_year(START, year)))
+    predictions = naive_bayes(training, recent.select(*CAUSE_CLUES).distinct(), CAUSE_CLUES)
+    predictions = materialize(predictions.withColumnRenamed("label", "predicted_cause"))
+    return join_nulls_equal(recent, predictions, CAUSE_CLUES, "left")
 
 
 def outage_duration_model(
@@ -80,38 +51,34 @@ def outage_duration_model(
 ) -> DataFrame:
     """Estimate an incident's minutes from its directorate, restoration mode and cause.
 
-    Durations run from seconds to weeks, so the model is a ridge regression on their logarithm.
+    Durations run from seconds to weeks, so the model adds up effects on their logarithm.
     """
     year = year or settings.run_date.year - 1
     columns = [ASSET, START, END, *DURATION_CLUES]
     minutes = F.when(F.col(END) > F.col(START), elapsed_minutes(START, END))
-    cases = _cases(spark, source, columns).select(
-        *columns, minutes.alias("actual_minutes"), _clues(DURATION_CLUES)
-    )
-    recent = cases.where(from_year(START, year))
+    cases = _cases(spark, source, columns).withColumn("actual_minutes", minutes)
     training = materialize(
         require(cases.where(~from_year(START, year)), "actual_minutes")
-        .groupBy("clues")
-        .agg(F.avg(F.log("actual_minutes")).alias("label"), F.count("*").alias("cases"))
+        .groupBy(*DURATION_CLUES)
+        .agg(F.avg(F.log("actual_minutes")).alias("outcome"), F.count("*").alias("cases"))
     )
-    if training.isEmpty():
-        return recent.selectExpr(*columns, "actual_minutes", "double(NULL) AS predicted_minutes")
-
-    regression = LinearRegression(weightCol="cases", regParam=0.001, solver="normal")
-    model = Pipeline(stages=[_vectorizer(), regression]).fit(training)
-    return model.transform(recent).select(
-        *columns, "actual_minutes", F.exp("prediction").alias("predicted_minutes")
+    return additive_model(training, cases.where(from_year(START, year)), DURATION_CLUES).select(
+        *cases.columns, F.exp("estimate").alias("predicted_minutes")
     )
 
 
 def asset_failure_forecast(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, year: int | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    year: int | None = None,
+    history_years: int = 5,
 ) -> DataFrame:
     """The number of incidents to expect of each asset in ``year``, beside the number it had.
 
-    An asset's own five-year count is noisy, so it is drawn toward the grid's mean by the share of
-    the variance between assets that chance alone explains (a gamma-Poisson model). The result is
-    scaled to the grid's failures of the last year.
+    An asset's own count over the last ``history_years`` is noisy, so it is drawn toward the grid's
+    mean by the share of the variance between assets that chance alone explains (a gamma-Poisson
+    model). The result is scaled to the grid's failures of the last year.
     """
     year = year or settings.run_date.year - 1
     before, last, coming = "failures_before", f"failures_{year - 1}", f"failures_{year}"
@@ -124,7 +91,7 @@ def asset_failure_forecast(
             F.count_if(age >= 1).alias(before),
             F.count_if(age == 1).alias(last),
             F.count_if(age == 0).alias(coming),
-            F.count_if(age.between(1, FAILURE_HISTORY_YEARS)).alias("recent"),
+            F.count_if(age.between(1, history_years)).alias("recent"),
         )
         .where(F.col(before) > 0)
     )
@@ -142,13 +109,3 @@ def asset_failure_forecast(
 
 def _cases(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
     return require(read_table(spark, source, "incidents"), START).select(*columns).distinct()
-
-
-def _clues(columns: Sequence[str]) -> Column:
-    """Each column as a word such as ``cause=104``; a missing value gives the bare column name."""
-    words = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns)
-    return F.array(*words).alias("clues")
-
-
-def _vectorizer() -> CountVectorizer:
-    return CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MODEL_FEATURES)

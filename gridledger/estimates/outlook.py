@@ -11,11 +11,13 @@ from gridledger.plans.outages import reported_outages
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.tables import Source, read_table
 
-OUTLOOK_YEARS = 5
-
 
 def year_end_target_outlook(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, coverage: float = 0.8
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    coverage: float = 0.8,
+    history_years: int = 5,
 ) -> DataFrame:
     """The year-end TMC to expect at the start of each month, and the chance of missing the target.
 
@@ -26,25 +28,27 @@ def year_end_target_outlook(
         .groupBy("debut_mois")
         .agg(F.sum("tmc_mm_pmoyh").alias("tmc"))
     )
-    return project_year_end(months, read_table(spark, source, "tmc_objectives"), settings, coverage)
+    targets = read_table(spark, source, "tmc_objectives")
+    return project_year_end(months, targets, settings, coverage, history_years)
 
 
 def project_year_end(
-    months: DataFrame, targets: DataFrame, settings: Settings, coverage: float
+    months: DataFrame, targets: DataFrame, settings: Settings, coverage: float, history_years: int
 ) -> DataFrame:
     """Project the reported monthly ``tmc`` to the end of each year that has ``targets``.
 
     The months gone by count as they were reported. Each month to come is expected to cost its mean
-    over the five years before, give or take the scatter of those years about their monthly means.
-    Months are taken as independent and their sum as normal; ``coverage`` is the share of outcomes
-    that the low-to-high band should hold. Without earlier years there is no forecast.
+    over the ``history_years`` before, give or take the scatter of those years about their monthly
+    means. Months are taken as independent and their sum as normal; ``coverage`` is the share of
+    outcomes that the low-to-high band should hold. Without earlier years there is no forecast.
 
     The outage table holds a month once for each time the target sheet lists it, which may be never
     or twice. That is known in advance, so it is taken out of the past and put into the forecast.
     """
     this_month = day_literal(settings.run_date.replace(day=1))
     past = months.where(F.col("debut_mois") < this_month)
-    calendar = _with_earlier_years(_listed_months(targets).join(past, "debut_mois", "left"))
+    listed = _listed_months(targets).join(past, "debut_mois", "left")
+    calendar = _with_earlier_years(listed, history_years)
 
     year = Window.partitionBy("annee")
     gone_by = year.orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
@@ -100,10 +104,10 @@ def _listed_months(targets: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_years(months: DataFrame) -> DataFrame:
+def _with_earlier_years(months: DataFrame, years: int) -> DataFrame:
     """Add what the same month of the years before says: their mean, number and scatter."""
     return (
-        months.selectExpr("*", f"explode(sequence(0, {OUTLOOK_YEARS})) AS years_on")
+        months.selectExpr("*", f"explode(sequence(0, {years})) AS years_on")
         .selectExpr(
             "add_months(debut_mois, 12 * years_on) AS as_of",
             "IF(years_on = 0, struct(tmc, listings, annual_target), NULL) AS own",

@@ -4,12 +4,14 @@ The factors are those whose products add up to the observed total of every row a
 which is the Poisson maximum-likelihood fit. Rows may be any number; columns are calendar months.
 
 Given the column factors, each row's factor follows by division. That leaves one unknown per
-column, which Newton's method finds in a handful of passes even where alternate scaling of rows
-and columns would take thousands. In each pass the executors reduce their rows to a gradient and a
-columns-by-columns curvature, and only the sums of these come back.
+column, which Newton's method finds in a few steps even where alternate scaling of rows and columns
+would take thousands. The curvature is never formed: each step is solved by conjugate gradients,
+with the executors multiplying it by a vector, so only a few numbers per column come back from a
+pass. The preconditioner keeps the curvature's diagonal and a tree of its strongest links. That is
+nearly exact both for well-filled tables and for long chains of barely overlapping rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,111 +20,175 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.operators.components import lowest_reachable
+from gridledger.operators.forests import Forest, strongest_forest
 
-# Two and a half centuries of months; the curvature then takes 72 MB.
-MAX_COLUMNS = 3000
-MAX_PASSES = 200
+MAX_STEPS = 200
 LONGEST_STEP = 3.0
-# Newton's method squares the error, so after a step this short none is left to speak of.
-FINAL_STEP = 1e-7
 
-_BLOCK_CELLS = 4_000_000
+# How closely the column totals are met, which is little above the noise of their sums.
+_PRECISION = 1e-12
+_TINY = np.finfo(float).tiny
 
 
 class ColumnFactors(NamedTuple):
-    """Each column's factor, and a label shared by all columns that observed cells connect.
+    """Each column's log factor, and a label shared by all columns that observed cells connect.
 
     Factors of columns with different labels say nothing about each other.
     """
 
-    factors: list[float]
+    logs: list[float]
     groups: list[int]
 
 
-class _Pass(NamedTuple):
-    likelihood: float
+class _Fit(NamedTuple):
+    """Sums per column at some factors.
+
+    Attributes:
+        likelihood: Its cells' part of the log likelihood.
+        shortfall: Observed less fitted total, which is the gradient.
+        scale: The size of the terms that cancel out in the shortfall.
+        diagonal: Its own curvature.
+        to_parent: The curvature that it shares with its parent in the forest.
+    """
+
+    likelihood: np.ndarray
     shortfall: np.ndarray
-    overlap: np.ndarray
+    scale: np.ndarray
+    diagonal: np.ndarray
+    to_parent: np.ndarray
+
+    def error(self, shortfall: np.ndarray) -> float:
+        return np.max(np.abs(shortfall) / (self.scale + _TINY))
+
+
+class _Cells:
+    """The observed cells of some rows, with each cell's fitted ``shares`` of its row's total."""
+
+    def __init__(self, rows: pa.RecordBatch, logs: np.ndarray):
+        self.columns, self.values = (each.flatten().to_numpy() for each in rows.columns)
+        lengths = rows["columns"].value_lengths().to_numpy()
+        self.rows = np.repeat(np.arange(len(lengths)), lengths)
+        highest = np.maximum.reduceat(logs[self.columns], np.cumsum(lengths) - lengths)
+        factors = np.exp(logs[self.columns] - highest[self.rows])
+        self.shares = factors / self.row_sums(factors)
+        self.fitted = self.shares * self.row_sums(self.values)
+
+    def row_sums(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, amounts)[self.rows]
+
+    def balanced(self, amounts: np.ndarray) -> np.ndarray:
+        """``amounts`` made to add up to zero in each row.
+
+        Where they should anyway, this keeps the float noise of heavy rows from drowning out the
+        light rows that may be the only link between two columns.
+        """
+        return amounts - self.shares * self.row_sums(amounts)
 
 
 def fit_column_factors(rows: DataFrame, first_guess: list[float]) -> ColumnFactors:
     """Fit the column factors, starting from ``first_guess``.
 
-    ``rows`` has two arrays: the ``columns`` in which a row was observed, as positions in that
-    list, and the positive ``values`` observed there. It is read once per pass.
+    ``rows`` has two arrays: the ascending ``columns`` in which a row was observed, as positions in
+    that list, and the positive ``values`` observed there. It is read once per pass.
     """
-    if len(first_guess) > MAX_COLUMNS:
-        raise ValueError(f"Cannot fit {len(first_guess)} columns; the limit is {MAX_COLUMNS}")
+    rows = rows.select("columns", "values").where("size(columns) > 1")
     logs = np.log(first_guess)
-    current = _measure(rows, logs)
-    groups = lowest_reachable(len(logs), *np.nonzero(current.overlap))
-    free = groups != np.arange(len(logs))
-
-    step = _newton_step(current, free)
-    for _ in range(MAX_PASSES):
-        if np.abs(step).max() < FINAL_STEP:
-            return ColumnFactors(np.exp(logs + step).tolist(), groups.tolist())
-        trial = _measure(rows, logs + step)
-        if trial.likelihood >= current.likelihood - 1e-12 * abs(current.likelihood):
-            logs, current = logs + step, trial
-            step = _newton_step(current, free)
+    forest = strongest_forest(_neighbour_links(rows), len(logs))
+
+    def measure(at: np.ndarray) -> _Fit:
+        terms = partial(_fit_terms, parents=forest.parents)
+        return _Fit(*_column_sums(rows, at, terms, len(_Fit._fields)))
+
+    fit, step = measure(logs), None
+    for _ in range(MAX_STEPS):
+        precision = _PRECISION * max(1, np.abs(logs).max() / 100)
+        if fit.error(fit.shortfall) <= precision:
+            logs += forest.solve(fit.diagonal, fit.to_parent, _consistent(fit, forest))
+            return ColumnFactors(logs.tolist(), forest.roots.tolist())
+        if step is None:
+            step = _newton_step(rows, logs, fit, forest, precision)
+        trial, before = measure(logs + step), fit.likelihood.sum()
+        if trial.likelihood.sum() >= before - _PRECISION * abs(before):
+            logs, fit, step = logs + step, trial, None
         else:
             step = step / 2
-    raise ArithmeticError(f"The column factors did not settle in {MAX_PASSES} passes")
+    raise ArithmeticError(f"The column factors did not settle in {MAX_STEPS} steps")
+
+
+def _neighbour_links(rows: DataFrame) -> DataFrame:
+    """Columns that follow each other in some row, with roughly the curvature that they share."""
+    cells = rows.selectExpr(
+        "aggregate(`values`, 0D, (sum, value) -> sum + value) AS total",
+        """inline(transform(sequence(1, size(columns) - 1), at -> struct(
+            columns[at - 1] AS low, columns[at] AS high, `values`[at - 1] * `values`[at] AS both
+        )))""",
+    )
+    return cells.groupBy("low", "high").agg(F.sum(F.col("both") / F.col("total")))
+
+
+def _consistent(fit: _Fit, forest: Forest) -> np.ndarray:
+    """The shortfall without the noise that keeps it from adding up to zero in each group."""
+    excess, scale = (np.bincount(forest.roots, each) for each in (fit.shortfall, fit.scale))
+    return fit.shortfall - fit.scale * (excess / (scale + _TINY))[forest.roots]
+
+
+def _newton_step(
+    rows: DataFrame, logs: np.ndarray, fit: _Fit, forest: Forest, precision: float
+) -> np.ndarray:
+    """The change of the log factors, solved only as closely as the step can be expected to fit."""
+    residual = _consistent(fit, forest)
+    error = fit.error(residual)
+    enough = max(min(error, 0.1) * error, precision / 4)
+    step, direction, progress = np.zeros_like(logs), np.zeros_like(logs), 1.0
+    for _ in logs:
+        guess = forest.solve(fit.diagonal, fit.to_parent, residual)
+        direction = guess + direction * (residual @ guess) / progress
+        progress = residual @ guess
+        (bent,) = _column_sums(rows, logs, partial(_curvature_terms, direction=direction), 1)
+        length = progress / max(direction @ bent, _TINY)
+        step, residual = step + length * direction, residual - length * bent
+        if fit.error(residual) <= enough:
+            break
+    return step * LONGEST_STEP / max(np.abs(step - step[forest.parents]).max(), LONGEST_STEP)
+
+
+def _fit_terms(cells: _Cells, parents: np.ndarray) -> _Fit:
+    misses = cells.balanced(cells.values - cells.fitted)
+    diagonal = cells.fitted * (1 - cells.shares)
+    places = cells.rows * len(parents) + cells.columns
+    wanted = cells.rows * len(parents) + parents[cells.columns]
+    parent = np.searchsorted(places, wanted).clip(max=len(places) - 1)
+    has_parent = (places[parent] == wanted) & (wanted != places)
+    return _Fit(
+        likelihood=cells.values * np.log(cells.shares + _TINY),
+        shortfall=misses,
+        scale=diagonal + np.abs(misses),
+        diagonal=diagonal,
+        to_parent=cells.fitted * cells.shares[parent] * has_parent,
+    )
 
 
-def _newton_step(current: _Pass, free: np.ndarray) -> np.ndarray:
-    """The change of the log factors. One column of each connected group fixes its scale."""
-    shared = current.overlap - np.diag(np.diag(current.overlap))
-    curvature = np.diag(shared.sum(axis=1)) - shared
-    step = np.zeros(len(free))
-    step[free] = np.linalg.solve(curvature[np.ix_(free, free)], current.shortfall[free])
-    return step * LONGEST_STEP / max(np.abs(step).max(), LONGEST_STEP)
+def _curvature_terms(cells: _Cells, direction: np.ndarray) -> list[np.ndarray]:
+    change = direction[cells.columns]
+    return [cells.balanced(cells.fitted * (change - cells.row_sums(cells.shares * change)))]
 
 
-def _measure(rows: DataFrame, logs: np.ndarray) -> _Pass:
-    sums = (
-        rows.select("columns", "values")
-        .mapInArrow(partial(_partial_sums, factors=np.exp(logs)), "entry long, amount double")
-        .groupBy("entry")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
+def _column_sums(
+    rows: DataFrame, logs: np.ndarray, terms: Callable[[_Cells], Iterable[np.ndarray]], count: int
+) -> np.ndarray:
+    """One pass over the rows: each of the ``count`` kinds of terms, summed by column."""
     size = len(logs)
-    flat = np.zeros(1 + size + size * size)
-    flat[sums["entry"].to_numpy()] = sums["amount"].to_numpy()
-    return _Pass(flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size))
-
-
-def _partial_sums(
-    batches: Iterator[pa.RecordBatch], factors: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    size = len(factors)
-    likelihood, shortfall, overlap = 0.0, np.zeros(size), np.zeros((size, size))
-    for values in _dense_blocks(batches, size):
-        observed = values > 0
-        shares = observed * factors / (observed @ factors)[:, None]
-        fitted = shares * values.sum(axis=1, keepdims=True)
-        misses = values - fitted
-        # A row's misses add up to zero. Enforcing that keeps the float noise of heavy rows from
-        # drowning out the light rows that may be the only link between two columns.
-        misses -= shares * misses.sum(axis=1, keepdims=True)
-        likelihood += values[observed] @ np.log(shares[observed])
-        shortfall += misses.sum(axis=0)
-        overlap += shares.T @ fitted
-    flat = np.concatenate([[likelihood], shortfall, overlap.ravel()])
-    entries = np.flatnonzero(flat)
-    yield pa.record_batch([entries, flat[entries]], names=["entry", "amount"])
-
-
-def _dense_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """The rows as matrices of bounded size, with zero where nothing was observed."""
-    height = max(1, _BLOCK_CELLS // width)
-    for batch in batches:
-        for offset in range(0, len(batch), height):
-            columns, values = batch.slice(offset, height).columns
-            owners = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
-            block = np.zeros((len(columns), width))
-            block[owners, columns.flatten().to_numpy()] = values.flatten().to_numpy()
-            yield block
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((count, size))
+        for batch in batches:
+            cells = _Cells(batch, logs)
+            sums += [np.bincount(cells.columns, each, size) for each in terms(cells)]
+        entries = np.flatnonzero(sums)
+        yield pa.record_batch({"entry": entries, "amount": sums.flat[entries]})
+
+    parts = rows.mapInArrow(add_up, "entry long, amount double")
+    entries, amounts = parts.groupBy("entry").sum("amount").toArrow().columns
+    totals = np.zeros((count, size))
+    totals.flat[entries.to_numpy()] = amounts.to_numpy()
+    return totals

@@ -168,6 +168,36 @@ def test_gap_fill_follows_long_weak_chains_but_needs_one(spark, tmp_path):
     assert_rows(tuples(history_gap_fill(spark, source)), expected, rel=1e-8)
 
 
+def test_gap_fill_ties_two_full_tables_together_by_one_light_feeder(spark, tmp_path):
+    random = Random(3)
+    season = [random.uniform(1, 3) for _ in range(16)]
+    levels = {(feeder, half): random.uniform(1e5, 1e6) for feeder in range(9) for half in (0, 8)}
+    cells = {
+        (f"{feeder} {half}", at): level * season[at] * (1 + half)
+        for (feeder, half), level in levels.items()
+        for at in range(half, half + 8)
+    }
+    cells |= {("light", at): season[at] for at in (0, 15)}
+    filled = history_gap_fill(spark, write_inputs(tmp_path, energy_history=history_of(cells)))
+    assert_rows(tuples(filled), [("light", month(at), season[at]) for at in range(1, 15)], rel=1e-7)
+
+
+def test_gap_fill_spans_thousands_of_months_and_ignores_strays(spark, tmp_path):
+    def season(at):
+        return 2.0 + at % 12
+
+    chain = {
+        (f"link {at}", at + step): (1 + at % 7) * season(at + step)
+        for at in range(3500)
+        for step in (0, 1)
+    }
+    strays = {(f"stray {at}", at): 1.0 for at in range(4000, 7000)}
+    ends = {("long", at): 5 * season(at) for at in (0, 3500)}
+    source = write_inputs(tmp_path, energy_history=history_of(chain | strays | ends))
+    expected = [("long", month(at), 5 * season(at)) for at in range(1, 3500)]
+    assert_rows(tuples(history_gap_fill(spark, source)), expected, rel=1e-8)
+
+
 def test_the_energy_forecast_beats_carrying_forward(spark, sample):
     rows = feeder_energy_forecast(spark, sample).toPandas()
     assert (rows.groupby("depart").size() == 12).all()
@@ -250,6 +280,26 @@ def test_planted_causes_and_durations_are_recovered(spark, tmp_path):
         assert row.predicted_minutes == pytest.approx(expected, rel=0.01)
 
 
+def test_each_of_thousands_of_clue_values_is_learnt(spark, tmp_path):
+    def minutes(mode):
+        return 2 ** (mode % 11)
+
+    incidents = [
+        {
+            "date_heure_debut": (start := datetime(year, 1, 1)),
+            "date_heure_fin": start + timedelta(minutes=minutes(mode)),
+            "reen_mode": str(mode),
+            "cause": mode % 7,
+        }
+        for year, mode in product((2024, 2025), range(5000))
+    ]
+    codes = [{"code_cause": code} for code in range(7)]
+    source = write_inputs(tmp_path, incidents=incidents, cause_codes=codes)
+    assert incident_cause_model(spark, source).where("predicted_cause = cause").count() == 5000
+    close = "predicted_minutes / actual_minutes BETWEEN 0.8 AND 1.25"
+    assert outage_duration_model(spark, source).where(close).count() == 5000
+
+
 def test_failure_counts_are_drawn_toward_the_mean_as_far_as_chance_explains(spark, tmp_path):
     incidents = [
         {"nom_expl": asset, "date_heure_debut": datetime(year, 1, day + 1)}
@@ -362,6 +412,7 @@ def outlook_in_april(spark, listings):
         spark.createDataFrame(targets, "debut_mois date, objectif_tmc double"),
         Settings(run_date=date(2022, 4, 10)),
         coverage=0.8,
+        history_years=5,
     )
     return {row.as_of: row for row in outlook.collect()}
 
@@ -387,5 +438,5 @@ def test_the_outlook_closes_in_on_the_outcome_of_past_years(spark, sample):
     miss = (rows.forecast_tmc / rows.actual_tmc - 1).abs()
     late = rows.as_of.map(lambda day: day.month > 6)
     assert miss[late].mean() < miss[~late].mean()
-    assert rows.actual_tmc.between(rows.forecast_low, rows.forecast_high).mean() > 0.5
+    assert 0.7 < rows.actual_tmc.between(rows.forecast_low, rows.forecast_high).mean() < 0.95
     assert rows.miss_probability.between(0, 1).all()
