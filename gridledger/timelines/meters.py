@@ -13,7 +13,6 @@ from pyspark.sql.window import WindowSpec
 from gridledger.functions.clock import midnight
 from gridledger.operators.asof import as_of
 from gridledger.operators.frames import complete, require
-from gridledger.operators.skew import by_group_size
 from gridledger.sources.schemas import ASSET, ENTERED, START
 from gridledger.sources.tables import Source, read_table
 
@@ -94,18 +93,15 @@ def feeder_assignment_history(spark: SparkSession, source: Source) -> DataFrame:
         "days_to_come": F.count("*").over(all_days) - F.row_number().over(by_day),
     }
     days_read = F.col("days_to_come") - F.lead("days_to_come", 1, -1).over(by_day)
-
-    def periods(rows: DataFrame, _hot: bool) -> DataFrame:
-        days = _daily(rows, substation.alias("poste_source")).withColumns(neighbours)
-        return days.where("before IS DISTINCT FROM poste_source").select(
-            "depart",
-            F.col("date").alias("valid_from"),
-            F.lead("date").over(by_day).alias("valid_to"),
-            "poste_source",
-            days_read.alias("days_read"),
-        )
-
-    return by_group_size(_feeder_readings(spark, source, "libelle_ouvrage"), ["depart"], periods)
+    readings = _feeder_readings(spark, source, "libelle_ouvrage")
+    days = _daily(readings, substation.alias("poste_source")).withColumns(neighbours)
+    return days.where("before IS DISTINCT FROM poste_source").select(
+        "depart",
+        F.col("date").alias("valid_from"),
+        F.lead("date").over(by_day).alias("valid_to"),
+        "poste_source",
+        days_read.alias("days_read"),
+    )
 
 
 def incident_last_reading(spark: SparkSession, source: Source, max_age_days: int = 7) -> DataFrame:

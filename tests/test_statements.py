@@ -13,10 +13,12 @@ WHOLE_JOBS = [name for name in STATED if ".steps." not in batch_jobs()[name].__m
 SPLITTING_JOBS = [
     "asset_downtime_spells",
     "daily_peak_interruption",
+    "feeder_assignment_history",
     "incident_last_reading",
     "incidents_during_works",
     "outage_cascades",
     "outage_fact",
+    "reading_conflicts",
     "reading_outliers",
     "restoration_time_percentiles",
     "supply_zones",
