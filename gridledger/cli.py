@@ -142,7 +142,7 @@ def _configure(command: argparse.Namespace) -> tuple[Site, Settings]:
 def _session(purpose: str, site: Site) -> SparkSession:
     builder = SparkSession.builder.appName(f"gridledger {purpose}")
     if site.destination or site.inputs:
-        # A catalog that outlasts the run. Trial runs do without, and so leave nothing behind.
+        # A catalog that outlasts the run. Trial warehouses leave it again at exit.
         builder = builder.enableHiveSupport()
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
@@ -150,7 +150,7 @@ def _session(purpose: str, site: Site) -> SparkSession:
 def _warehouse(destination: Destination | None) -> Warehouse:
     target = destination.target if isinstance(destination, Staged) else destination
     if not isinstance(target, Warehouse):
-        raise ConfigError("This job keeps Parquet tables: give --warehouse or a destination root")
+        raise ConfigError("This job updates Parquet tables: give --warehouse or a destination root")
     return target
 
 

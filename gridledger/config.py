@@ -16,20 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.scratch import materialize
-from gridledger.sinks.destination import Destination, Lakehouse
+from gridledger.sinks.destination import Destination, Lakehouse, Partitioning
 from gridledger.sinks.staging import Staged
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources import workbooks
-from gridledger.sources.database import Database, subquery
-from gridledger.sources.schemas import SCHEMAS, START
-from gridledger.sources.tables import InputError, Source, with_tables
-
-_TIME_COLUMNS = {
-    "meter_readings": "date_releve",
-    "energy_history": "date_mois",
-    "incidents": START,
-    "manoeuvres": START,
-}
+from gridledger.sources.database import Database, DatabaseInput, subquery
+from gridledger.sources.schemas import SCHEMAS, TIME_COLUMNS
+from gridledger.sources.tables import Input, InputError, Source, with_tables
+
 _WORKBOOK_KINDS = {
     "energy_history": "history",
     "tmc_objectives": "objectives",
@@ -69,6 +63,7 @@ class DestinationConfig:
     root: str | None = None
     table_format: str | None = None
     staging_database: str | None = None
+    partition_by: Partitioning | None = None
 
 
 @dataclass(frozen=True)
@@ -105,11 +100,8 @@ class Site:
             raise ConfigError(f"{path}: {error}") from error
 
     def open_source(self, spark: SparkSession) -> Source:
-        """The inputs. Each is opened once, and only if a job asks for it."""
-        listed = {
-            name: config.parquet or cache(partial(self._open_input, spark, name))
-            for name, config in self.inputs.items()
-        }
+        """The inputs. Each is opened only if a job asks for it, and for the years it asks for."""
+        listed = {name: self._input(spark, name) for name in self.inputs}
         return with_tables(self.input_folder or {}, listed)
 
     def open_destination(self, spark: SparkSession) -> Destination | None:
@@ -117,25 +109,30 @@ class Site:
         if (config := self.destination) is None:
             return None
         if config.root:
-            target = Warehouse(spark, config.namespace, config.root)
+            target = Warehouse(spark, config.namespace, config.root, config.partition_by)
         else:
-            target = Lakehouse(spark, config.namespace, config.table_format)
+            target = Lakehouse(spark, config.namespace, config.table_format, config.partition_by)
         if config.staging_database:
             return Staged(self.databases[config.staging_database], target)
         return target
 
-    def _open_input(self, spark: SparkSession, name: str) -> DataFrame:
+    def _input(self, spark: SparkSession, name: str) -> Input:
         config = self.inputs[name]
-        if config.workbooks and name == "workbooks":
-            return workbooks.workbook_files(spark.read, config.workbooks)
-        if config.workbooks:
-            return _read_sheets(spark, name, config)
         if config.database is None:
-            return spark.table(config.table) if config.table else spark.sql(config.query)
-        database, relation = self.databases[config.database], config.table or subquery(config.query)
-        if time_column := config.time_column or _TIME_COLUMNS.get(name):
-            return database.read_by_time(spark, relation, time_column)
-        return database.read(spark, relation)
+            return config.parquet or cache(partial(_open_in_spark, spark, name, config))
+        return DatabaseInput(
+            self.databases[config.database],
+            config.table or subquery(config.query),
+            config.time_column or TIME_COLUMNS.get(name),
+        )
+
+
+def _open_in_spark(spark: SparkSession, name: str, config: InputConfig) -> DataFrame:
+    if config.workbooks and name == "workbooks":
+        return workbooks.workbook_files(spark.read, config.workbooks)
+    if config.workbooks:
+        return _read_sheets(spark, name, config)
+    return spark.table(config.table) if config.table else spark.sql(config.query)
 
 
 def _read_sheets(spark: SparkSession, name: str, config: InputConfig) -> DataFrame:

@@ -14,6 +14,7 @@ from gridledger.functions.columns import ColumnOrName, as_column
 
 DAY = timedelta(days=1)
 _ORIGIN = datetime.min
+_EPOCH = date(1970, 1, 1)
 _TIME_OF_DAY_DATE = date(1900, 1, 1)
 
 
@@ -32,6 +33,24 @@ def midnight(day: ColumnOrName) -> Column:
     return as_column(day).cast("timestamp_ntz")
 
 
+def parse_timestamp(value: ColumnOrName, pattern: str | None = None, strict: bool = True) -> Column:
+    """The wall-clock time that ``value`` names, in ISO form or by a Spark datetime ``pattern``.
+
+    A value is bad unless all of it fits and names a real time. If ``strict``, a bad value fails the
+    job; otherwise it gives null. Null stays null. The pattern has no zone, and none is applied.
+    """
+    text = as_column(value).cast("string")
+    if pattern is None:
+        parsed = text.try_cast("timestamp_ntz")
+    else:
+        in_utc = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
+        parsed = instant(_EPOCH) + F.unix_micros(in_utc) * interval(timedelta(microseconds=1))
+    if not strict:
+        return parsed
+    complaint = F.concat(F.lit(f"Not a time of the form {pattern or 'ISO 8601'}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(parsed, F.raise_error(complaint)))
+
+
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact seconds from ``start`` to ``end``; negative if they are the wrong way about."""
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")

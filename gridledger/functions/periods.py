@@ -1,5 +1,6 @@
 """Weeks, months and years, and the labels that reports show for them."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -27,6 +28,15 @@ def from_year(moment: ColumnOrName, year: int) -> Column:
     return as_column(moment) >= year_begins(year)
 
 
+def in_months(moment: str, months: Iterable[date]) -> Column:
+    """Whether ``moment`` lies in one of ``months``, as ranges that a source can apply itself."""
+    numbers = {month.year * 12 + month.month - 1 for month in months}
+    edges = sorted(numbers ^ {number + 1 for number in numbers})
+    days = [f"DATE '{edge // 12:04}-{edge % 12 + 1}-1'" for edge in edges]
+    spans = (f"{moment} >= {low} AND {moment} < {high}" for low, high in zip(days[::2], days[1::2]))
+    return F.expr(" OR ".join(spans) or "false")
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday of the week."""
     return F.trunc(day, "week")

@@ -10,7 +10,7 @@ from gridledger.plans.energy import feeder_month_totals
 from gridledger.scratch import materialize
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
-from gridledger.sources.tables import Source
+from gridledger.sources.tables import Source, check_inputs
 
 HISTORY_TABLE = "feeder_energy_history"
 
@@ -26,14 +26,15 @@ def merge_history_workbooks(
     The table is first filled from the history input. Each figure remembers the cell it came from,
     so a file that is merged again, or an older one that turns up late, changes nothing.
     """
+    check_inputs(spark, source, ["energy_history"])
     warehouse = warehouse or Warehouse.trial(spark)
     table = PartitionedTable(warehouse, HISTORY_TABLE, "annee")
-    if not table.bookmark():
+    if not table.notes():
         totals = feeder_month_totals(spark, source).selectExpr(
             "*", f"{_NO_ORIGIN} AS origin", "'kept' AS outcome", "year(debut_mois) AS annee"
         )
         table.replace_partitions(totals)
-        table.set_bookmark("filled")
+        table.set_notes({"history": {"filled": "yes"}})
     changes = winning_changes(read_workbooks(spark, source, "history", warehouse))
     table.merge(materialize(changes), _apply)
     return table.read().select("depart", "debut_mois", "energie", "origin.file_path", "outcome")

@@ -1,32 +1,39 @@
-"""The latest version of each incident, kept across first notices, closures and corrections."""
-
-from datetime import date, timedelta
+"""Loading incidents: the latest version of each, and deliveries whose times are text."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.functions.clock import parse_timestamp
 from gridledger.functions.periods import month_start
 from gridledger.operators.frames import require
-from gridledger.settings import DEFAULTS, Settings
+from gridledger.sinks.destination import Destination
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, END, ENTERED, POWER, START
-from gridledger.sources.tables import Source, read_table, split_by_entry
+from gridledger.sources.tables import Source, check_inputs, read_table
 
 VERSION_TABLE = "incident_versions"
 QUARANTINE_TABLE = "incidents_without_key"
+TEXT_LOAD_TABLE = "incidents_from_text"
+
+TIME_TEXTS = {START: "start_text", END: "end_text"}
 
 # The greatest row by these columns is the latest version. The entry time decides; the others only
 # settle ties, so that the winner does not depend on the order in which rows arrive.
 _VERSION = (ENTERED, END, POWER, "imputation")
 
 
-def merge_incident_load(warehouse: Warehouse, load: DataFrame, load_number: int) -> None:
-    """Merge raw incident rows into the stored versions, rewriting only the months they fall in.
+def merge_incident_load(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, load_number: int = 1
+) -> DataFrame:
+    """Merge a load of first notices, closures and corrections into each incident's latest version.
 
-    Rows without an asset or a start cannot be matched and go to the quarantine, under
+    Only the months that the rows fall in are rewritten, and the whole table is returned. Rows
+    without an asset or a start cannot be matched; they replace those that the quarantine has under
     ``load_number``. Loads may be repeated and may come in any order.
     """
+    check_inputs(spark, source, ["incidents"])
+    warehouse, load = warehouse or Warehouse.trial(spark), read_table(spark, source, "incidents")
     keyless = load.where(F.isnull(ASSET) | F.isnull(START))
     PartitionedTable(warehouse, QUARANTINE_TABLE, "load_number").replace_partitions(
         keyless.withColumn("load_number", F.lit(load_number)), [load_number]
@@ -39,26 +46,21 @@ def merge_incident_load(warehouse: Warehouse, load: DataFrame, load_number: int)
         month_start(START).alias("debut_mois"),
     )
     PartitionedTable(warehouse, VERSION_TABLE, "debut_mois").merge(versions, _latest)
+    return warehouse.read(VERSION_TABLE).drop("debut_mois")
 
 
-def incident_upsert(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    warehouse: Warehouse | None = None,
+def load_text_times(
+    incidents: DataFrame, pattern: str, strict: bool, destination: Destination
 ) -> DataFrame:
-    """Fill the table of latest incident versions from a whole export, and return it.
+    """Store incidents whose ``start_text`` and ``end_text`` follow ``pattern``, and return them.
 
-    Rows are loaded by entry time: those before last year, those before last month, and the rest.
-    The last load is applied twice, as it is when a run cannot tell whether it had finished.
+    Every row keeps its columns, and gains both times and the number of its ``bad_values``. A
+    ``strict`` load fails on the first bad text and stores nothing; a lenient one stores null.
     """
-    warehouse = warehouse or Warehouse.trial(spark)
-    last_month = (settings.run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
-    cuts = [date(settings.run_date.year - 1, 1, 1), last_month]
-    loads = split_by_entry(read_table(spark, source, "incidents"), cuts)
-    for number in [*range(len(loads)), len(loads) - 1]:
-        merge_incident_load(warehouse, loads[number], number + 1)
-    return warehouse.read(VERSION_TABLE).drop("debut_mois")
+    times = {name: parse_timestamp(text, pattern, strict) for name, text in TIME_TEXTS.items()}
+    bad = ((F.isnotnull(text) & F.isnull(name)).cast("int") for name, text in TIME_TEXTS.items())
+    parsed = incidents.withColumns(times).withColumn("bad_values", sum(bad))
+    return destination.replace(TEXT_LOAD_TABLE, parsed)
 
 
 def _latest(stored: DataFrame, new: DataFrame) -> DataFrame:

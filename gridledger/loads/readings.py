@@ -1,20 +1,17 @@
 """The published readings, brought up to date without rewriting the months that did not change."""
 
-from datetime import date, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.clock import instant
-from gridledger.functions.columns import total
-from gridledger.operators.frames import append
+from gridledger.functions.periods import in_months
+from gridledger.loads.progress import differing_months, digest, find_changes
+from gridledger.operators.frames import literal_table
 from gridledger.plans.extracts import readings_by_month
-from gridledger.scratch import materialize
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ENTERED
-from gridledger.sources.tables import Source, entered_before
+from gridledger.sources.tables import Source, check_inputs
 
 READINGS_TABLE = "readings_by_month"
 
@@ -22,66 +19,33 @@ READINGS_TABLE = "readings_by_month"
 def load_new_readings(
     spark: SparkSession,
     source: Source,
-    warehouse: Warehouse,
     settings: Settings = DEFAULTS,
-    until: date | datetime | None = None,
-) -> list[date]:
-    """Load the readings entered since the last load, up to ``until``; return the months rewritten.
+    warehouse: Warehouse | None = None,
+    reconcile: bool = False,
+) -> DataFrame:
+    """Load the readings entered since the last load, and list the months that were rewritten.
 
-    The table's bookmark is the latest entry time loaded. A month is rebuilt from the source if it
-    has a later entry, or more rows than are stored, which catches rows whose entry time is missing
-    or old. Nothing is appended, so a load that is repeated or cut short doubles nothing.
+    Those months are read from the source whole and nothing is appended, so a load that is repeated
+    or cut short doubles nothing. With ``reconcile``, all months are also compared with the stored
+    ones. That reads everything, and catches withdrawn and back-dated readings.
     """
-    table = PartitionedTable(warehouse, READINGS_TABLE, "date_mois")
+    check_inputs(spark, source, ["meter_readings"])
+    table = PartitionedTable(warehouse or Warehouse.trial(spark), READINGS_TABLE, "date_mois")
     readings = readings_by_month(spark, source, settings, keep=[ENTERED, "date_releve"])
-    if until is not None:
-        readings = readings.where(entered_before(until))
-    table.create_like(readings.drop(ENTERED, "date_releve"))
+    published = readings.drop(ENTERED, "date_releve")
+    table.create_like(published)
 
-    loaded_until = datetime.fromisoformat(table.bookmark() or datetime.min.isoformat())
-    last_entry = F.greatest(F.max(ENTERED), instant(loaded_until)).alias("last_entry")
-    # One row per month each.
-    offered = readings.groupBy("date_mois").agg(F.count("*").alias("rows"), last_entry).collect()
-    stored = dict(table.read().groupBy("date_mois").count().collect())
-    months = sorted(
-        month.date_mois
-        for month in offered
-        if month.last_entry > loaded_until or month.rows > stored.get(month.date_mois, 0)
-    )
+    notes = table.notes()["readings"]
+    months, notes = find_changes(readings, F.col("date_mois"), notes, settings.run_date)
+    if reconcile:
+        months |= differing_months(_month_digests(table.read()), _month_digests(published))
     if months:
-        # The list implies the range, but only the range can be handed down to the source.
-        touched = F.col("date_mois").isin(months) & (F.col("date_releve") >= instant(months[0]))
-        table.replace_partitions(readings.where(touched).drop(ENTERED, "date_releve"))
-        table.set_bookmark(max(month.last_entry for month in offered).isoformat())
-    return months
+        touched = readings.where(in_months("date_releve", months))
+        table.replace_partitions(touched.select(published.columns), months)
+    table.set_notes({"readings": notes})
+    return literal_table(spark, [(month,) for month in sorted(months)], "date_mois date")
 
 
-def incremental_reading_refresh(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    warehouse: Warehouse | None = None,
-    days_back: int = 15,
-) -> DataFrame:
-    """Load the readings as of ``days_back`` ago, then the rest, and show what that changed."""
-    warehouse = warehouse or Warehouse.trial(spark)
-    first_load_until = settings.run_date - timedelta(days=days_back)
-    load_new_readings(spark, source, warehouse, settings, first_load_until)
-    before = materialize(
-        warehouse.read(READINGS_TABLE).groupBy("date_mois").agg(F.count("*").alias("rows_before"))
-    )
-    rewritten = load_new_readings(spark, source, warehouse, settings)
-    # Picks up what was entered in the meantime, and writes nothing if that is nothing.
-    rewritten += load_new_readings(spark, source, warehouse, settings)
-
-    after = warehouse.read(READINGS_TABLE).selectExpr("date_mois", "energie", "1 AS stored")
-    return (
-        append(before, after)
-        .groupBy("date_mois")
-        .agg(
-            F.expr("coalesce(sum(rows_before), 0) AS rows_before"),
-            F.count("stored").alias("rows_after"),
-            total("energie").alias("energie"),
-        )
-        .withColumn("rewritten", F.col("date_mois").isin(rewritten))
-    )
+def _month_digests(readings: DataFrame) -> dict[str, str]:
+    months = readings.groupBy("date_mois").agg(digest(*sorted(readings.columns)))
+    return {str(month): str(value) for month, value in months.collect()}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gridledger.plans.lookups import HIERARCHY, strip_hierarchy, with_target_to_date
 from gridledger.scratch import materialize
+from gridledger.sinks.destination import Destination
 from gridledger.sinks.warehouse import Warehouse
-from gridledger.sources.tables import Source, read_table
+from gridledger.sources.tables import Source, check_inputs, read_table
 from gridledger.sources.workbooks import (
     LAYOUTS,
     UNUSABLE,
@@ -21,58 +22,79 @@ from gridledger.sources.workbooks import (
 log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "workbook_quarantine"
+STATUS_COLUMNS = ("file_path", "file_kind", "status", "missing_headers", "data_rows")
+
+
+def unusable_files(statuses: DataFrame) -> DataFrame:
+    """The statuses of the files that give no rows because something is wrong with them."""
+    return statuses.where(F.col("status").isin(*UNUSABLE))
 
 
 def validate_workbooks(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """Check that each spreadsheet opens and has its headers, and set aside those that do not.
 
     The quarantine table keeps the whole files with their status, for sending back.
     """
+    check_inputs(spark, source, ["workbooks"])
     statuses = materialize(inspect(read_table(spark, source, "workbooks")))
-    unusable = statuses.where(F.col("status").isin(*UNUSABLE))
-    (warehouse or Warehouse.trial(spark)).replace(QUARANTINE_TABLE, unusable)
-    return statuses.select("file_path", "file_kind", "status", "missing_headers", "data_rows")
+    (destination or Warehouse.trial(spark)).replace(QUARANTINE_TABLE, unusable_files(statuses))
+    return statuses.select(*STATUS_COLUMNS)
 
 
 def read_workbooks(
-    spark: SparkSession, source: Source, kind: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, kind: str, destination: Destination | None = None
 ) -> DataFrame:
     """The rows of the usable files of a kind; table ``skipped_<kind>_workbooks`` has the rest."""
-    warehouse = warehouse or Warehouse.trial(spark)
+    check_inputs(spark, source, ["workbooks"])
+    destination = destination or Warehouse.trial(spark)
     files = read_table(spark, source, "workbooks").where(F.col("file_kind") == kind)
     unpacked = materialize(unpack(files))
     report = f"skipped_{kind}_workbooks"
-    unusable = file_statuses(unpacked).where(F.col("status").isin(*UNUSABLE))
-    if skipped := warehouse.replace(report, unusable).count():
-        log.warning("Skipped %d %s workbooks; see %s", skipped, kind, warehouse.identifier(report))
+    if skipped := destination.replace(report, unusable_files(file_statuses(unpacked))).count():
+        log.warning("Skipped %d workbooks; see %s", skipped, destination.identifier(report))
     return sheet_rows(unpacked, LAYOUTS[kind])
 
 
 def read_history_workbooks(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """Every row of the energy-history spreadsheets, with the file and row it came from."""
-    return read_workbooks(spark, source, "history", warehouse).drop("modified_at")
+    return _history(read_workbooks(spark, source, "history", destination))
 
 
 def read_objective_workbooks(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """The monthly TMC targets of each spreadsheet, with that file's year-to-date target."""
-    targets = read_workbooks(spark, source, "objectives", warehouse).drop("modified_at")
-    return with_target_to_date(targets, "sheet_row", ["file_path"])
+    return _objectives(read_workbooks(spark, source, "objectives", destination))
 
 
 def read_structure_workbooks(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """The unit hierarchy of each spreadsheet, stripped, with the first row of any repeats."""
+    return _structures(read_workbooks(spark, source, "structures", destination))
+
+
+def _history(rows: DataFrame) -> DataFrame:
+    return rows.drop("modified_at")
+
+
+def _objectives(rows: DataFrame) -> DataFrame:
+    return with_target_to_date(rows.drop("modified_at"), "sheet_row", ["file_path"])
+
+
+def _structures(rows: DataFrame) -> DataFrame:
     entry = [*HIERARCHY, "site"]
     return (
-        strip_hierarchy(read_workbooks(spark, source, "structures", warehouse))
+        strip_hierarchy(rows)
         .groupBy("file_path", *entry)
         .agg(F.min("sheet_row").alias("sheet_row"))
         .select("file_path", "sheet_row", *entry)
     )
+
+
+# How the cells of each kind of workbook become its finished table.
+SHEET_READERS = {"history": _history, "objectives": _objectives, "structures": _structures}

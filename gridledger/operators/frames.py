@@ -83,11 +83,21 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     """One copy of each row of a table or a stream; nulls are equal.
 
     On a table Spark thins out copies before the shuffle. On a stream it does not, so a row that
-    a source resends en masse would flood one task; that step is added here.
+    a source resends en masse would flood one task; that step is added here. The stream's state
+    holds 32 bytes for each distinct row, however wide the rows are.
     """
-    if rows.isStreaming:
-        rows = rows.mapInArrow(_without_local_copies, rows.schema)
-    return rows.dropDuplicates()
+    if not rows.isStreaming:
+        return rows.dropDuplicates()
+    thinned = rows.mapInArrow(_without_local_copies, rows.schema)
+    keyed = thinned.withColumn("_row_digest", row_digest(rows.columns))
+    return keyed.dropDuplicates(["_row_digest"]).drop("_row_digest")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of a row. Each value is preceded by its length, so no two rows read alike."""
+    texts = (F.col(quoted(name)).cast("string") for name in columns)
+    fields = (F.concat_ws(":", F.octet_length(text), text) for text in texts)
+    return F.unhex(F.sha2(F.concat_ws(",", *fields), 256))
 
 
 def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from gridledger.functions.text import strip
 from gridledger.operators.date_dimension import with_calendar
 from gridledger.operators.frames import append, distinct_rows, require
 from gridledger.plans.extracts import extract_incidents, extract_manoeuvres
+from gridledger.scratch import materialize
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.schemas import ASSET, END, POWER, START, SUBSTATION
 from gridledger.sources.tables import Source
@@ -113,11 +114,16 @@ def describe_event_day(day: Column, first_day: Column) -> dict[str, Column]:
 
 
 def dated_events(incidents: DataFrame, manoeuvres: DataFrame, settings: Settings) -> DataFrame:
-    """From the two extracts to the events with all their calendar columns."""
+    """From the two stored extracts, read twice, to the events with their calendar columns."""
     events = clean_events(incidents, manoeuvres, settings)
     return with_calendar(events, event_days(incidents, manoeuvres), describe_event_day)
 
 
+def with_event_calendar(events: DataFrame) -> DataFrame:
+    """Add the calendar columns to stored events, which are read twice."""
+    return with_calendar(events, events.select("date"), describe_event_day)
+
+
 def clean_incidents(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -139,7 +145,7 @@ def all_events(spark: SparkSession, source: Source, settings: Settings = DEFAULT
 
 def event_calendar(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """All cleaned events with their week, month and year columns."""
-    return dated_events(*event_extracts(spark, source, settings), settings)
+    return with_event_calendar(materialize(all_events(spark, source, settings)))
 
 
 def event_extracts(

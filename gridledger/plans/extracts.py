@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.clock import whole_minutes
 from gridledger.functions.measures import kilo_to_mega
-from gridledger.functions.periods import from_year, month_start
+from gridledger.functions.periods import month_start
 from gridledger.functions.text import strip_end
 from gridledger.operators.frames import sort_evenly
 from gridledger.settings import DEFAULTS, Settings
@@ -30,14 +30,14 @@ CODE_TABLES = (
     CodeTable("cause_codes", "code_cause", "cause", "cause"),
     CodeTable("origin_codes", "code_origine_bcc", "code_origine_bcc", "origine"),
 )
+INCIDENT_INPUTS = ("incidents", *(table.name for table in CODE_TABLES))
 
 
 def recent_readings(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The raw meter readings of the years in which they count as delivered energy."""
-    readings = read_table(spark, source, "meter_readings")
-    return readings.where(from_year("date_releve", settings.first_live_year))
+    return read_table(spark, source, "meter_readings", settings.first_live_year)
 
 
 def readings_newest_first(
@@ -74,13 +74,15 @@ def readings_by_month(
     )
 
 
-def decode_incident_codes(spark: SparkSession, source: Source) -> DataFrame:
+def decode_incident_codes(
+    spark: SparkSession, source: Source, first_year: int | None = None
+) -> DataFrame:
     """Incidents with labels in place of their signal, cause and origin codes.
 
     An unknown code loses the incident and a code listed twice doubles it; ``rejected_events`` and
     ``lookup_key_audit`` show where. Spark broadcasts a code table when its files are small.
     """
-    incidents = read_table(spark, source, "incidents")
+    incidents = read_table(spark, source, "incidents", first_year)
     for table in CODE_TABLES:
         labels = read_table(spark, source, table.name).toDF(table.incident_column, "_label")
         incidents = (
@@ -95,8 +97,7 @@ def extract_incidents(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Decoded incidents of the reported years, plus the source columns in ``keep``."""
-    decoded = decode_incident_codes(spark, source).where(from_year(START, settings.first_year))
-    return decoded.select(
+    return decode_incident_codes(spark, source, settings.first_year).select(
         F.col(DIRECTORATE).alias("dr"),
         F.col(SUBSTATION).alias("poste_source"),
         START,
@@ -120,6 +121,5 @@ def extract_manoeuvres(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Switching operations and planned work of the reported years, without their entry time."""
-    manoeuvres = read_table(spark, source, "manoeuvres")
-    reported = manoeuvres.where(from_year(START, settings.first_year))
+    reported = read_table(spark, source, "manoeuvres", settings.first_year)
     return reported if ENTERED in keep else reported.drop(ENTERED)

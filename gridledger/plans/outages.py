@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from gridledger.functions.measures import equivalent_hours, kilo_to_giga, kilo_to_mega
 from gridledger.functions.periods import month_start
 from gridledger.operators.frames import join_in_place, require
-from gridledger.plans.events import all_events, event_calendar
+from gridledger.parallel import side_by_side
+from gridledger.plans.events import all_events, with_event_calendar
 from gridledger.plans.lookups import objective_targets, structure_dimension
 from gridledger.plans.power import monthly_power
+from gridledger.scratch import materialize
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.tables import Source
 
+# What an event takes over from its month's row of the power series.
+POWER_COLUMNS = ("energie", "energie_cumul", "pmoyj", "pmoyh", "pmoym", "pmoya")
+
 # The published outage table's headers, where they differ from the names used in code.
 DISPLAY_HEADERS = {
     "end_mwh": "end (mwh)",
@@ -55,15 +60,7 @@ def with_targets(events: DataFrame, targets: DataFrame) -> DataFrame:
 
 def with_power(events: DataFrame, power: DataFrame) -> DataFrame:
     """Add the month's energy and mean powers; null for a month outside the series."""
-    by_month = power.selectExpr(
-        "make_date(annee, mois, 1) AS debut_mois",
-        "energie",
-        "energie_cumul",
-        "pmoyj",
-        "pmoyh",
-        "pmoym",
-        "pmoya",
-    )
+    by_month = power.selectExpr("make_date(annee, mois, 1) AS debut_mois", *POWER_COLUMNS)
     # Twelve rows a year, whatever the size of the grid.
     return join_in_place(events, F.broadcast(by_month), "debut_mois", "left")
 
@@ -109,12 +106,15 @@ def from_display_headers(stored: DataFrame) -> DataFrame:
 
 
 def outage_metrics(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each event with its month's target and mean power, and its equivalent outage time."""
-    return cost_events(
-        event_calendar(spark, source, settings),
-        objective_targets(spark, source),
-        monthly_power(spark, source, settings),
+    """Each event with its month's target and mean power, and its equivalent outage time.
+
+    Each source is read once, so one that changes meanwhile cannot give events a day that the
+    calendar lacks.
+    """
+    events, power = side_by_side(
+        spark, lambda job: materialize(job(spark, source, settings)), [all_events, monthly_power]
     )
+    return cost_events(with_event_calendar(events), objective_targets(spark, source), power)
 
 
 def outage_table(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,25 +1,29 @@
 """The full refresh: from the nine inputs to the four warehouse tables."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.periods import day_literal
+from gridledger.functions.columns import quoted
+from gridledger.functions.periods import day_literal, month_start
 from gridledger.operators.frames import append, literal_table
 from gridledger.parallel import side_by_side
 from gridledger.plans.energy import history_rows
 from gridledger.plans.events import dated_events
 from gridledger.plans.extracts import extract_incidents, extract_manoeuvres, readings_by_month
 from gridledger.plans.lookups import objective_targets, structure_dimension
-from gridledger.plans.outages import cost_events, to_display_headers, with_segments
+from gridledger.plans.outages import DISPLAY_HEADERS, cost_events, to_display_headers, with_segments
 from gridledger.plans.power import power_series
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sinks.destination import Destination, Draft
 from gridledger.sinks.warehouse import Warehouse
-from gridledger.sources.schemas import POWER, REFRESH_INPUTS
-from gridledger.sources.tables import Source, check_inputs
+from gridledger.sources.schemas import POWER, REFRESH_INPUTS, START
+from gridledger.sources.tables import ColumnError, Source, check_inputs
+
+log = logging.getLogger(__name__)
 
 # The published tables, in the order they are replaced, each with the column that is its total.
 OUTAGE_TABLE = "data"
@@ -32,6 +36,8 @@ CONTROL_COLUMNS = {
     INCIDENT_TABLE: POWER,
     READING_TABLE: "energie",
 }
+# The same, with the outage table measured in minutes of outage time instead of MWh.
+REPORTED_COLUMNS = CONTROL_COLUMNS | {OUTAGE_TABLE: DISPLAY_HEADERS["tmc_mm_pmoyh"]}
 
 
 class RefreshError(RuntimeError):
@@ -60,11 +66,7 @@ def full_refresh(
     """
     destination = destination or Warehouse.trial(spark)
     check_inputs(spark, source, REFRESH_INPUTS)
-    replaced: list[str] = []
-    for draft in _draft_tables(spark, source, settings, destination):
-        with _working_on(draft.name, replaced):
-            destination.commit(draft)
-        replaced.append(draft.name)
+    replaced = commit_all(destination, _draft_tables(spark, source, settings, destination))
     receipts = side_by_side(spark, destination.read_back, replaced)
     return literal_table(
         spark,
@@ -73,20 +75,84 @@ def full_refresh(
     )
 
 
-def control_totals(destination: Destination) -> DataFrame:
-    """The row count and one telling sum of each published table, to compare two runs by."""
-    return append(
-        *(
-            destination.read(name).select(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.sum(column).alias("total"),
-            )
-            for name, column in CONTROL_COLUMNS.items()
-        )
+def refresh_or_refuse(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    destination: Destination | None = None,
+) -> DataFrame:
+    """Refresh from a delivery unless a column is missing or mistyped, and report either way.
+
+    Each table's row says whether the delivery was ``accepted``, which ``faults`` it had, and what
+    the table holds now. A refused delivery changes nothing.
+    """
+    destination, faults = destination or Warehouse.trial(spark), None
+    try:
+        full_refresh(spark, source, settings, destination)
+    except ColumnError as refusal:
+        log.error("Delivery refused: %s", refusal)
+        faults = ",".join(sorted(refusal.faults))
+    totals = control_totals(destination, REPORTED_COLUMNS).collect()
+    return literal_table(
+        spark,
+        [(name, faults is None, faults, *figures) for name, *figures in totals],
+        "table_name string, accepted boolean, faults string, row_count long, total double",
     )
 
 
+def control_totals(
+    destination: Destination, columns: Mapping[str, str] = CONTROL_COLUMNS
+) -> DataFrame:
+    """The row count and one telling sum of each table, to compare two runs by.
+
+    Both are null for a table that has never been published.
+    """
+
+    def measure(name: str) -> DataFrame:
+        if not destination.exists(name):
+            absent = "table_name string, row_count long, total double"
+            return literal_table(destination.spark, [(name, None, None)], absent)
+        stored = destination.read(name)
+        return stored.select(F.lit(name).alias("table_name"), *_totals(columns[name]))
+
+    return append(*map(measure, columns))
+
+
+def monthly_totals(destination: Destination) -> DataFrame:
+    """The rows and the sum of ``REPORTED_COLUMNS`` in each month of each published table."""
+
+    def measure(name: str) -> DataFrame:
+        month = month_start("date_mois" if name == READING_TABLE else START).alias("debut_mois")
+        months = destination.read(name).groupBy(F.lit(name).alias("table_name"), month)
+        return months.agg(*_totals(REPORTED_COLUMNS[name]))
+
+    return append(*map(measure, REPORTED_COLUMNS))
+
+
+def draft_all(destination: Destination, tables: Mapping[str, DataFrame]) -> list[Draft]:
+    """Draft several tables at once. A failure raises ``RefreshError`` and publishes nothing."""
+
+    def draft(name: str) -> Draft:
+        with _working_on(name, replaced=[]):
+            return destination.draft(name, tables[name])
+
+    return side_by_side(destination.spark, draft, tables)
+
+
+def commit_all(destination: Destination, drafts: Iterable[Draft]) -> list[str]:
+    """Publish drafts in order and name them. A failure raises ``RefreshError`` and stops there."""
+    replaced: list[str] = []
+    for draft in drafts:
+        with _working_on(draft.name, replaced):
+            destination.commit(draft)
+        replaced.append(draft.name)
+    return replaced
+
+
+def _totals(column: str) -> list[Column]:
+    return [F.count("*").alias("row_count"), F.sum(quoted(column)).alias("total")]
+
+
 def _draft_tables(
     spark: SparkSession, source: Source, settings: Settings, destination: Destination
 ) -> list[Draft]:
@@ -94,19 +160,12 @@ def _draft_tables(
 
     Each operational source is thus read once, and all tables show it at the same moment.
     """
-
-    def draft(name: str, rows: DataFrame) -> Draft:
-        with _working_on(name, replaced=[]):
-            return destination.draft(name, rows)
-
     extracts = {
         MANOEUVRE_TABLE: extract_manoeuvres(spark, source, settings),
         INCIDENT_TABLE: extract_incidents(spark, source, settings),
         READING_TABLE: readings_by_month(spark, source, settings),
     }
-    manoeuvres, incidents, readings = side_by_side(
-        spark, lambda name: draft(name, extracts[name]), extracts
-    )
+    manoeuvres, incidents, readings = draft_all(destination, extracts)
 
     energy = append(history_rows(spark, source, settings), readings.rows)
     costed = cost_events(
@@ -115,7 +174,7 @@ def _draft_tables(
         power_series(energy, [], day_literal(settings.run_date), settings),
     )
     outages = to_display_headers(with_segments(costed, structure_dimension(spark, source)))
-    return [draft(OUTAGE_TABLE, outages), manoeuvres, incidents, readings]
+    return [*draft_all(destination, {OUTAGE_TABLE: outages}), manoeuvres, incidents, readings]
 
 
 @contextmanager

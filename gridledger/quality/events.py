@@ -11,46 +11,54 @@ from gridledger.functions.measures import kilo_to_mega, unserved_kwh
 from gridledger.functions.periods import from_year, month_start
 from gridledger.functions.text import strip
 from gridledger.operators.frames import append, require
-from gridledger.plans.extracts import CODE_TABLES
+from gridledger.plans.extracts import CODE_TABLES, INCIDENT_INPUTS
 from gridledger.plans.lookups import strip_hierarchy
 from gridledger.plans.outages import reported_outages
 from gridledger.settings import DEFAULTS, Settings
+from gridledger.sinks.destination import Destination
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, END, ENTERED, EVENT_INPUTS, POWER, START, SUBSTATION
-from gridledger.sources.tables import Source, read_table
+from gridledger.sources.tables import Source, check_inputs, read_table
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "event_quarantine"
 COUNTS_TABLE = "event_quarantine_counts"
 
+REJECTION_INPUTS = (*INCIDENT_INPUTS, "manoeuvres", "tmc_objectives", "unit_structures")
+REJECTION_COLUMNS = ("source_table", "reason", START, ASSET, "imputation", POWER)
+
+
+def find_rejected(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    """The whole rows that the outage table loses, with their ``source_table`` and ``reason``."""
+    return require(_with_reason(spark, source, _all_labelled(spark, source), settings), "reason")
+
 
 def rejected_events(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULTS,
-    warehouse: Warehouse | None = None,
+    destination: Destination | None = None,
 ) -> DataFrame:
     """Every incident and manoeuvre that the outage table loses, with the first reason why.
 
     The whole rows go to table ``event_quarantine``. The rows read and rejected per source and
     reason go to ``event_quarantine_counts`` and to the log.
     """
-    warehouse = warehouse or Warehouse.trial(spark)
-    events = append(*(_labelled(spark, source, name) for name in EVENT_INPUTS))
-    rejected = require(_with_reason(spark, source, events, settings), "reason")
-    stored = warehouse.replace(QUARANTINE_TABLE, rejected)
+    check_inputs(spark, source, REJECTION_INPUTS)
+    destination = destination or Warehouse.trial(spark)
+    stored = destination.replace(QUARANTINE_TABLE, find_rejected(spark, source, settings))
 
-    read = events.groupBy("source_table").agg(F.count("*").alias("rows_read"))
+    read = _all_labelled(spark, source).groupBy("source_table").agg(F.count("*").alias("rows_read"))
     lost = stored.groupBy("source_table", "reason").agg(F.count("*").alias("rows_rejected"))
-    counts = warehouse.replace(COUNTS_TABLE, read.join(lost, "source_table", "left").fillna(0))
+    counts = destination.replace(COUNTS_TABLE, read.join(lost, "source_table", "left").fillna(0))
     # One row per source and reason.
     for line in counts.collect():
         log.info(
             "%(source_table)s: %(rows_rejected)d of %(rows_read)d rows rejected (%(reason)s)",
             line.asDict(),
         )
-    return stored.select("source_table", "reason", START, ASSET, "imputation", POWER)
+    return stored.select(*REJECTION_COLUMNS)
 
 
 def overcounted_outages(
@@ -59,20 +67,23 @@ def overcounted_outages(
     """How much of each month's reported outage time comes from counting an outage more than once.
 
     A correction, a differently padded copy or a repeated lookup key each give an outage another
-    row. Here rows of one kind, asset and start are one outage, worth its costliest row.
+    row. Here rows of one kind, asset and start are one outage, worth its costliest row. Nothing
+    says that two rows without an asset are the same outage, so each of those counts.
     """
+    named, minutes = F.isnotnull("ouvrage"), F.col("tmc_mm_pmoyh")
     return (
         reported_outages(spark, source, settings)
         .groupBy("debut_mois", "typologie", "ouvrage", START)
         .agg(
             F.count("*").alias("copies"),
-            F.sum("tmc_mm_pmoyh").alias("reported"),
-            F.max("tmc_mm_pmoyh").alias("once"),
+            F.when(named, 1).otherwise(F.count("*")).alias("outages"),
+            F.sum(minutes).alias("reported"),
+            F.when(named, F.max(minutes)).otherwise(F.sum(minutes)).alias("once"),
         )
         .groupBy("debut_mois")
         .agg(
             F.sum("copies").alias("reported_rows"),
-            F.count("*").alias("outages"),
+            F.sum("outages").alias("outages"),
             total("reported").alias("reported_tmc"),
             total("once").alias("tmc_counted_once"),
         )
@@ -108,6 +119,10 @@ def _labelled(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return read_table(spark, source, name).withColumn("source_table", F.lit(name))
 
 
+def _all_labelled(spark: SparkSession, source: Source) -> DataFrame:
+    return append(*(_labelled(spark, source, name) for name in EVENT_INPUTS))
+
+
 def _with_reason(
     spark: SparkSession, source: Source, events: DataFrame, settings: Settings
 ) -> DataFrame:

@@ -4,12 +4,12 @@ Everything lies in one uniquely named folder that this application makes under
 ``spark.checkpoint.dir``. That folder, and nothing else, goes away when the application ends.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -23,15 +23,18 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; a temporary one only if a local session names none."""
+    """The cluster's checkpoint folder.
+
+    A session that is a single process need not name one, and then uses the folder that Spark keeps
+    for that session's own files.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-"))
-    return context.getCheckpointDir()
+    return SparkFiles.getRootDirectory()
 
 
 def unique_name(prefix: str) -> str:

@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +17,9 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+# The columns by which the tables of these names are divided, so that readers can skip parts.
+Partitioning = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -24,6 +28,7 @@ class Draft:
     name: str
     rows: DataFrame
     folder: str | None = None
+    partition_by: Sequence[str] = ()
 
 
 class Receipt(NamedTuple):
@@ -38,9 +43,12 @@ class Receipt(NamedTuple):
 class Destination(ABC):
     """A catalog namespace whose tables are replaced whole, in two steps: draft, then commit."""
 
-    def __init__(self, spark: SparkSession, namespace: str):
+    def __init__(
+        self, spark: SparkSession, namespace: str, partition_by: Partitioning | None = None
+    ):
         self.spark = spark
         self.namespace = namespace
+        self.partition_by = partition_by or {}
 
     @abstractmethod
     def draft(self, name: str, rows: DataFrame) -> Draft:
@@ -85,8 +93,14 @@ class Destination(ABC):
 class Lakehouse(Destination):
     """A namespace in a catalog that replaces and versions tables itself, such as Iceberg's."""
 
-    def __init__(self, spark: SparkSession, namespace: str, table_format: str | None = None):
-        super().__init__(spark, namespace)
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        table_format: str | None = None,
+        partition_by: Partitioning | None = None,
+    ):
+        super().__init__(spark, namespace, partition_by)
         self.table_format = table_format
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
@@ -94,6 +108,8 @@ class Lakehouse(Destination):
 
     def commit(self, draft: Draft) -> None:
         writer = draft.rows.writeTo(self.identifier(draft.name))
+        if columns := self.partition_by.get(draft.name):
+            writer = writer.partitionedBy(*map(quoted, columns))
         (writer.using(self.table_format) if self.table_format else writer).createOrReplace()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ New files are written beside the old ones and each partition is then pointed at
 moment leaves every partition whole, old or new, and applying the same change again completes it.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,7 +17,7 @@ from gridledger.sinks.warehouse import Warehouse, literal
 
 Partition = date | int
 
-_BOOKMARK_PROPERTY = "gridledger.bookmark"
+_NOTE_PROPERTY = "gridledger.note."
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class PartitionedTable:
                 "Tables that are updated across runs need a catalog that lasts, such as Hive's."
             )
         make_folder(self.warehouse.spark, folder)
-        self.warehouse.spark.sql(
+        self.warehouse.execute(
             f"CREATE TABLE {self._identifier} ({rows.schema.toNullable().toDDL()}) USING parquet "
             f"PARTITIONED BY ({self.column}) LOCATION {literal(folder)}"
         )
@@ -54,19 +55,32 @@ class PartitionedTable:
         values = ", ".join(map(_partition_literal, partitions))
         return stored.where(f"{self.column} IN ({values})" if values else "false")
 
+    def partitions(self) -> list[str]:
+        """The stored partitions as the catalog spells them; none if there is no table yet."""
+        if not self.warehouse.exists(self.name):
+            return []
+        listed = self.warehouse.execute(f"SHOW PARTITIONS {self._identifier}").collect()
+        return [entry.partition("=")[2] for (entry,) in listed]
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(self.column).distinct().collect())
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the other ``partitions``."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), order: Sequence[str] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty the other ``partitions``.
+
+        Files are sorted by ``order``, which lets filters on it skip most of them.
+        """
         self.create_like(rows)
         spark, folder = self.warehouse.spark, self.warehouse.unused_folder(self.name)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(folder)
+        placed = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *order)
+        placed.write.partitionBy(self.column).parquet(folder)
 
         written = {entry for entry in folder_entries(spark, folder) if "=" in entry}
-        listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()}
+        listed = {f"{self.column}={value}" for value in self.partitions()}
         emptied = {f"{self.column}={value}" for value in partitions} - written
         places = {entry: f"LOCATION {literal(f'{folder}/{entry}')}" for entry in written}
         if added := sorted(written - listed):
@@ -99,20 +113,35 @@ class PartitionedTable:
 
         self.merge(changes, combine)
 
-    def bookmark(self) -> str | None:
-        """How far the job that fills this table has got, in that job's own terms."""
-        return self.warehouse.properties(self.name).get(_BOOKMARK_PROPERTY)
-
-    def set_bookmark(self, progress: str) -> None:
-        """Note ``progress`` in the catalog, once the rows it stands for are stored."""
-        self.warehouse.set_properties(self.name, {_BOOKMARK_PROPERTY: progress})
+    def notes(self) -> defaultdict[str, dict[str, str]]:
+        """How far the job that fills this table has got, by topic and key in its own terms."""
+        notes = defaultdict(dict)
+        for name, note in self.warehouse.properties(self.name).items():
+            if name.startswith(_NOTE_PROPERTY) and note:
+                topic, key = name.removeprefix(_NOTE_PROPERTY).split(".", 1)
+                notes[topic][key] = note
+        return notes
+
+    def set_notes(self, notes: Mapping[str, Mapping[str, str]]) -> None:
+        """Replace all notes at once, when the rows that they stand for are stored."""
+        old, new = _as_properties(self.notes()), _as_properties(notes)
+        if old != new:
+            self.warehouse.set_properties(self.name, dict.fromkeys(old, "") | new)
 
     @property
     def _identifier(self) -> str:
         return self.warehouse.identifier(self.name)
 
     def _alter(self, action: str) -> None:
-        self.warehouse.spark.sql(f"ALTER TABLE {self._identifier} {action}")
+        self.warehouse.execute(f"ALTER TABLE {self._identifier} {action}")
+
+
+def _as_properties(notes: Mapping[str, Mapping[str, str]]) -> dict[str, str]:
+    return {
+        f"{_NOTE_PROPERTY}{topic}.{key}": note
+        for topic, keyed in notes.items()
+        for key, note in keyed.items()
+    }
 
 
 def _partition_literal(value: Partition) -> str:

@@ -1,37 +1,65 @@
 """Parquet tables in Spark's own catalog, replaced without readers ever seeing half of one.
 
-Overwriting a Parquet table deletes it before the new rows exist. Here each version is written to a
-folder of its own and then becomes the table with one ``ALTER TABLE ... SET LOCATION``. A failed
-write changes nothing, a running query keeps its files, and an earlier version can be restored.
-No file is ever deleted; ``superseded_folders`` says which ones an operator may retire.
+Overwriting a Parquet table deletes it before the new rows exist. Here each version is a table of
+its own, ``<name>__v<number>``, and readers use a view ``<name>`` that one ``ALTER VIEW`` switches
+over, whatever the columns. The view also says which versions have been published: those up to its
+own. So a stop at any moment leaves the old or the new table, and a history that matches. A running
+query keeps its files, and an earlier version can be restored. No file is ever deleted;
+``superseded_folders`` says which ones an operator may retire.
 """
 
+import atexit
+import json
 import re
 from datetime import UTC, datetime
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.functions.columns import quoted
 from gridledger.scratch import absolute_path, folder_entries, new_folder, unique_name
-from gridledger.sinks.destination import Destination, Draft
+from gridledger.sinks.destination import Destination, Draft, Partitioning
 
-_VERSION_PROPERTY = "gridledger.version."
+_FOLDER_PROPERTY = "gridledger.folder"
+_COLUMNS_PROPERTY = "gridledger.columns"
+_PARTITIONING_PROPERTY = "gridledger.partition_by"
+_VIEW_TARGET = re.compile(r"__v(\d+)`$")
 _WRITE_FOLDER = r"\d{8}T\d{12}_\w+"
-_TABLE_FILE = re.compile(rf"/(?P<write>{_WRITE_FOLDER})/((?P<partition>\w+=[^/]+)/)?[^/]+$")
+_TABLE_FILE = re.compile(
+    rf"/(?P<write>{_WRITE_FOLDER})/((?P<partition>[^/=]+=[^/]+)/)?([^/=]+=[^/]+/)*[^/]+$"
+)
 
+_trials: list["Warehouse"] = []
 
-class Warehouse(Destination):
-    """A namespace of external Parquet tables whose files lie under ``root``."""
 
-    def __init__(self, spark: SparkSession, namespace: str, root: str):
-        super().__init__(spark, namespace)
+class Warehouse(Destination):
+    """A namespace of external Parquet tables whose files lie under ``root``.
+
+    One job writes to a table at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        root: str,
+        partition_by: Partitioning | None = None,
+    ):
+        super().__init__(spark, namespace, partition_by)
         self.root = absolute_path(spark, str(root))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.identifier()} LOCATION {literal(self.root)}")
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse among the working files, for runs that name no destination."""
-        return cls(spark, unique_name("trial"), new_folder(spark, "warehouse"))
+        warehouse = cls(spark, unique_name("trial"), new_folder(spark, "warehouse"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            _trials.append(warehouse)
+        return warehouse
+
+    def execute(self, statement: str) -> DataFrame:
+        """Run one catalog statement."""
+        return self.spark.sql(statement)
 
     def table_folder(self, name: str) -> str:
         """The folder above all files of a table."""
@@ -43,35 +71,32 @@ class Warehouse(Destination):
         return f"{self.table_folder(name)}/{unique_name(now)}"
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
-        folder = self.unused_folder(name)
-        rows.write.parquet(folder)
-        return Draft(name, self.spark.read.schema(rows.schema).parquet(folder), folder)
+        folder, partition_by = self.unused_folder(name), list(self.partition_by.get(name, ()))
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        placed = rows.hint("rebalance", *map(quoted, partition_by)) if partition_by else rows
+        placed.write.parquet(folder, partitionBy=partition_by or None)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        return Draft(name, stored.selectExpr(*map(quoted, rows.columns)), folder, partition_by)
 
     def commit(self, draft: Draft) -> None:
-        table = self.identifier(draft.name)
-        versions = self.versions(draft.name)
-        entries = {max(versions, default=0) + 1: draft.folder}
-        if versions and self.read(draft.name).dtypes == draft.rows.dtypes:
-            self.set_properties(draft.name, _version_properties(entries))
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(draft.folder)}")
-            return
-        if self.exists(draft.name) and self.spark.catalog.getTable(table).tableType == "MANAGED":
-            raise RuntimeError(f"{table} is a managed table; replacing it would delete its files")
-        # Columns and location cannot change in one statement, so the entry is made anew.
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({draft.rows.schema.toDDL()}) USING parquet "
-            f"LOCATION {literal(draft.folder)} "
-            f"TBLPROPERTIES ({_assignments(_version_properties(versions | entries))})"
-        )
+        view, entry = self.identifier(draft.name), self._describe(draft.name)
+        if entry.get("type") == "MANAGED":
+            raise RuntimeError(f"{view} is a managed table; replacing it would move its files")
+        table = self.identifier(_version_table(draft.name, _published_version(entry) + 1))
+        self._register(table, draft)
+        if entry.get("type") == "EXTERNAL":
+            # No statement turns someone else's table into a view, so it has to step aside once.
+            aside = self.identifier(unique_name(f"{draft.name}__before"))
+            self.execute(f"ALTER TABLE {view} RENAME TO {aside}")
+        verb = "ALTER" if entry.get("type") == "VIEW" else "CREATE"
+        columns = ", ".join(map(quoted, draft.rows.columns))
+        self.execute(f"{verb} VIEW {view} AS SELECT {columns} FROM {table}")
 
     def versions(self, name: str) -> dict[int, str]:
-        """The folder of every version of a table, numbered from 1."""
-        return {
-            int(key.removeprefix(_VERSION_PROPERTY)): f"{self.table_folder(name)}/{write}"
-            for key, write in self.properties(name).items()
-            if key.startswith(_VERSION_PROPERTY)
-        }
+        """The folder of every published version of a table, numbered from 1."""
+        numbers = range(1, _published_version(self._describe(name)) + 1)
+        writes = (self.properties(_version_table(name, each))[_FOLDER_PROPERTY] for each in numbers)
+        return {each: f"{self.table_folder(name)}/{write}" for each, write in zip(numbers, writes)}
 
     def kept_versions(self, name: str) -> list[int]:
         """The versions whose files have not been retired, oldest first."""
@@ -80,11 +105,15 @@ class Warehouse(Destination):
 
     def read_version(self, name: str, version: int) -> DataFrame:
         """A table as it was in that version."""
-        return self.spark.read.parquet(self.versions(name)[version])
+        table = _version_table(name, version)
+        columns = json.loads(self.properties(table)[_COLUMNS_PROPERTY])
+        return self.read(table).selectExpr(*map(quoted, columns))
 
     def restore(self, name: str, version: int) -> None:
         """Publish an earlier version again, as the newest one. No rows are copied."""
-        self.commit(Draft(name, self.read_version(name, version), self.versions(name)[version]))
+        folder = self.versions(name)[version]
+        partition_by = self.properties(_version_table(name, version))[_PARTITIONING_PROPERTY]
+        self.commit(Draft(name, self.read_version(name, version), folder, json.loads(partition_by)))
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of earlier versions, replaced partitions and failed writes of a table.
@@ -110,24 +139,63 @@ class Warehouse(Destination):
 
     def properties(self, name: str) -> dict[str, str]:
         """What the catalog has noted about a table; nothing if there is no such table."""
-        if not self.exists(name):
-            return {}
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(name)}").collect())
+        return self._describe(name).get("table_properties", {})
 
     def set_properties(self, name: str, properties: dict[str, str]) -> None:
         """Note ``properties`` about a table in the catalog."""
-        self.spark.sql(
+        self.execute(
             f"ALTER TABLE {self.identifier(name)} SET TBLPROPERTIES ({_assignments(properties)})"
         )
 
+    def _describe(self, name: str) -> dict:
+        if not self.exists(name):
+            return {}
+        ((entry,),) = self.execute(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").collect()
+        return json.loads(entry)
+
+    def _register(self, table: str, draft: Draft) -> None:
+        """Enter a draft's files as ``table``, in place of any entry that a stopped commit left."""
+        properties = {
+            _FOLDER_PROPERTY: basename(draft.folder),
+            _COLUMNS_PROPERTY: json.dumps(draft.rows.columns),
+            _PARTITIONING_PROPERTY: json.dumps(draft.partition_by),
+        }
+        partition_by = ", ".join(map(quoted, draft.partition_by))
+        self.execute(f"DROP TABLE IF EXISTS {table}")
+        self.execute(
+            f"CREATE TABLE {table} ({draft.rows.schema.toDDL()}) USING parquet "
+            + (f"PARTITIONED BY ({partition_by}) " if partition_by else "")
+            + f"LOCATION {literal(draft.folder)} TBLPROPERTIES ({_assignments(properties)})"
+        )
+        if partition_by:
+            self.execute(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+@atexit.register
+def drop_trials() -> None:
+    """Take this process's trial warehouses out of any catalog that would outlast their files.
+
+    This happens by itself when Python exits. Call it earlier if you stop the session yourself.
+    """
+    while _trials:
+        trial = _trials.pop()
+        if trial.spark.sparkContext._jsc is not None:
+            trial.execute(f"DROP SCHEMA IF EXISTS {trial.identifier()} CASCADE")
+
 
 def literal(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _version_properties(versions: dict[int, str]) -> dict[str, str]:
-    return {f"{_VERSION_PROPERTY}{number}": basename(folder) for number, folder in versions.items()}
+def _version_table(name: str, version: int) -> str:
+    return f"{name}__v{version}"
+
+
+def _published_version(entry: dict) -> int:
+    """The version that a view shows; 0 for anything else."""
+    target = _VIEW_TARGET.search(entry.get("view_text", ""))
+    return int(target[1]) if target else 0
 
 
 def _assignments(properties: dict[str, str]) -> str:

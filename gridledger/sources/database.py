@@ -1,22 +1,15 @@
 """Reading from and writing to relational databases through Spark's JDBC source."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.scratch import runs_in_one_process, unique_name
-
 INSERT_BATCH_ROWS = 5000
 FETCH_ROWS = 10_000
 
-# Derby confirms a dropped database by raising an error with this state.
-_DERBY_DROPPED = "08006"
-
 
 @dataclass(frozen=True)
 class Database:
@@ -86,6 +79,24 @@ class Database:
         rows.write.jdbc(self.url, table, mode="overwrite", properties=settings)
 
 
+@dataclass(frozen=True)
+class DatabaseInput:
+    """An input that lies in a database, read in parallel if it has a ``time_column``.
+
+    ``relation`` and ``time_column`` are spelt and quoted as that database needs them.
+    """
+
+    database: Database
+    relation: str
+    time_column: str | None = None
+
+    def open(self, spark: SparkSession, since: date | None = None) -> DataFrame:
+        """Its rows. Those before ``since`` are neither fetched nor counted in dividing the read."""
+        if self.time_column is None:
+            return self.database.read(spark, self.relation)
+        return self.database.read_by_time(spark, self.relation, self.time_column, since)
+
+
 def subquery(sql: str) -> str:
     """``sql`` in the form that can stand in place of a table."""
     return f"({sql}) source_rows"
@@ -99,35 +110,6 @@ def range_conditions(column: str, cuts: Sequence[object]) -> list[str]:
     return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
 
 
-@contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """An empty Derby database in this process's memory, for trial runs. It opens no port.
-
-    The process runs on UTC for as long as the database exists.
-    """
-    if not runs_in_one_process(spark):
-        raise RuntimeError("Executors cannot reach an embedded database; name a shared one")
-    java = spark._jvm.java
-    java.lang.System.getProperties().putIfAbsent(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    derby = spark._jvm.org.apache.derby.jdbc.EmbeddedDriver()
-    url = f"jdbc:derby:memory:{unique_name('gridledger')}"
-    derby.connect(f"{url};create=true", java.util.Properties()).close()
-    zones = java.util.TimeZone
-    own_zone = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("UTC"))
-    try:
-        yield Database(url, connections=4)
-    finally:
-        zones.setDefault(own_zone)
-        try:
-            derby.connect(f"{url};drop=true", java.util.Properties())
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() != _DERBY_DROPPED:
-                raise
-
-
 def _require_utc(spark: SparkSession) -> None:
     """JDBC passes timestamps through the JVM's zone, and only UTC leaves all of them unchanged."""
     zone = spark._jvm.java.util.TimeZone.getDefault()

@@ -91,6 +91,17 @@ LARGE_INPUTS = ("meter_readings", "energy_history", "incidents", "manoeuvres")
 EVENT_INPUTS = ("incidents", "manoeuvres")
 REFRESH_INPUTS = tuple(name for name in SCHEMAS if name != "workbooks")
 
+# The column that says which day each row of a large input is about.
+TIME_COLUMNS = {
+    "meter_readings": "date_releve",
+    "energy_history": "date_mois",
+    "incidents": START,
+    "manoeuvres": START,
+}
+
+# Not every source system records these; the refresh does without them.
+OPTIONAL_COLUMNS = (ENTERED, "observation")
+
 # Hand-kept sheets may have further columns. These tell history rows apart, and those of the
 # hierarchy are passed on to the outage table.
 OPEN_ENDED_INPUTS = ("energy_history", "unit_structures")

@@ -1,12 +1,12 @@
 """Opening an input under its declared schema.
 
 Every job takes a ``source``: either a folder that holds ``<input>.parquet``, or a mapping that
-gives each input as a Parquet path, a DataFrame (streams included) or a function that opens one.
+gives each input as a Parquet path, a database table, a DataFrame (streams included) or a function
+that opens one.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
-from itertools import chain, pairwise
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,36 +15,54 @@ from pyspark.sql.types import StructField
 
 from gridledger.functions.clock import instant
 from gridledger.functions.columns import quoted
+from gridledger.functions.periods import from_year
 from gridledger.operators.frames import append, first_of_each_name, lowercase_headers
 from gridledger.parallel import side_by_side
+from gridledger.sources.database import DatabaseInput
 from gridledger.sources.schemas import (
     ENTERED,
     EVENT_INPUTS,
     NUMBER,
     OPEN_ENDED_INPUTS,
+    OPTIONAL_COLUMNS,
     SCHEMAS,
     SOURCE_SPELLINGS,
+    TIME_COLUMNS,
 )
 
 Location = str | PathLike
-Input = Location | DataFrame | Callable[[], DataFrame]
+Input = Location | DatabaseInput | DataFrame | Callable[[], DataFrame]
 Source = Location | Mapping[str, Input]
 
-# Not every source system records these; the refresh does without them.
-_OPTIONAL_COLUMNS = (ENTERED, "observation")
-
 
 class InputError(ValueError):
-    """An input is absent, or does not have the columns that were declared for it."""
+    """An input is absent, or cannot be used as it is."""
+
+
+class ColumnError(InputError):
+    """Inputs lack their declared columns. ``faults`` says what ails each ``input.column``."""
+
+    def __init__(self, faults: Mapping[str, str]):
+        super().__init__("; ".join(f"{column} is {fault}" for column, fault in faults.items()))
+        self.faults = faults
+
 
+def read_table(
+    spark: SparkSession, source: Source, name: str, first_year: int | None = None
+) -> DataFrame:
+    """The named input, with its declared columns and types and with NaN read as null.
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The named input, with its declared columns and types and with NaN read as null."""
+    A large input can be limited to the rows from ``first_year`` on, which its source then applies.
+    """
     found = _find(source, name)
     if isinstance(found, Location):
         stored = spark.read.schema(SCHEMAS[name]).parquet(str(found))
-        return stored.selectExpr(*(_declared(field, field.name) for field in SCHEMAS[name]))
-    return conform(found if isinstance(found, DataFrame) else found(), name)
+        rows = stored.selectExpr(*(_declared(field, field.name) for field in SCHEMAS[name]))
+    elif isinstance(found, DatabaseInput):
+        rows = conform(found.open(spark, date(first_year, 1, 1) if first_year else None), name)
+    else:
+        rows = conform(found if isinstance(found, DataFrame) else found(), name)
+    return rows.where(from_year(TIME_COLUMNS[name], first_year)) if first_year else rows
 
 
 def read_events(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
@@ -63,12 +81,6 @@ def entered_before(moment: date | datetime, column: str = ENTERED) -> Column:
     return F.isnull(column) | (F.col(column) < instant(moment))
 
 
-def split_by_entry(rows: DataFrame, cuts: Iterable[date], column: str = ENTERED) -> list[DataFrame]:
-    """All ``rows``, as the successive loads that runs on the days ``cuts`` and today would get."""
-    known = [F.lit(False), *(entered_before(day, column) for day in sorted(cuts)), F.lit(True)]
-    return [rows.where(now & ~before) for before, now in pairwise(known)]
-
-
 def as_entered_before(spark: SparkSession, source: Source, moment: date | datetime) -> Source:
     """The inputs as a run at ``moment`` would have found them."""
     known = {
@@ -87,9 +99,9 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     """
     rows = first_of_each_name(lowercase_headers(rows).withColumnsRenamed(SOURCE_SPELLINGS))
     present, schema = set(rows.columns), SCHEMAS[name]
-    missing = [column for column in schema.names if column not in {*present, *_OPTIONAL_COLUMNS}]
+    missing = [column for column in schema.names if column not in {*present, *OPTIONAL_COLUMNS}]
     if missing:
-        raise InputError(f"Input {name} lacks the columns {', '.join(missing)}")
+        raise ColumnError({f"{name}.{column}": "missing" for column in missing})
     columns = [_declared(each, each.name if each.name in present else "NULL") for each in schema]
     if name in OPEN_ENDED_INPUTS:
         columns += [quoted(column) for column in rows.columns if column not in schema.names]
@@ -97,28 +109,37 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 
 def check_inputs(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
-    """Raise ``InputError`` unless each named input has its declared columns.
+    """Raise ``ColumnError``, naming every fault, unless the inputs have their required columns.
 
     Parquet files must also hold them in the declared types. Without this check, a column that the
-    files lack would quietly be read as null.
+    files lack would quietly be read as null, so every job that writes a table begins with it.
     """
+    found = side_by_side(spark, lambda name: _faults(spark, source, name), names)
+    if faults := {column: fault for each in found for column, fault in each.items()}:
+        raise ColumnError(faults)
 
-    def problems_of(name: str) -> list[str]:
-        found = _find(source, name)
-        if not isinstance(found, Location):
-            read_table(spark, source, name)
-            return []
-        stored = {column.lower(): kind for column, kind in spark.read.parquet(str(found)).dtypes}
-        declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
-        return [
-            f"{name}.{column} is "
-            + (f"{stored[column]}, not {kind}" if column in stored else "missing")
-            for column, kind in declared.items()
-            if stored.get(column) != kind
-        ]
-
-    if problems := list(chain(*side_by_side(spark, problems_of, names))):
-        raise InputError("; ".join(problems))
+
+def _faults(spark: SparkSession, source: Source, name: str) -> Mapping[str, str]:
+    found = _find(source, name)
+    if isinstance(found, DatabaseInput):
+        # Its columns are known without counting its rows.
+        found = found.database.read(spark, found.relation)
+    if not isinstance(found, Location):
+        try:
+            read_table(spark, {name: found}, name)
+        except ColumnError as error:
+            return error.faults
+        return {}
+
+    stored = {column.lower(): kind for column, kind in spark.read.parquet(str(found)).dtypes}
+    faults = {}
+    for field in SCHEMAS[name]:
+        kind, declared = stored.get(field.name), field.dataType.simpleString()
+        if kind is None and field.name not in OPTIONAL_COLUMNS:
+            faults[f"{name}.{field.name}"] = "missing"
+        elif kind not in (None, declared):
+            faults[f"{name}.{field.name}"] = f"{kind}, not {declared}"
+    return faults
 
 
 def _find(source: Source, name: str) -> Input:

@@ -7,7 +7,6 @@ Files are spread over the executors and unpacked one at a time; a sheet cannot e
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -16,10 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType
 
+from gridledger.functions.clock import parse_timestamp
 from gridledger.sources.schemas import DATE, NUMBER, SOURCE_SPELLINGS, TEXT
 from gridledger.sources.xlsx import first_sheet
 
 UNUSABLE = ("unreadable", "missing_headers")
+TYPED_DATE = "yyyy-MM-dd"
 
 
 @dataclass(frozen=True)
@@ -136,10 +137,13 @@ def sheet_rows(unpacked: DataFrame, layout: Layout) -> DataFrame:
     return rows.select("file_path", "modified_at", "sheet_row", *columns)
 
 
-def cell_date(text: Column, serial: Column) -> Column:
-    """A date from its serial number or from ``yyyy-MM-dd``; null unless it is a real day.
+def cell_date(
+    text: Column, serial: Column, pattern: str = TYPED_DATE, strict: bool = False
+) -> Column:
+    """A date from its serial number or from text; null unless it is a day of the years 1 to 9999.
 
-    The 1900 system counts a 29 February 1900 that never was, as day 60.
+    If ``strict``, text that does not fit ``pattern`` fails the job. The 1900 system counts a
+    29 February 1900 that never was, as day 60.
     """
     day_zero = (
         F.when(F.col("dates_from_1904"), F.expr("DATE '1904-01-01'"))
@@ -147,9 +151,9 @@ def cell_date(text: Column, serial: Column) -> Column:
         .when(serial < 60, F.expr("DATE '1899-12-31'"))
     )
     in_range = (serial >= 0) & (serial < F.datediff(F.expr("DATE '9999-12-31'"), day_zero) + 1)
-    return F.when(in_range, F.date_add(day_zero, serial.try_cast("int"))).when(
-        text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date")
-    )
+    counted = F.date_add(day_zero, serial.try_cast("int"))
+    typed = parse_timestamp(text, pattern, strict).cast("date")
+    return F.when(in_range, counted).when(F.year(typed).between(1, 9999), typed)
 
 
 def _plain_digits(number: Column) -> Column:
@@ -158,11 +162,12 @@ def _plain_digits(number: Column) -> Column:
 
 
 def _unpack(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool) -> DataFrame:
-    # Unpacking costs far more per byte than a shuffle, so even a small input is spread out.
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming:
-        tasks = max(tasks, files.rdd.getNumPartitions())
-    return files.repartition(tasks, "file_path").mapInArrow(
+    # Unpacking costs far more per byte than a shuffle, so files that would leave cores idle are
+    # spread out first. An input that is already well split stays where it is.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_path")
+    return files.mapInArrow(
         partial(_unpack_batches, layouts=layouts, with_rows=with_rows),
         from_arrow_schema(_UNPACKED, prefer_timestamp_ntz=True),
     )
@@ -171,40 +176,55 @@ def _unpack(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool) ->
 def _unpack_batches(
     batches: Iterator[pa.RecordBatch], layouts: Mapping[str, Layout], with_rows: bool
 ) -> Iterator[pa.RecordBatch]:
+    opened = _OpenedFiles()
     for batch in batches:
-        records = (
-            record
-            for file in batch.to_pylist()
-            for record in _records(file, layouts.get(file["file_kind"], Layout({})), with_rows)
-        )
-        for chunk in batched(records, _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(chunk, _UNPACKED)
-
-
-def _records(file: dict, layout: Layout, with_rows: bool) -> Iterator[dict]:
-    """One record about the file, then one for each data row if the file is usable."""
-    try:
-        rows, dates_from_1904 = first_sheet(file["file_bytes"])
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damaged archives and XML fail in many ways, none of which may stop the other files.
-        yield file | {"error": repr(error)}
-        return
-    headers = rows.pop(1, {}).items()
-    places = {text.lower(): at for at, text in reversed(headers) if isinstance(text, str)}
-    if missing := [header for header in layout.required if header not in places]:
-        yield file | {"missing_headers": ",".join(missing), "data_rows": len(rows)}
-        return
-
-    origin = file | {"file_bytes": None}
-    yield origin | {"data_rows": len(rows)}
-    wanted = [places.get(header) for header in layout.columns]
-    for number, cells in rows.items() if with_rows else ():
-        values = [cells.get(at) for at in wanted]
-        yield origin | {
-            "sheet_row": number,
-            "dates_from_1904": dates_from_1904,
-            "texts": [value if isinstance(value, str) else None for value in values],
-            "numbers": [value if isinstance(value, float) else None for value in values],
-        }
+        for file in batch.to_pylist():
+            opened.add(file, layouts.get(file["file_kind"], Layout({})), with_rows)
+            if len(opened.owners) >= _BATCH_ROWS:
+                yield from opened.batches()
+                opened = _OpenedFiles()
+        yield from opened.batches()
+        opened = _OpenedFiles()
+
+
+class _OpenedFiles:
+    """One record about each file, and the data rows of the usable ones, column by column."""
+
+    def __init__(self) -> None:
+        self.files: list[dict] = []
+        self.owners: list[int] = []
+        self.cells: dict[str, list] = {"sheet_row": [], "texts": [], "numbers": []}
+
+    def add(self, file: dict, layout: Layout, with_rows: bool) -> None:
+        self.files.append(file)
+        try:
+            rows, dates_from_1904 = first_sheet(file["file_bytes"])
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damaged archives and XML fail in many ways, none of which may stop the other files.
+            file["error"] = repr(error)
+            return
+        headers = rows.pop(1, {}).items()
+        places = {text.lower(): at for at, text in reversed(headers) if isinstance(text, str)}
+        file["data_rows"] = len(rows)
+        if missing := [header for header in layout.required if header not in places]:
+            file["missing_headers"] = ",".join(missing)
+            return
+
+        file |= {"file_bytes": None, "dates_from_1904": dates_from_1904}
+        if with_rows:
+            wanted = [places.get(header) for header in layout.columns]
+            values = [[cells.get(at) for at in wanted] for cells in rows.values()]
+            self.owners += [len(self.files) - 1] * len(rows)
+            self.cells["sheet_row"] += rows
+            for name, kind in (("texts", str), ("numbers", float)):
+                typed = ([cell if type(cell) is kind else None for cell in row] for row in values)
+                self.cells[name] += typed
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        files = pa.RecordBatch.from_pylist(self.files, _UNPACKED)
+        yield files
+        origins = files.take(pa.array(self.owners, pa.int32()))
+        columns = dict(zip(_UNPACKED.names, origins.columns)) | self.cells
+        yield pa.RecordBatch.from_pydict(columns, _UNPACKED)

@@ -10,7 +10,7 @@ from gridledger.plans.outages import outage_metrics
 from gridledger.settings import DEFAULTS, Settings
 from gridledger.sources.schemas import ASSET, END, POWER, START
 from gridledger.sources.tables import Source, read_events, read_table
-from gridledger.sources.workbooks import cell_date, unpack
+from gridledger.sources.workbooks import TYPED_DATE, cell_date, unpack
 from gridledger.steps.tables import events_with_targets
 
 
@@ -25,11 +25,16 @@ def trimmed_teams(spark: SparkSession, source: Source) -> DataFrame:
     return incidents.select("resp_incident", text.strip_end("resp_incident").alias("respo"))
 
 
-def history_date_cells(spark: SparkSession, source: Source) -> DataFrame:
-    """Each date cell of the history workbooks as it was typed, and the day it is read as."""
+def history_date_cells(
+    spark: SparkSession, source: Source, pattern: str = TYPED_DATE, strict: bool = False
+) -> DataFrame:
+    """Each date cell of the history workbooks as it was typed, and the day it is read as.
+
+    Text that does not fit ``pattern`` gives null, or fails the job if ``strict``.
+    """
     files = read_table(spark, source, "workbooks").where("file_kind = 'history'")
     typed, serial = F.get("texts", 0).alias("text"), F.get("numbers", 0).alias("serial")
-    day = cell_date(typed, serial).alias("date_mois")
+    day = cell_date(typed, serial, pattern, strict).alias("date_mois")
     return unpack(files).where("sheet_row > 1").select("file_path", "sheet_row", typed, serial, day)
 
 

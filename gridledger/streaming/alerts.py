@@ -1,24 +1,26 @@
 """Signs of trouble in the incident stream: bursts at a substation, heavy losses in a directorate.
 
 A late row can join two bursts, and a correction can raise the power of an incident that was
-already counted. Spark cannot emit updates of such two-step aggregations, so each stream stores its
-distinct incidents by month and, per batch, works out again only what the batch can have changed.
+already counted. Spark cannot emit updates of such two-step aggregations. So each batch is appended
+to a log of incidents, the results are worked out again for the places and days around its rows,
+and those that differ are appended to a log of changes. Nothing else is written.
 """
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import interval, slot_number, slot_start
-from gridledger.functions.columns import total
-from gridledger.functions.periods import day_literal, month_start
+from gridledger.functions.columns import ColumnOrName, total
+from gridledger.functions.periods import day_literal
 from gridledger.operators.frames import append, complete, require
 from gridledger.operators.intervals import with_chain_start
 from gridledger.operators.skew import by_group_size
 from gridledger.scratch import materialize
 from gridledger.settings import Settings
-from gridledger.sinks.partitioned import PartitionedTable
+from gridledger.sinks.change_log import BatchLog, ChangeLog
 from gridledger.sinks.warehouse import Warehouse
 from gridledger.sources.schemas import ASSET, DIRECTORATE, POWER, START, SUBSTATION
 from gridledger.sources.tables import Source, read_table
@@ -35,28 +37,31 @@ ALERT_WINDOW = timedelta(hours=1)
 ALERT_SLIDE = timedelta(minutes=15)
 ALERT_KW = 5000
 
+_MONTH_OF_DAY = "year(day) * 100 + month(day)"
+
 
 def start_incident_bursts(
     spark: SparkSession, source: Source, settings: Settings, runner: StreamRunner
 ) -> None:
     """Detect runs of three or more incidents at one substation, at most half an hour apart."""
     incidents = complete(read_table(spark, source, "incidents"), SUBSTATION, ASSET, START)
-    incidents = incidents.withColumn("debut_mois", month_start(START))
-    members = PartitionedTable(runner.warehouse, BURST_MEMBER_TABLE, "debut_mois")
+    incidents = incidents.select(F.to_date(START).alias("day"), "*")
+    members = BatchLog(runner.warehouse, BURST_MEMBER_TABLE, _MONTH_OF_DAY)
     members.create_like(incidents)
-    bursts = PartitionedTable(runner.warehouse, BURST_TABLE, "annee")
+    keys = [SUBSTATION, "first_start"]
+    bursts = ChangeLog(runner.warehouse, BURST_TABLE, keys, "year(first_start)")
     bursts.create_like(_find_bursts(members.read(), hot=False))
 
-    def store(batch: DataFrame) -> None:
-        members.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
-        _update_bursts(batch, members, bursts)
+    def store(batch: DataFrame, number: int) -> None:
+        members.append(batch, number)
+        _update_bursts(batch, number, members, bursts)
 
     runner.for_each_batch(incidents, BURST_TABLE, store)
 
 
 def read_incident_bursts(warehouse: Warehouse) -> DataFrame:
     """The bursts found so far, those still going on included."""
-    return warehouse.read(BURST_TABLE).drop("annee")
+    return warehouse.read(BURST_TABLE).drop("last_day")
 
 
 def start_regional_alerts(
@@ -64,35 +69,28 @@ def start_regional_alerts(
 ) -> None:
     """Raise an alert for each sliding hour in which a directorate's incidents cut 5 MW or more."""
     incidents = require(read_table(spark, source, "incidents"), DIRECTORATE, ASSET, START).select(
-        DIRECTORATE, ASSET, START, POWER, month_start(START).alias("debut_mois")
+        F.to_date(START).alias("day"), DIRECTORATE, ASSET, START, POWER
     )
-    members = PartitionedTable(runner.warehouse, ALERT_MEMBER_TABLE, "debut_mois")
+    members = BatchLog(runner.warehouse, ALERT_MEMBER_TABLE, _MONTH_OF_DAY)
     members.create_like(incidents)
-    alerts = PartitionedTable(runner.warehouse, ALERT_TABLE, "annee")
-    alerts.create_like(_window_totals(members.read()))
     keys = [DIRECTORATE, "window_start"]
+    alerts = ChangeLog(runner.warehouse, ALERT_TABLE, keys, "year(window_start)")
+    alerts.create_like(_find_alerts(members.read()))
 
-    def greatest_power(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new).groupBy(DIRECTORATE, ASSET, START, "debut_mois")
-        return both.agg(F.max(POWER).alias(POWER))
-
-    def store(batch: DataFrame) -> None:
-        members.merge(batch, greatest_power)
-        nearby = (month_start(F.col(START) + interval(side * ALERT_WINDOW)) for side in (-1, 1))
-        months = members.partitions_of(batch.withColumn("debut_mois", F.explode(F.array(*nearby))))
-        touched = _in_windows(batch).select(*keys).distinct()
-        totals = _window_totals(members.read(months)).join(touched, keys, "left_semi")
-        alerts.upsert(materialize(totals), keys, keep=f"interrupted_kw >= {ALERT_KW}")
+    def store(batch: DataFrame, number: int) -> None:
+        members.append(batch, number)
+        _update_alerts(batch, number, members, alerts)
 
     runner.for_each_batch(incidents, ALERT_TABLE, store)
 
 
 def read_regional_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts raised so far."""
-    return warehouse.read(ALERT_TABLE).drop("annee")
+    return warehouse.read(ALERT_TABLE).drop("day")
 
 
 def _find_bursts(incidents: DataFrame, hot: bool) -> DataFrame:
+    incidents = incidents.select(SUBSTATION, ASSET, START).distinct()
     return (
         with_chain_start(incidents, [SUBSTATION], START, START, hot=hot, gap=BURST_GAP)
         .groupBy(SUBSTATION, F.col("chain_start").alias("first_start"))
@@ -102,40 +100,57 @@ def _find_bursts(incidents: DataFrame, hot: bool) -> DataFrame:
             F.count_distinct(ASSET).alias("assets"),
         )
         .where(F.col("incident_count") >= BURST_INCIDENTS)
-        .withColumn("annee", F.year("first_start"))
+        .select(F.to_date("last_start").alias("last_day"), "*")
     )
 
 
-def _update_bursts(batch: DataFrame, members: PartitionedTable, bursts: PartitionedTable) -> None:
-    """Find each substation's bursts again, from the last point that the batch cannot affect.
+def _update_bursts(batch: DataFrame, number: int, members: BatchLog, bursts: ChangeLog) -> None:
+    """Find again the bursts that reach into the days around the batch's incidents.
 
-    The earliest new incident can extend a stored burst, or a run too short to have been stored,
-    which then began no more than ``BURST_INCIDENTS - 1`` gaps before it. A stored burst that
-    straddles the chosen point moves the point back to its start, so that none is cut in two.
+    A new incident can join stored bursts, and runs too short to have been stored, which lie within
+    ``BURST_INCIDENTS - 1`` gaps of it. The days of both hold every such burst whole.
     """
-    look_back = interval(BURST_GAP * (BURST_INCIDENTS - 1))
-    horizon = batch.groupBy(SUBSTATION).agg((F.min(START) - look_back).alias("since"))
-    outdated = bursts.read().join(horizon, SUBSTATION).where("last_start >= since").drop("since")
-    restart = materialize(
-        outdated.select(SUBSTATION, F.col("first_start").alias("since"))
-        .unionByName(horizon)
-        .groupBy(SUBSTATION)
-        .agg(F.min("since").alias("since"))
-    )
-    first_month = restart.agg(month_start(F.min("since"))).first()[0]
-    if first_month is None:
+    near = _days_around(batch, SUBSTATION, BURST_GAP * (BURST_INCIDENTS - 1))
+    if not (days := _days_of(near)):
         return
-    open_to_change = (
-        members.read()
-        .where(F.col("debut_mois") >= day_literal(first_month))
-        .join(restart, SUBSTATION)
-        .where(F.col(START) >= F.col("since"))
-        .select(SUBSTATION, ASSET, START)
+
+    def by_day(runs: DataFrame) -> DataFrame:
+        return runs.withColumn("day", _each_day("first_start", "last_start"))
+
+    def reaching_near(runs: DataFrame) -> DataFrame:
+        return by_day(runs).join(near, near.columns, "left_semi").select(runs.columns)
+
+    recent = bursts.history(number).where(F.col("last_day") >= day_literal(min(days)))
+    before = materialize(bursts.latest(reaching_near(recent)))
+    affected = append(near, by_day(before).select(near.columns))
+    incidents = _members_in(members, affected, _days_of(affected))
+    found = by_group_size(incidents, [SUBSTATION], _find_bursts)
+    bursts.update(before, reaching_near(found).distinct(), number)
+
+
+def _find_alerts(rows: DataFrame) -> DataFrame:
+    incidents = rows.groupBy(DIRECTORATE, ASSET, START).agg(F.max(POWER).alias(POWER))
+    return (
+        _in_windows(incidents)
+        .groupBy(DIRECTORATE, "window_start")
+        .agg(F.count("*").alias("incident_count"), total(POWER).alias("interrupted_kw"))
+        .where(F.col("interrupted_kw") >= ALERT_KW)
+        .select(F.to_date("window_start").alias("day"), "*")
     )
-    recent = bursts.read().where(F.col("annee") >= first_month.year)
-    settled = recent.join(restart, SUBSTATION, "left").where("since IS NULL OR first_start < since")
-    found = by_group_size(open_to_change, [SUBSTATION], _find_bursts)
-    bursts.replace_partitions(append(settled.drop("since"), found), bursts.partitions_of(recent))
+
+
+def _update_alerts(batch: DataFrame, number: int, members: BatchLog, alerts: ChangeLog) -> None:
+    """Total again the windows that hold one of the batch's incidents."""
+    near = _days_around(batch, DIRECTORATE, ALERT_WINDOW)
+    if not (days := _days_of(near)):
+        return
+    touched = _in_windows(batch).select(*alerts.keys)
+
+    def among_touched(windows: DataFrame) -> DataFrame:
+        return windows.join(touched, touched.columns, "left_semi").select(windows.columns)
+
+    before = alerts.latest(among_touched(alerts.history(number).where(_on(days))))
+    alerts.update(before, among_touched(_find_alerts(_members_in(members, near, days))), number)
 
 
 def _in_windows(incidents: DataFrame) -> DataFrame:
@@ -145,10 +160,26 @@ def _in_windows(incidents: DataFrame) -> DataFrame:
     return windows.withColumn("window_start", slot_start("window_start", ALERT_SLIDE))
 
 
-def _window_totals(incidents: DataFrame) -> DataFrame:
-    return (
-        _in_windows(incidents)
-        .groupBy(DIRECTORATE, "window_start")
-        .agg(F.count("*").alias("incident_count"), total(POWER).alias("interrupted_kw"))
-        .withColumn("annee", F.year("window_start"))
-    )
+def _each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+
+
+def _days_around(incidents: DataFrame, place: str, reach: timedelta) -> DataFrame:
+    """Each ``place`` with every ``day`` that comes within ``reach`` of one of its incidents."""
+    day = _each_day(F.col(START) - interval(reach), F.col(START) + interval(reach))
+    return materialize(incidents.select(place, day.alias("day")).distinct())
+
+
+def _days_of(rows: DataFrame) -> list[date]:
+    """The calendar bounds their number."""
+    return [row.day for row in rows.select("day").distinct().collect()]
+
+
+def _on(days: Collection[date]) -> str:
+    return f"day IN ({', '.join(f"DATE '{day}'" for day in days)})"
+
+
+def _members_in(members: BatchLog, places: DataFrame, days: Collection[date]) -> DataFrame:
+    """The logged incidents of some places and days. Files of other days are skipped."""
+    logged = members.read({day.year * 100 + day.month for day in days}).where(_on(days))
+    return logged.join(places, places.columns, "left_semi")

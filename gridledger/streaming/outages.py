@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.clock import elapsed_minutes, interval, slot_number
 from gridledger.functions.columns import or_zero
 from gridledger.functions.measures import equivalent_hours
+from gridledger.functions.periods import day_literal
 from gridledger.operators.frames import complete, distinct_rows, require
 from gridledger.plans.events import clean_incidents
 from gridledger.plans.outages import accountable_events, with_power
@@ -15,8 +16,8 @@ from gridledger.plans.power import monthly_power
 from gridledger.reports.totals import event_totals
 from gridledger.settings import Settings
 from gridledger.sinks.warehouse import Warehouse
-from gridledger.sources.schemas import ASSET, END, ENTERED, POWER, START
-from gridledger.sources.tables import Source, read_table
+from gridledger.sources.schemas import ASSET, END, ENTERED, POWER, REFRESH_INPUTS, START
+from gridledger.sources.tables import Source, check_inputs, read_table
 from gridledger.streaming.runner import StreamRunner
 
 CLEAN_TABLE = "live_clean_incidents"
@@ -27,8 +28,6 @@ FAULTS_TABLE = "faults_after_work"
 
 FAULT_FOLLOWS_WITHIN = timedelta(hours=24)
 
-_RUN_DATE_PROPERTY = "gridledger.run_date"
-
 
 def start_clean_incidents(
     spark: SparkSession, source: Source, settings: Settings, runner: StreamRunner
@@ -47,24 +46,25 @@ def start_segment_tmc(
 ) -> None:
     """Keep each segment's monthly unserved energy and outage time current.
 
-    The state holds energy only. A total is turned into minutes each time it changes, so a month
-    that was first priced at a carried-forward power is not left as a mix of two powers.
+    Only energy is stored. It is turned into minutes when it is read, by a power series that each
+    new run date renews, so all segments of a month always have the same, current price.
     """
+    check_inputs(spark, source, REFRESH_INPUTS)
+    _renew_power(spark, source, settings, runner.warehouse)
     totals = (
         accountable_events(spark, source, settings)
         .groupBy("annee", "debut_mois", "segment")
         .agg(*event_totals(), F.max("cumul_obj_tmc").alias("target_ytd"))
     )
-    minutes = or_zero(equivalent_hours("counted_mwh", "pmoyh") * 60).alias("tmc_minutes")
-    priced = with_power(totals, _stored_power(spark, source, settings, runner.warehouse)).select(
-        "annee", "debut_mois", "segment", "events", "counted_mwh", minutes, "target_ytd"
-    )
-    runner.upsert(priced, SEGMENT_TABLE, "annee", ["debut_mois", "segment"])
+    runner.upsert(totals, SEGMENT_TABLE, "annee", ["debut_mois", "segment"])
 
 
 def read_segment_tmc(warehouse: Warehouse) -> DataFrame:
     """Events, MWh, outage minutes and target per month and segment, as they stand."""
-    return warehouse.read(SEGMENT_TABLE).drop("annee")
+    minutes = or_zero(equivalent_hours("counted_mwh", "pmoyh") * 60).alias("tmc_minutes")
+    return with_power(warehouse.read(SEGMENT_TABLE), warehouse.read(POWER_TABLE)).select(
+        "debut_mois", "segment", "events", "counted_mwh", minutes, "target_ytd"
+    )
 
 
 def start_open_outages(
@@ -124,12 +124,11 @@ def read_faults_after_work(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FAULTS_TABLE)
 
 
-def _stored_power(
+def _renew_power(
     spark: SparkSession, source: Source, settings: Settings, warehouse: Warehouse
-) -> DataFrame:
-    """The power series, which takes a scan of all readings, computed once per run date."""
-    run_date = settings.run_date.isoformat()
-    if warehouse.properties(POWER_TABLE).get(_RUN_DATE_PROPERTY) != run_date:
-        warehouse.replace(POWER_TABLE, monthly_power(spark, source, settings))
-        warehouse.set_properties(POWER_TABLE, {_RUN_DATE_PROPERTY: run_date})
-    return warehouse.read(POWER_TABLE)
+) -> None:
+    """Store the power series, which takes a scan of all readings, once per run date."""
+    latest = warehouse.read(POWER_TABLE).first() if warehouse.exists(POWER_TABLE) else None
+    if latest is None or latest.run_date != settings.run_date:
+        power = monthly_power(spark, source, settings)
+        warehouse.replace(POWER_TABLE, power.withColumn("run_date", day_literal(settings.run_date)))

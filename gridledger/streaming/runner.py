@@ -72,21 +72,21 @@ class StreamRunner:
         """Keep a table equal to the rows of the aggregation ``rows`` that satisfy ``keep``."""
         table = PartitionedTable(self.warehouse, name, partition)
         table.create_like(rows)
-        self.for_each_batch(rows, name, lambda changed: table.upsert(changed, keys, keep))
+        self.for_each_batch(rows, name, lambda changed, _: table.upsert(changed, keys, keep))
 
     def for_each_batch(
-        self, rows: DataFrame, name: str, store: Callable[[DataFrame], None]
+        self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None]
     ) -> None:
-        """Hand each batch of new or changed rows to ``store``, again if it was cut short.
+        """Hand each batch of new or changed rows and its number to ``store``, again if cut short.
 
         The batch is written to a working table first. ``store`` can then read it repeatedly
         without touching the stream's state, and with adaptive execution, which streams turn off.
         """
         spark = self.warehouse.spark
 
-        def handle(batch: DataFrame, _batch_number: int) -> None:
+        def handle(batch: DataFrame, number: int) -> None:
             with short_lived_files(spark):
-                store(materialize(batch, spark))
+                store(materialize(batch, spark), number)
 
         with self._writer(rows, name) as writer:
             self.queries.append(writer.outputMode("update").foreachBatch(handle).start())

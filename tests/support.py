@@ -1,8 +1,11 @@
 """Helpers shared by the tests: a local session, small input tables, and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridledger.sources.schemas import DATE, SCHEMAS, WALL_CLOCK
+from gridledger.streaming.runner import session_settings
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -37,7 +41,23 @@ def local_session(folder: Path) -> SparkSession:
 
 def sample_folder(name: str) -> Path:
     """One of the folders of sample tables."""
-    return Path(os.environ["TEST_DATA_DIR"]) / name
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(root) / name
+
+
+def at_once[Result](**actions: Callable[[], Result]) -> dict[str, Future[Result]]:
+    """Run independent jobs on tiny tables together, since each alone leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action) for name, action in actions.items()}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints, with the scans' filters in full."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

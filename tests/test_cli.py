@@ -8,9 +8,9 @@ from gridledger.cli import main
 from gridledger.config import ConfigError, InputConfig, Site
 from gridledger.loads.spreadsheets import validate_workbooks
 from gridledger.scratch import unique_name
-from gridledger.sources.database import embedded_database
 from gridledger.sources.tables import InputError, read_table
 from gridledger.statements import expand
+from tests.derby import embedded_database
 from tests.sheets import HISTORY_HEADERS, workbook
 from tests.support import assert_same_table, run_sql, tuples, write_inputs
 
@@ -18,7 +18,8 @@ from tests.support import assert_same_table, run_sql, tuples, write_inputs
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=2) for line in capsys.readouterr().out.splitlines()]
-    assert {("run", "full_refresh"), ("stream", "open_outages")} <= {tuple(x[:2]) for x in lines}
+    some = {("run", "full_refresh"), ("run", "load_new_readings"), ("stream", "open_outages")}
+    assert some <= {tuple(line[:2]) for line in lines}
     assert all(len(line) == 3 for line in lines)
 
 

@@ -6,37 +6,29 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from gridledger.plans.publish import manoeuvres_from_database, staged_publish
+from gridledger.jobs import batch_jobs
+from gridledger.loads.intake import lakehouse_intake
+from gridledger.plans.extracts import recent_readings
+from gridledger.plans.publish import manoeuvre_extract, publish_incidents_through
 from gridledger.plans.refresh import INCIDENT_TABLE
-from gridledger.scratch import unique_name
-from gridledger.sinks.destination import Lakehouse
 from gridledger.sinks.staging import Staged, StagingError
-from gridledger.sources.database import Database, embedded_database
+from gridledger.sources.database import Database, DatabaseInput
 from gridledger.sources.tables import read_table
 from gridledger.statements import statement
-from gridledger.streaming.runner import session_settings
-from tests.support import assert_same_table, run_sql, tuples
-
-JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+from tests.awkward import awkward_inputs
+from tests.derby import embedded_database, lakehouse_in, machine_time_zone
+from tests.sheets import HISTORY_HEADERS, workbook, workbook_row
+from tests.support import assert_rows, assert_same_table, run_sql, tuples, write_inputs
 
 
 @pytest.fixture
-def database(spark, machine_time_zone):
+def database(spark):
     with embedded_database(spark) as database:
         yield database
 
 
-@pytest.fixture
-def machine_time_zone(spark):
-    zones = spark._jvm.java.util.TimeZone
-    before = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("Europe/Paris"))
-    yield
-    zones.setDefault(before)
-
-
-def test_a_zone_that_would_shift_timestamps_is_refused(spark, machine_time_zone):
-    with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+def test_a_zone_that_would_shift_timestamps_is_refused(spark):
+    with machine_time_zone(spark, "Europe/Paris"), pytest.raises(RuntimeError, match="=UTC"):
         Database("jdbc:absent:x").read(spark, "t")
 
 
@@ -45,7 +37,8 @@ def test_the_extract_arrives_unchanged(spark, awkward, database):
         "duree_manoeuvres_travaux_mn", "duree_manoeuvres_travaux(mn)"
     )
     database.replace_table(rows, "works")
-    extract = manoeuvres_from_database(spark, database, "works")
+    works = DatabaseInput(database, "works", '"date_heure_debut"')
+    extract = manoeuvre_extract(spark, {"manoeuvres": works})
     assert_same_table(extract, run_sql(awkward, statement("manoeuvre_extract")))
 
 
@@ -64,6 +57,19 @@ def test_a_parallel_read_is_even_and_gives_each_row_once(spark, database):
     assert database.read_by_time(spark, "t", "moment", since=date(2030, 1, 1)).count() == 0
 
 
+def test_connections_share_the_wanted_years_only(spark, database):
+    ten_years = spark.range(3653).selectExpr(
+        *(f"'a' AS libelle_{name}" for name in ("direction", "ouvrage", "depart")),
+        "CAST(DATE '2016-01-01' + int(id) AS TIMESTAMP_NTZ) AS DATE_RELEVE",
+        "1D AS energie_livree",
+    )
+    database.replace_table(ten_years, "t")
+    source = {"meter_readings": DatabaseInput(database, "t", "date_releve")}
+    parts = recent_readings(spark, source).groupBy(F.spark_partition_id()).count()
+    assert sorted(size for _, size in tuples(parts)) == [91, 91, 91, 92]
+    assert read_table(spark, source, "meter_readings").count() == 3653
+
+
 def test_a_storm_day_is_shared_between_connections(spark, database):
     minutes = "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MINUTE AS MOMENT"
     database.replace_table(spark.range(1440).selectExpr(minutes), "t")
@@ -82,7 +88,7 @@ def test_staging_replaces_both_tables(spark, awkward, warehouse, database):
     warehouse.replace(INCIDENT_TABLE, spark.range(3))
     expected = run_sql(awkward, statement("incident_extract"))
     for _ in range(2):
-        stored = staged_publish(spark, awkward, destination=Staged(database, warehouse))
+        stored = publish_incidents_through(spark, awkward, database, destination=warehouse)
         assert_same_table(stored, expected)
     assert database.read(spark, f"temp_df_{INCIDENT_TABLE}").count() == expected.num_rows
 
@@ -90,7 +96,7 @@ def test_staging_replaces_both_tables(spark, awkward, warehouse, database):
 def test_a_staging_failure_leaves_the_warehouse_alone(spark, awkward, warehouse):
     warehouse.replace(INCIDENT_TABLE, spark.range(3))
     with pytest.raises(Py4JJavaError):
-        staged_publish(spark, awkward, destination=Staged(Database("jdbc:absent:x"), warehouse))
+        publish_incidents_through(spark, awkward, Database("jdbc:absent:x"), destination=warehouse)
     assert warehouse.read(INCIDENT_TABLE).count() == 3
 
 
@@ -115,11 +121,35 @@ def test_rows_lost_in_staging_stop_the_job(spark, warehouse, database):
 
 
 def test_a_catalog_that_replaces_tables_itself(spark, database):
-    catalog = f"spark.sql.catalog.{(name := unique_name('lake'))}"
-    with session_settings(spark, {catalog: JDBC_CATALOG, f"{catalog}.url": database.url}):
-        lake = Lakehouse(spark, f"{name}.APP")
+    with lakehouse_in(spark, database) as lake:
         lake.replace("t", spark.range(3))
         draft = lake.draft("t", spark.sql("SELECT 1.5D AS `end (mwh)`"))
         assert lake.read_back("t").row_count == 3
         lake.commit(draft)
         assert lake.read("t").first().asDict() == {"end (mwh)": 1.5}
+
+
+def test_the_intake_fills_a_lakehouse_as_it_does_a_warehouse(spark, tmp_path, database):
+    sheets = {
+        "history": [HISTORY_HEADERS, ["2024-01-01", 1, "f", "s"], ["2024-02-01", 2]],
+        "objectives": [["DEBUT MOIS", "OBJECTIF TMC"], ["2023-11-01", 1]],
+        "structures": [["IMPUTATION", "GROUPEMENT", "SEGMENT"], ["u ", "g", "s"], ["u", "g", "s"]],
+    }
+    files = [workbook_row(kind, kind, workbook(rows)) for kind, rows in sheets.items()]
+    # Sent in as the wrong kind on purpose for this test.
+    files.append(workbook_row("misfiled", "objectives", workbook(sheets["history"])))
+    source = write_inputs(tmp_path, **awkward_inputs(seed=1) | {"workbooks": files})
+    with lakehouse_in(spark, database) as lake:
+        lake.replace("history_sheets", spark.range(3))
+        counts = tuples(lakehouse_intake(spark, source, destination=lake))
+        lost = run_sql(source, statement("rejected_events"))
+        assert_rows(tuples(lake.read("rejected_events"), "reason"), tuples(lost, "reason"))
+        read = batch_jobs()["read_objective_workbooks"](spark, source, destination=lake)
+        assert_same_table(lake.read("objective_sheets"), read)
+    assert counts == tuples(lakehouse_intake(spark, source))
+    assert [row for row in counts if row[0] != "rejected_events"] == [
+        ("history_sheets", "history", 2),
+        ("objective_sheets", "objectives", 1),
+        ("rejected_workbooks", "misfiled", 1),
+        ("structure_sheets", "structures", 1),
+    ]

@@ -1,14 +1,25 @@
 """Incremental loads give the same tables however often, and in whatever order, they are applied."""
 
-from datetime import date, datetime
+from datetime import date
+from itertools import count
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gridledger.loads.incidents import QUARANTINE_TABLE, VERSION_TABLE, merge_incident_load
+from gridledger.functions.clock import parse_timestamp
+from gridledger.loads.incidents import (
+    QUARANTINE_TABLE,
+    TEXT_LOAD_TABLE,
+    load_text_times,
+    merge_incident_load,
+)
+from gridledger.loads.outages import OUTAGES_TABLE, update_outage_table
 from gridledger.loads.readings import READINGS_TABLE, load_new_readings
+from gridledger.operators.frames import literal_table
+from gridledger.settings import Settings
 from gridledger.sinks.partitioned import PartitionedTable
-from gridledger.sources.tables import read_table
+from gridledger.sources.tables import as_entered_before, read_table
 from gridledger.statements import statement
 from tests.support import assert_rows, assert_same_table, run_sql, tuples, write_inputs
 
@@ -17,13 +28,30 @@ def test_incident_loads_in_any_order_and_repeated(spark, awkward, warehouse):
     incidents = read_table(spark, awkward, "incidents")
     for number in (2, 0, 2, 1):
         load = incidents.where(F.pmod(F.hash("date_saisie"), 3) == number)
-        merge_incident_load(warehouse, load, number)
-    stored = warehouse.read(VERSION_TABLE).drop("debut_mois")
-    assert_same_table(stored, run_sql(awkward, statement("incident_upsert")))
+        stored = merge_incident_load(spark, {"incidents": load}, warehouse, number)
+    assert_same_table(stored, run_sql(awkward, statement("merge_incident_load")))
     keyless = incidents.where("nom_expl IS NULL OR date_heure_debut IS NULL")
     assert_same_table(warehouse.read(QUARANTINE_TABLE).drop("load_number"), keyless)
 
 
+@pytest.fixture
+def export(tmp_path):
+    """Writes the given inputs to a new folder each time."""
+    numbers = count()
+    return lambda **tables: write_inputs(tmp_path / str(next(numbers)), **tables)
+
+
+@pytest.fixture
+def load(spark, warehouse):
+    """Loads readings, and gives the numbers of the months that were rewritten."""
+
+    def run(source, **options):
+        months = load_new_readings(spark, source, warehouse=warehouse, **options)
+        return [month.month for (month,) in tuples(months)]
+
+    return run
+
+
 @pytest.fixture
 def readings(tmp_path):
     times = [
@@ -43,37 +71,128 @@ def assert_all_readings_stored(warehouse, source):
     assert_rows(tuples(warehouse.read(READINGS_TABLE), *expected.column_names), tuples(expected))
 
 
-def test_untouched_months_keep_their_files(spark, readings, warehouse):
+def test_untouched_months_keep_their_files(spark, readings, warehouse, load):
     def files():
         return set(warehouse.read(READINGS_TABLE).inputFiles())
 
-    load_new_readings(spark, readings, warehouse, until=datetime(2025, 4, 1))
+    load(as_entered_before(spark, readings, date(2025, 4, 1)))
     first = files()
-    assert load_new_readings(spark, readings, warehouse) == [date(2025, 2, 1), date(2025, 4, 1)]
+    assert load(readings) == [2, 4]
     second = files()
-    assert load_new_readings(spark, readings, warehouse) == []
+    assert load(readings) == []
 
     assert first & second == {path for path in first if "2025-02-01" not in path}
     assert files() == second
     assert_all_readings_stored(warehouse, readings)
 
 
-def test_a_load_that_stopped_before_its_bookmark_doubles_nothing(spark, readings, warehouse):
+def test_a_load_that_stopped_before_its_bookmark_doubles_nothing(spark, readings, warehouse, load):
     def stop(*_):
         raise OSError("stopped")
 
-    load_new_readings(spark, readings, warehouse, until=datetime(2025, 4, 1))
+    load(as_entered_before(spark, readings, date(2025, 4, 1)))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "set_bookmark", stop)
-        load_new_readings(spark, readings, warehouse)
-    load_new_readings(spark, readings, warehouse)
+        patch.setattr(PartitionedTable, "set_notes", stop)
+        load(readings)
+    load(readings)
     assert_all_readings_stored(warehouse, readings)
 
 
-def test_new_readings_are_noticed_even_with_a_missing_or_old_entry_time(spark, tmp_path, warehouse):
-    first = [{"date_releve": f"2025-0{month}-01", "date_saisie": "2025-06-01"} for month in "123"]
-    load_new_readings(spark, write_inputs(tmp_path / "1", meter_readings=first), warehouse)
-    later = [*first, first[0], {"date_releve": "2025-03-09"}]
-    source = write_inputs(tmp_path / "2", meter_readings=later)
-    assert load_new_readings(spark, source, warehouse) == [date(2025, 1, 1), date(2025, 3, 1)]
+def reading(month, entered, kwh=1.0):
+    return {"date_releve": f"2025-{month:02}-10", "date_saisie": entered, "energie_livree": kwh}
+
+
+def test_an_entry_time_in_the_future_hides_no_later_change(warehouse, export, load):
+    mistyped, last = reading(1, "2052-01-11"), reading(3, "2025-03-11 18:00")
+    load(export(meter_readings=[mistyped, reading(2, "2025-02-11", 1000), last]))
+    corrected, same_day = reading(2, "2025-04-01", 2), reading(4, "2025-03-11 06:00")
+    source = export(meter_readings=[mistyped, corrected, last, same_day, reading(5, None)])
+    assert load(source) == [2, 4, 5]
     assert_all_readings_stored(warehouse, source)
+
+
+def test_reconciling_catches_withdrawn_changed_and_back_dated_readings(warehouse, export, load):
+    first = [reading(month, f"2025-0{month}-11") for month in (1, 2, 2, 3, 4, 5, 6)]
+    load(export(meter_readings=first))
+    source = export(meter_readings=[first[0], *first[:2], reading(4, "2025-04-11", 9), *first[5:]])
+    assert load(source, reconcile=True) == [1, 2, 3, 4]
+    assert_all_readings_stored(warehouse, source)
+
+
+def test_outages_are_rewritten_where_events_power_or_lookups_reach(spark, warehouse, export):
+    def work(start, entered):
+        times = {"date_heure_debut": start, "date_heure_fin": f"{start} 01:00"}
+        owner = {"imputation": "u", "resp_end": "team", "puissance_coupee": 100}
+        return times | owner | {"date_saisie": entered}
+
+    months = ["2024-03", "2024-06", "2025-02", "2025-10", "2025-12"]
+    inputs = {
+        "manoeuvres": [work(f"{month}-02", f"{month}-03") for month in months[1:]],
+        "meter_readings": [reading(month, f"2025-{month:02}-11", month) for month in (2, 10, 11)],
+        "tmc_objectives": [
+            {"ligne": at, "debut_mois": f"{month}-01"} for at, month in enumerate(months)
+        ],
+        "unit_structures": [{"imputation": "u", "segment": "s"}],
+    }
+
+    def update(**added):
+        inputs.update({name: inputs[name] + rows for name, rows in added.items()})
+        source = export(**inputs)
+        before = set(warehouse.read(OUTAGES_TABLE).inputFiles())
+        rewritten = tuples(update_outage_table(spark, source, warehouse=warehouse))
+        stored, expected = warehouse.read(OUTAGES_TABLE), run_sql(source, statement("outage_fact"))
+        assert_same_table(stored.select(expected.column_names), expected)
+        names = [f"{month:%Y-%m}" for (month,) in rewritten]
+        untouched = {file for file in before if not any(f"={name}" in file for name in names)}
+        assert before & set(stored.inputFiles()) == untouched
+        return names
+
+    update_outage_table(spark, export(**inputs), Settings(run_date=date(2025, 12, 4)), warehouse)
+    # November has closed, so December carries its power forward instead of October's.
+    assert update() == ["2025-12"]
+    late = {
+        "manoeuvres": [work("2024-06-02", "2025-12-20")],
+        "meter_readings": [reading(9, "2025-12-20")],
+    }
+    assert update(**late) == ["2024-06", "2025-10", "2025-12"]
+    # An earlier first event renumbers every week.
+    assert update(manoeuvres=[work("2024-03-02", "2025-12-21")]) == months
+    assert update(unit_structures=[{"imputation": "u", "segment": "t"}]) == months
+
+
+TIME_TEXTS = {
+    "31/12/2025 08:05:07": "2025-12-31 08:05:07",
+    # Does not exist in the session's time zone.
+    "30/03/2025 02:30:00": "2025-03-30 02:30:00",
+    "01/01/0001 00:00:00": "0001-01-01 00:00:00",
+    "12/31/2025 08:05:07": None,
+    "29/02/2025 08:05:07": None,
+    "31/12/2025 08:05:07.250000": None,
+    "31/12/2025 24:00:00": None,
+    " 31/12/2025 08:05:07": None,
+    "": None,
+    None: None,
+}
+
+
+def test_a_strict_load_stores_nothing_and_a_lenient_one_every_row(spark, warehouse):
+    rows = [(text, None) for text in TIME_TEXTS]
+    texts = literal_table(spark, rows, "start_text string, end_text string")
+    pattern = "dd/MM/yyyy HH:mm:ss"
+    with pytest.raises(PySparkException, match="Not a time of the form dd/MM/yyyy"):
+        load_text_times(texts, pattern, True, warehouse)
+    assert not warehouse.exists(TEXT_LOAD_TABLE)
+
+    stored = load_text_times(texts, pattern, False, warehouse)
+    read = stored.selectExpr("start_text", "string(date_heure_debut)", "bad_values")
+    expected = [(text, time, text is not None and not time) for text, time in TIME_TEXTS.items()]
+    assert_rows(tuples(read), expected)
+    assert load_text_times(stored.where("bad_values = 0"), pattern, True, warehouse).count() == 4
+
+
+def test_without_a_pattern_times_are_read_in_iso_form(spark):
+    values = literal_table(spark, [("2025-03-30T02:30:00.5",), ("soon",)], "value string")
+    lenient = values.select(parse_timestamp("value", strict=False).cast("string"))
+    assert tuples(lenient) == [(None,), ("2025-03-30 02:30:00.5",)]
+    with pytest.raises(PySparkException, match="soon"):
+        values.select(parse_timestamp("value")).collect()

@@ -1,21 +1,37 @@
 """Properties of the physical plans that matter at scale and that no result would show."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from gridledger.functions.periods import in_months
 from gridledger.jobs import batch_jobs
-from gridledger.streaming.runner import session_settings
+from gridledger.loads.progress import latest_entries
+from gridledger.plans.extracts import recent_readings
+from tests.support import physical_plan
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys):
-    def plan(name):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-            batch_jobs()[name](spark, awkward).explain()
-        return capsys.readouterr().out
+def plan_of(spark, awkward):
+    return lambda name: physical_plan(batch_jobs()[name](spark, awkward))
 
-    return plan
+
+@pytest.fixture
+def plans_written_by(spark, awkward, monkeypatch):
+    def plans(name):
+        written, write = [], DataFrameWriter.parquet
+
+        def noting(writer, *arguments, **options):
+            written.append(writer._df)
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+        batch_jobs()[name](spark, awkward)
+        return "".join(map(physical_plan, written))
+
+    return plans
 
 
 def test_the_power_series_reads_two_columns_and_hands_down_its_cutoff(plan_of):
@@ -25,8 +41,21 @@ def test_the_power_series_reads_two_columns_and_hands_down_its_cutoff(plan_of):
     assert "GreaterThanOrEqual(date_mois,2020-01-01)" in plan
 
 
-def test_events_are_shuffled_only_to_remove_copies(plan_of):
-    plan = plan_of("outage_table")
+def test_a_load_hands_down_its_bookmark_and_its_months(spark, awkward):
+    readings = recent_readings(spark, awkward)
+    plan = physical_plan(latest_entries(readings, {"entered": "2025-12-19"}))
+    assert "Or(GreaterThanOrEqual(date_saisie,2025-12-19T00:00),IsNull(date_saisie))" in plan
+    months = [date(2025, 2, 1), date(2025, 11, 1), date(2025, 12, 1)]
+    plan = physical_plan(readings.where(in_months("date_releve", months)))
+    for low, high in (("2025-02", "2025-03"), ("2025-11", "2026-01")):
+        assert f"(date_releve,{low}-01T00:00),LessThan(date_releve,{high}-01T00:00))" in plan
+
+
+def test_events_are_read_once_and_shuffled_only_to_remove_copies(plans_written_by):
+    plan = plans_written_by("outage_fact")
+    for name in ("incidents", "manoeuvres", "meter_readings", "cause_codes"):
+        assert plan.count(f"/{name}.parquet") == 1
+    assert not re.search("Cartesian|NestedLoop|Python|MapInArrow", plan)
     assert len(re.findall(r"Exchange hashpartitioning\(.*date_heure_debut", plan)) == 2
     assert "SortMergeJoin" not in plan
 

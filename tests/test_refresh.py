@@ -1,16 +1,24 @@
 """The full refresh: what it stores, and what it leaves behind when it fails."""
 
+from datetime import date
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gridledger.jobs import batch_jobs
-from gridledger.plans.publish import atomic_table_replace
-from gridledger.plans.refresh import CONTROL_COLUMNS, RefreshError, control_totals, full_refresh
+from gridledger.plans.publish import publish_outage_version
+from gridledger.plans.refresh import (
+    CONTROL_COLUMNS,
+    RefreshError,
+    control_totals,
+    full_refresh,
+    refresh_or_refuse,
+)
 from gridledger.quality.events import COUNTS_TABLE, QUARANTINE_TABLE, rejected_events
 from gridledger.quality.profile import input_profile
-from gridledger.sources.schemas import EVENT_INPUTS
-from gridledger.sources.tables import InputError, read_table, with_tables
+from gridledger.sources.schemas import EVENT_INPUTS, LARGE_INPUTS, OPTIONAL_COLUMNS
+from gridledger.sources.tables import InputError, as_entered_before, read_table, with_tables
 from gridledger.statements import statement
 from gridledger.steps.tables import incident_preview
 from tests.awkward import awkward_inputs
@@ -37,14 +45,16 @@ def stale_tables(warehouse):
 
 @pytest.mark.parametrize(
     "step, table, replaced",
-    [("commit", "db_inci_htb", ["data", "db_man_htb_hta_2"]), ("draft", "db_tcel_hta", [])],
+    [("execute", "db_inci_htb", ["data", "db_man_htb_hta_2"]), ("draft", "db_tcel_hta", [])],
 )
 def test_a_stopped_refresh_can_be_run_again(spark, awkward, stale, step, table, replaced):
     working = getattr(stale, step)
 
     def failing(subject, *rest):
-        if getattr(subject, "name", subject) == table:
-            raise OSError("disk full")
+        if subject.startswith(f"ALTER VIEW {stale.identifier(table)}"):
+            raise OSError("the catalog is gone")
+        if subject == table:
+            rest = [rest[0].where("assert_true(month(date_mois) < 12, 'disk full') IS NULL")]
         return working(subject, *rest)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RefreshError) as stop:
@@ -92,12 +102,13 @@ def test_empty_inputs_leave_four_empty_tables(spark, tmp_path, stale):
         "daily_peak_interruption",
         "feeder_load_clusters",
         "history_gap_fill",
-        "incident_upsert",
         "incidents_during_works",
-        "incremental_reading_refresh",
+        "lakehouse_intake",
+        "load_new_readings",
         "merge_history_workbooks",
+        "merge_incident_load",
         "outage_cascades",
-        "staged_publish",
+        "update_outage_table",
         "weekly_reliability",
     ],
 )
@@ -115,6 +126,48 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, job):
         job(spark, tmp_path)
 
 
+def rename_column(folder, name, column):
+    file = folder / f"{name}.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({column: "renamed"}), file)
+
+
+@pytest.mark.parametrize(
+    "job, table, name, column",
+    [
+        ("live_readings", "db_tcel_hta", "meter_readings", "date_releve"),
+        ("incident_extract", "db_inci_htb", "cause_codes", "code_cause"),
+        ("manoeuvre_extract", "db_man_htb_hta_2", "manoeuvres", "date_heure_debut"),
+        ("outage_fact", "data", "unit_structures", "segment"),
+        ("rejected_events", "event_quarantine", "incidents", "imputation"),
+    ],
+)
+def test_a_renamed_column_changes_no_table(spark, tmp_path, warehouse, job, table, name, column):
+    warehouse.replace(table, spark.range(3))
+    rename_column(write_inputs(tmp_path), name, column)
+    with pytest.raises(InputError, match=f"{name}.{column} is missing"):
+        batch_jobs()[job](spark, tmp_path, destination=warehouse)
+    assert warehouse.read(table).count() == 3
+
+
+def test_a_delivery_needs_no_optional_column_but_every_other(spark, tmp_path, warehouse):
+    source = write_inputs(tmp_path, **awkward_inputs(seed=1))
+    counts = tuples(run_sql(source, statement("control_totals")), "table_name", "row_count")
+    for file in (source / f"{name}.parquet" for name in LARGE_INPUTS):
+        needed = [name for name in pq.read_schema(file).names if name not in OPTIONAL_COLUMNS]
+        pq.write_table(pq.read_table(file, columns=needed), file)
+    accepted = refresh_or_refuse(spark, source, destination=warehouse)
+    assert tuples(accepted, "table_name", "row_count") == counts
+    assert set(tuples(accepted, "accepted", "faults")) == {(True, None)}
+
+    rename_column(source, "meter_readings", "date_releve")
+    rename_column(source, "manoeuvres", "nature")
+    faults = "manoeuvres.nature,meter_readings.date_releve"
+    refused = tuples(refresh_or_refuse(spark, source, destination=warehouse))
+    assert_rows(refused, [(row[0], False, faults, *row[3:]) for row in tuples(accepted)])
+    assert all(warehouse.kept_versions(name) == [1] for name in CONTROL_COLUMNS)
+    assert set(tuples(refresh_or_refuse(spark, source), "row_count")) == {(None,)}
+
+
 def test_the_profile_lists_the_columns_of_empty_tables(spark, tmp_path):
     profile = tuples(input_profile(spark, write_inputs(tmp_path)))
     assert len(profile) == 40
@@ -122,7 +175,9 @@ def test_the_profile_lists_the_columns_of_empty_tables(spark, tmp_path):
 
 
 def test_the_replaced_outage_table_stays_readable_as_a_version(spark, awkward, warehouse):
-    older, newer = tuples(atomic_table_replace(spark, awkward, warehouse=warehouse))
+    earlier = as_entered_before(spark, awkward, date(2025, 12, 31))
+    publish_outage_version(spark, earlier, warehouse=warehouse)
+    older, newer = tuples(publish_outage_version(spark, awkward, warehouse=warehouse))
     current = run_sql(awkward, statement("outage_table"))
     assert (older[:2], newer[:3]) == ((1, False), (2, True, current.num_rows))
     assert 0 < older[2] < newer[2]
@@ -136,7 +191,7 @@ def test_the_preview_shows_five_stored_rows(spark, awkward):
 
 
 def test_the_quarantine_holds_only_rows_that_the_outage_table_lacks(spark, awkward, warehouse):
-    rejected = rejected_events(spark, awkward, warehouse=warehouse).count()
+    rejected = rejected_events(spark, awkward, destination=warehouse).count()
     quarantine, counts = warehouse.read(QUARANTINE_TABLE), warehouse.read(COUNTS_TABLE).collect()
     raw = {name: read_table(spark, awkward, name) for name in EVENT_INPUTS}
     assert sum(row.rows_rejected for row in counts) == rejected

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridledger.operators.frames import distinct_rows, literal_table, row_digest
+from gridledger.settings import DEFAULTS, Settings
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.statements import expand, statement
 from gridledger.streaming.jobs import STREAM_JOBS
@@ -17,7 +20,7 @@ from gridledger.streaming.readings import LATE_TABLE
 from gridledger.streaming.runner import StreamRunner, read_landing
 from tests.awkward import awkward_inputs
 from tests.sheets import HISTORY_HEADERS, workbook, workbook_row
-from tests.support import arrow_table, assert_rows, assert_same_table, run_sql, tuples
+from tests.support import arrow_table, assert_rows, assert_same_table, run_sql, tuples, write_inputs
 
 INPUTS = awkward_inputs(seed=1)
 MINUTE = timedelta(minutes=1)
@@ -31,13 +34,13 @@ class Feed:
         self.runner = StreamRunner(warehouse, state_partitions=2)
         self.delivered = 0
 
-    def deliver(self, **tables):
+    def deliver(self, settings=DEFAULTS, **tables):
         for name, rows in tables.items():
             folder = self.landing / name
             folder.mkdir(exist_ok=True)
             pq.write_table(arrow_table(name, rows), folder / f"{self.delivered}.parquet")
         self.delivered += 1
-        self.job.run(self.source, self.landing, self.runner)
+        self.job.run(self.source, self.landing, self.runner, settings)
         return self.job.read(self.runner.warehouse)
 
     def crash(self):
@@ -132,6 +135,62 @@ def test_segment_tmc(feed, awkward):
     assert_rows(tuples(feed("segment_tmc").replay(INPUTS)), expected)
 
 
+def test_a_restart_after_the_closing_day_prices_quiet_segments_anew(tmp_path, warehouse):
+    def work(unit, day):
+        times = {"date_heure_debut": f"2025-12-{day}", "date_heure_fin": f"2025-12-{day} 01:00"}
+        return times | {"puissance_coupee": 1000, "imputation": unit, "resp_end": "team"}
+
+    source = write_inputs(
+        tmp_path / "source",
+        meter_readings=[
+            {"date_releve": "2025-11-10", "energie_livree": 672_000},
+            {"date_releve": "2025-12-10", "energie_livree": 1_344_000},
+        ],
+        tmc_objectives=[{"ligne": 1, "debut_mois": "2025-12-01"}],
+        unit_structures=[{"imputation": unit, "segment": unit} for unit in ("busy", "quiet")],
+    )
+    stream = Feed("segment_tmc", source, tmp_path, warehouse)
+    stored = stream.deliver(incidents=[], manoeuvres=[work("busy", 10), work("quiet", 10)])
+    assert tuples(stored, "segment", "tmc_minutes") == [("busy", 60), ("quiet", 60)]
+    stored = stream.deliver(Settings(run_date=date(2026, 1, 5)), manoeuvres=[work("busy", 11)])
+    assert tuples(stored, "segment", "tmc_minutes") == [("busy", 60), ("quiet", 30)]
+
+
+def test_the_state_of_a_stream_without_copies_has_keys_of_one_width(spark, tmp_path, warehouse):
+    notes = [{"lieu_defaut_hta": note} for note in (None, "", "x" * 5000, "x" * 5000)]
+    pq.write_table(arrow_table("incidents", notes), tmp_path / "0.parquet")
+    runner = StreamRunner(warehouse, state_partitions=1)
+    runner.append(distinct_rows(read_landing(spark, tmp_path, "incidents")), "t")
+    runner.wait()
+    state = spark.read.format("statestore").load(f"{warehouse.root}/_checkpoints/t")
+    assert [len(key) for (key,) in tuples(state.select("key.*"))] == [32, 32, 32]
+
+
+def test_rows_that_would_read_alike_have_different_digests(spark):
+    rows = [("a,1:b", None), ("a", "b,"), ("a", "b"), (None, ""), ("", None), ("", "")]
+    table = literal_table(spark, rows, "one string, other string")
+    assert table.select(row_digest(table.columns)).distinct().count() == len(rows)
+
+
+@pytest.mark.parametrize("name, results", [("incident_bursts", 1), ("regional_alerts", 4)])
+def test_a_late_incident_writes_only_itself_and_what_it_changes(feed, warehouse, name, results):
+    def incident(place, day, asset):
+        names = {"poste_nom_site": place, "nom_abrege_d": place, "nom_expl": asset}
+        return names | {"date_heure_debut": datetime(2025, 1, day, 12), "puissance_coupee": 2000}
+
+    def rows_on_disk():
+        files = Path(urlparse(warehouse.root).path).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    stream = feed(name)
+    history = [incident(*each) for each in product("pqrstuvw", range(1, 29), "abc")]
+    assert stream.deliver(incidents=history).count() == 8 * 28 * results
+    before = rows_on_disk()
+    stored = stream.deliver(incidents=[incident("p", 3, "late")])
+    assert rows_on_disk() - before == 1 + results
+    assert stored.where("incident_count = 4").count() == results
+
+
 def test_open_outages(feed):
     expected = [
         (
@@ -183,7 +242,8 @@ def test_late_incidents_complete_and_join_bursts_across_a_year_end(feed):
     stream, midnight = feed("incident_bursts"), datetime(2025, 1, 1)
 
     def stop_between_two_partitions(table, action, alter=PartitionedTable._alter):
-        if action.startswith("DROP"):
+        if table.name.endswith("_changes"):
+            alter(table, "ADD PARTITION" + action.rpartition("PARTITION")[2])
             raise OSError("catalog is gone")
         alter(table, action)
 
@@ -249,7 +309,7 @@ def test_workbooks_may_arrive_as_plain_files(feed, tmp_path):
 
 
 def test_a_failure_surfaces_and_the_session_is_left_as_it_was(spark, tmp_path, warehouse):
-    def store(_):
+    def store(*_):
         raise OSError("storage is gone")
 
     pq.write_table(arrow_table("incidents", [{}]), tmp_path / "0.parquet")

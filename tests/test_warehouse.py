@@ -1,6 +1,8 @@
 """Replacing whole tables and single partitions."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,10 +11,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gridledger.scratch import materialize, shared_folder, short_lived_files, unique_name
+from gridledger.sinks import change_log
 from gridledger.sinks.destination import Receipt
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
@@ -45,6 +48,75 @@ def test_versions_survive_a_change_of_columns_and_can_be_restored(spark, warehou
     assert tuples(warehouse.read_version("t", 2)) == [("x",)]
 
 
+class Stopping(Warehouse):
+    """Dies just before or just after the catalog statement with the given number."""
+
+    def __init__(self, like, statement, after):
+        super().__init__(like.spark, like.namespace, like.root)
+        self.to_go, self.after = statement, after
+
+    def execute(self, statement):
+        self.to_go -= 1
+        result = super().execute(statement) if self.to_go or self.after else None
+        if not self.to_go:
+            raise OSError("stopped")
+        return result
+
+
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("columns_change", [False, True])
+def test_a_commit_can_stop_at_every_statement(spark, warehouse, columns_change, after):
+    def content(number):
+        return spark.sql(f"SELECT {number} AS `column {number * columns_change}`")
+
+    warehouse.replace("t", content(0))
+    published = [0]
+    for attempt in count(1):
+        stopping = Stopping(warehouse, attempt, after)
+        with suppress(OSError):
+            stopping.replace("t", content(attempt))
+        (row,) = spark.newSession().table(warehouse.identifier("t")).collect()
+        assert row[0] in (published[-1], attempt)
+        assert row.asDict() == {f"column {row[0] * columns_change}": row[0]}
+        published += {row[0]} - {published[-1]}
+        versions = [warehouse.read_version("t", each) for each in warehouse.versions("t")]
+        assert [version.first()[0] for version in versions] == published
+        if stopping.to_go:
+            break
+    assert attempt > 4 and published[-1] == attempt
+
+
+def test_a_partitioned_table_keeps_its_column_order_and_is_pruned(spark, tmp_path):
+    warehouse = Warehouse(spark, unique_name("test"), tmp_path, {"t": ["annee"]})
+    rows = spark.range(6).selectExpr("int(2020 + id % 3) AS annee", "id AS `end (mwh)`")
+    assert tuples(warehouse.replace("t", rows)) == tuples(rows)
+    assert warehouse.replace("t", rows.limit(0)).count() == 0
+    warehouse.restore("t", 1)
+    one_year = warehouse.read("t").where("annee = 2021")
+    assert tuples(one_year) == [(2021, 1), (2021, 4)]
+    assert "PartitionFilters: [isnotnull(annee" in physical_plan(one_year)
+
+
+def test_a_plain_table_of_that_name_is_replaced_and_keeps_its_files(spark, warehouse, tmp_path):
+    spark.range(2).write.saveAsTable(warehouse.identifier("t"), path=str(tmp_path / "theirs"))
+    assert warehouse.replace("t", spark.range(5)).count() == 5
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 2
+
+
+def test_a_log_merges_small_pieces_and_survives_repeated_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(change_log, "PIECES_PER_PERIOD", 4)
+    log = change_log.BatchLog(warehouse, "t", "2025")
+    log.create_like(spark.range(0))
+    log.append(spark.range(-50, 0), 0)
+    large = set(log.read().inputFiles())
+    for batch in (1, 2, 3, 4, 4, 5):
+        log.append(spark.range(batch, batch + 1), batch)
+    assert tuples(log.read([2025]).where("id > 0")) == [(n, n) for n in range(1, 6)]
+    files = set(log.read().inputFiles())
+    assert large < files and len(files) <= 4
+    assert log.read([2024]).count() == 0
+
+
 def test_a_table_that_owns_its_files_is_not_dropped(spark, warehouse):
     spark.range(2).write.saveAsTable(warehouse.identifier("theirs"))
     with pytest.raises(RuntimeError, match="managed"):
