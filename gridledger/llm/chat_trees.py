@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from gridledger.llm.arrays import list_array
 from gridledger.llm.byte_bpe import ByteBpe
 from gridledger.llm.chat_template import parse, render, unescape
-from gridledger.llm.tables import share
+from gridledger.llm.tables import share, text_of
 
 TREE_TOKENS = 16_384
 LOSS_ROLES = ("assistant",)
@@ -132,7 +132,7 @@ def read_conversations(trees: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
 def _depth_first(rows: DataFrame) -> DataFrame:
     """Whole conversations, sorted by the hashes of their turns; the id spreads out equal ones."""
-    said = [F.coalesce(rows[name].cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    said = F.coalesce(rows["role"], F.lit("")).alias("role"), text_of(rows).alias("text")
     turn = F.struct(rows["turn"].isNull(), rows["turn"], F.struct(*said).alias("said"))
     whole = rows.groupBy(rows["conv_id"].cast("long").alias("conv_id")).agg(
         F.sort_array(F.collect_list(turn))["said"].alias("turns")
@@ -181,7 +181,8 @@ def _read(tree: pa.StructScalar, tokenizer: ByteBpe) -> Iterator[dict]:
         context = _context(tree["nodes"][conversation["node"]].as_py())
         seen = np.concatenate([np.arange(start, end) for start, end in context])
         both = ids[np.concatenate([seen, seen[mask[seen]]])]
-        formatted, masked = tokenizer.decode(list_array(both, [0, len(seen), len(both)])).to_pylist()
+        decoded = tokenizer.decode(list_array(both, [0, len(seen), len(both)]))
+        formatted, masked = decoded.to_pylist()
         yield {
             "conv_id": conversation["conv_id"],
             "formatted": formatted,

@@ -128,8 +128,8 @@ def _parts(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     }
     by_kind = scanned.select("row", F.posexplode("matches").alias("rank", "matches"))
     matches = by_kind.select("row", "rank", F.posexplode("matches")).repartition("row")
-    so_far = Window.partitionBy("row", "rank").orderBy("pos")
-    located = matches.select("row", "rank", "col.chars", F.sum("col.advance").over(so_far).alias("end"))
+    end = F.sum("col.advance").over(Window.partitionBy("row", "rank").orderBy("pos"))
+    located = matches.select("row", "rank", "col.chars", end.alias("end"))
     located = located.withColumns({"start": F.col("end") - F.col("chars"), **traits})
 
     before = Window.partitionBy("row").orderBy("start")

@@ -49,7 +49,7 @@ class MinHash:
 
     @property
     def least_agreement(self) -> int:
-        """The equal minima that a pair needs: so few that a true link practically always has them."""
+        """The equal minima that a pair needs: so few that a true link all but never fails."""
         share = self.percent / 100
         spread = math.sqrt(self.hashes * share * (1 - share))
         return math.floor(self.hashes * share - _SAFETY_SIGMAS * spread)

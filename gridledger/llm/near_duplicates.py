@@ -153,7 +153,8 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add the value of each pair's node as ``own`` and that of its pivot as ``other``."""
-    return pairs.join(values.toDF("node", "own"), "node").join(values.toDF("pivot", "other"), "pivot")
+    own, other = values.toDF("node", "own"), values.toDF("pivot", "other")
+    return pairs.join(own, "node").join(other, "pivot")
 
 
 def _verified_by_signature(pairs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -235,7 +236,8 @@ def _tile_links(
     )
     # Of buckets with the very same members, one is enough.
     one_each = F.expr("min((bucket, main, stray_blocks, blocks)) AS layout")
-    placed = members.join(lookup(layouts.groupBy(*_SET_KEY).agg(one_each).select("layout.*")), "bucket")
+    layouts = layouts.groupBy(*_SET_KEY).agg(one_each).select("layout.*")
+    placed = members.join(lookup(layouts), "bucket")
 
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), blocks)

@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridledger.llm.arrays import binary_array, bounds_of, chunks, list_array, raw_bytes, split_words
-from gridledger.llm.tables import keyed_texts
+from gridledger.llm.arrays import (
+    binary_array,
+    bounds_of,
+    chunks,
+    list_array,
+    raw_bytes,
+    split_words,
+)
+from gridledger.llm.tables import ROW_KEY, keyed_texts
 
 SEGMENT_BYTES = 8 << 20
 
@@ -51,8 +58,8 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
 def indexed_documents(index: DataFrame) -> DataFrame:
     """Each document's ``segment``, ``slot`` in that segment, row key and ``n_words``."""
     entries = F.posexplode(F.arrays_zip("doc_ids", "text_keys", "word_counts"))
-    listed = index.where("term IS NULL").select("segment", entries).select("segment", "pos", "col.*")
-    return listed.toDF("segment", "slot", "doc_id", "text_key", "n_words")
+    listed = index.where("term IS NULL").select("segment", entries)
+    return listed.select("segment", "pos", "col.*").toDF("segment", "slot", *ROW_KEY, "n_words")
 
 
 def posting_keys(codes: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, learnt from the good labels outside the held-out quarter."""
-    scores = quality_scores(read_corpus(spark, folder, "documents"), trusted_documents(spark, folder))
+    docs = read_corpus(spark, folder, "documents")
+    scores = quality_scores(docs, trusted_documents(spark, folder))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
@@ -99,11 +100,9 @@ def spliced_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     This shows on real text how far apart the likeness of an edited and of an unrelated text lie.
     """
     half = F.shiftright(F.length("text"), 1)
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
     edits = with_next_text(read_corpus(spark, folder, "documents")).select(
-        "doc_id",
-        "text",
-        F.concat(F.left("text", F.length("text") - half), F.left("next_text", half)).alias("edited"),
-        F.col("next_text").alias("donor"),
+        "doc_id", "text", edited.alias("edited"), F.col("next_text").alias("donor")
     )
     return track_edits(edits).select(
         "doc_id",

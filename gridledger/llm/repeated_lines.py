@@ -66,7 +66,7 @@ def keep_bitmaps(
 
 
 def kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_lines``, ``n_dropped`` and the remaining ``text``."""
+    """For each row: ``doc_id``, ``n_lines``, ``n_dropped`` and the remaining ``text``."""
     bitmaps = lookup(bitmaps, 1 + F.size("keep"))
     text, keep = text_of(docs), bitmaps["keep"]
     zeros = F.aggregate(F.map_values(keep), F.lit(0), lambda n, bits: n + 64 - F.bit_count(bits))

@@ -30,7 +30,7 @@ def read_ranks(path: str | os.PathLike) -> dict[bytes, int]:
 
 
 def read_word_pieces(path: str | os.PathLike) -> WordPieces:
-    """The pieces of a SentencePiece ``.model``, or of a list in which ``##`` marks continuations."""
+    """The pieces of a SentencePiece ``.model``, or of a list with ``##`` on continuations."""
     if Path(path).suffix == ".model":
         model = sentencepiece.SentencePieceProcessor(model_file=str(path))
         special = (model.is_control, model.is_unknown, model.is_byte)
