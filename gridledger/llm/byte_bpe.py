@@ -103,7 +103,8 @@ class ByteBpe:
 
     @cached_property
     def _compatible(self) -> _Memo:
-        return _Memo(lambda pair: self._merge(pair[0] + pair[1]) == pair)
+        """Whether two tokens encode their own bytes. An empty one stands for the start."""
+        return _Memo(lambda pair: self._merge(pair[0] + pair[1]) == tuple(filter(None, pair)))
 
     @cached_property
     def _shorter(self) -> _Memo:
@@ -138,20 +139,20 @@ class ByteBpe:
                 longest[last + 1] = token
 
         compatible, shorter = self._compatible, self._shorter
-        tokens, dead_ends, left = [], set(), len(spelling)
+        tokens, dead_ends, left = [""], set(), len(spelling)
         token = longest[left]
         while left:
             if not token:
                 dead_ends.add(left)
                 left += len(tokens[-1])
                 token = shorter[tokens.pop()]
-            elif left - len(token) in dead_ends or (tokens and not compatible[tokens[-1], token]):
+            elif left - len(token) in dead_ends or not compatible[tokens[-1], token]:
                 token = shorter[token]
             else:
                 tokens.append(token)
                 left -= len(token)
                 token = longest[left]
-        return tokens
+        return tokens[1:]
 
 
 def encode_documents(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = False) -> DataFrame:
