@@ -26,7 +26,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     sent = rows.withColumn("block", _count_below(tops, F.col("place"))).select(
         *rows.columns, F.inline(F.when(is_top, F.array(own, guest)).otherwise(F.array(own)))
     )
-    order = Window.partitionBy("block").orderBy("guest", F.desc("place"), "text")
+    order = Window.partitionBy("block").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
     paired = sent.withColumn("next_text", F.lead("text").over(order))
     return paired.where("NOT guest").select("doc_id", "text", "next_text")
 
