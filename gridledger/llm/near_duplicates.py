@@ -105,11 +105,11 @@ def _find_roots(
     members = materialize(_bucket_members(distinct, minhash))
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        return materialize(_shingle_sets(docs, sketches.join(nodes, "node", "left_semi"), minhash))
+        wanted = sketches.join(nodes.distinct(), "node", "left_semi")
+        return materialize(_shingle_sets(docs, wanted, minhash))
 
     pairs = materialize(_verified_by_signature(_pivot_pairs(members), sketches, minhash))
-    sets = sets_of(pairs.selectExpr("explode(array(node, pivot)) AS node"))
-    roots = star_components(_confirmed(pairs, sets, minhash))
+    roots = star_components(_confirmed(pairs, sets_of(_ends(pairs)), minhash))
 
     # A bucket of two has had its only pair compared.
     members, count = counted(_mixed_buckets(_with_root(members.where("mates > 1"), roots)))
@@ -151,6 +151,10 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return members.join(pivots, "bucket").where("node <> pivot").select("node", "pivot").distinct()
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(node, pivot)) AS node")
+
+
 def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add the value of each pair's node as ``own`` and that of its pivot as ``other``."""
     own, other = values.toDF("node", "own"), values.toDF("pivot", "other")
@@ -159,8 +163,9 @@ def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 def _verified_by_signature(pairs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     pairs, count = counted(pairs)
-    ends = broadcast_if_small(pairs.selectExpr("explode(array(node, pivot)) AS node"), 2 * count)
-    signatures = sketches.join(ends, "node", "left_semi").select("node", "signature")
+    ends = broadcast_if_small(_ends(pairs).distinct(), 2 * count)
+    # Stored, so that both sides of the join on pivots are shuffled and Spark can split hot ones.
+    signatures = materialize(sketches.join(ends, "node", "left_semi").select("node", "signature"))
     agree = minhash.signatures_agree(F.col("own"), F.col("other"))
     return _both_sides(pairs, signatures).where(agree).select("node", "pivot")
 
