@@ -67,9 +67,9 @@ def keep_bitmaps(
 
 def kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, ``n_lines``, ``n_dropped`` and the remaining ``text``."""
-    bitmaps = lookup(bitmaps, 1 + F.size("keep"))
+    bitmaps = _expanded(bitmaps)
     text, keep = text_of(docs), bitmaps["keep"]
-    zeros = F.aggregate(F.map_values(keep), F.lit(0), lambda n, bits: n + 64 - F.bit_count(bits))
+    zeros = F.aggregate(keep, F.lit(0), lambda n, bits: n + 64 - F.bit_count(bits))
     return docs.join(bitmaps, same_row(docs, bitmaps), "left").select(
         id_of(docs).alias("doc_id"),
         F.size(_lines(text)).cast("long").alias("n_lines"),
@@ -85,7 +85,7 @@ def drop_repeated_lines(
 
     A text that loses every line becomes empty, and a null text stays null.
     """
-    bitmaps = lookup(keep_bitmaps(docs, min_chars, min_documents), 1 + F.size("keep"))
+    bitmaps = _expanded(keep_bitmaps(docs, min_chars, min_documents))
     keep = unique_name("keep")
     joined = docs.join(bitmaps.withColumnRenamed("keep", keep), same_row(docs, bitmaps), "left")
     rows = joined.drop(*(bitmaps[key] for key in ROW_KEY))
@@ -96,9 +96,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _expanded(bitmaps: DataFrame) -> DataFrame:
+    """The bitmaps ready to join, as arrays in which a line's word is found in constant time."""
+    words = "transform(sequence(0, array_max(map_keys(keep))), word -> coalesce(keep[word], -1))"
+    return lookup(bitmaps.withColumn("keep", F.expr(words)), 1 + F.size("keep"))
+
+
 def _apply(text: Column, keep: Column) -> Column:
     def stays(_line: Column, number: Column) -> Column:
-        word = F.coalesce(F.try_element_at(keep, F.shiftright(number, 6)), F.lit(-1))
+        word = F.coalesce(F.get(keep, F.shiftright(number, 6)), F.lit(-1))
         return F.bit_get(word, number.bitwiseAND(63)) == 1
 
     return F.when(keep.isNull(), text).otherwise(F.array_join(F.filter(_lines(text), stays), "\n"))
