@@ -28,9 +28,10 @@ class Detector(NamedTuple):
     """One kind of credential part.
 
     Attributes:
-        pattern: A Java regular expression that ends with its one group, which is the part.
-        min_chars: Shorter parts are dropped, but still use up their text.
+        pattern: A Java regular expression that ends with its one group, which is the value.
+        min_chars: Matches with a shorter value are dropped, but still use up their text.
         strong: Whether the part is reported even when it stands alone.
+        value_only: Whether what precedes the value is mere context, and no part of the span.
     """
 
     kind: str
@@ -38,6 +39,7 @@ class Detector(NamedTuple):
     pattern: str
     min_chars: int = 1
     strong: bool = False
+    value_only: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -67,9 +69,9 @@ DETECTORS = (
         min_chars=4,
     ),
     Detector("blob", SECRET, r"(?<![A-Za-z0-9/+])([A-Za-z0-9/+]{40})(?![A-Za-z0-9/+=])"),
-    Detector("url_login", IDENTIFIER, rf"://({_URL_USER}++)(?=:[^\s/@]++@)"),
-    Detector("url_password", SECRET, rf"://{_URL_USER}*+:([^\s/@]++)(?=@)"),
-    Detector("url_host", ENDPOINT, rf"://(?:[^\s/@]*+@)?({_HOST})"),
+    Detector("url_login", IDENTIFIER, rf"://({_URL_USER}++)(?=:[^\s/@]++@)", value_only=True),
+    Detector("url_password", SECRET, rf"://{_URL_USER}*+:([^\s/@]++)(?=@)", value_only=True),
+    Detector("url_host", ENDPOINT, rf"://(?:[^\s/@]*+@)?({_HOST})", value_only=True),
     Detector(
         "host",
         ENDPOINT,
@@ -77,6 +79,7 @@ DETECTORS = (
     ),
 )
 
+_SPAN = ("kind", "role", "start", "value_start", "end", "strong")
 _SCOPE_BREAK = Detector("break", None, r"(\n)(?=[\t\x20\r]*+\n|\[[^\n\]]++\])")
 
 
@@ -85,11 +88,11 @@ def scan_credentials(
 ) -> DataFrame:
     """For each row: ``doc_id`` and its ``spans``, by start and then in the order of ``detectors``.
 
-    A span has a ``kind``, a ``role``, its code points ``start`` up to ``end``, and says whether it
-    is ``strong`` and whether it is ``linked`` to a complementary part at most ``reach`` code points
-    away. Matches of a kind are leftmost and do not overlap. A weak span that lies within a strong
-    one is left out. A null or empty text has no spans; rows with null or repeated ids are each
-    scanned for themselves.
+    A span has a ``kind``, a ``role`` and its code points ``start`` up to ``end``, of which those
+    from ``value_start`` are the value to redact. It says whether it is ``strong``, and whether it
+    is ``linked`` to a complementary part at most ``reach`` code points away. Matches of a kind are
+    leftmost and do not overlap. A weak span that lies within a strong one is left out. A null or
+    empty text has no spans; rows with null or repeated ids are each scanned for themselves.
     """
     if reach < 1:
         raise ValueError("reach must be positive")
@@ -99,7 +102,7 @@ def scan_credentials(
         row = F.monotonically_increasing_id().alias("row")
         scanned = materialize(texts(docs).select(row, "doc_id", matches.alias("matches")))
         parts = _linked(materialize(_parts(scanned, detectors)), reach)
-        shown = F.struct("kind", "role", "start", "end", "strong", "linked").alias("span")
+        shown = F.struct(*_SPAN, "linked").alias("span")
         listed = F.sort_array(F.collect_list(F.struct("start", "rank", shown)))["span"]
         spans = parts.where("strong OR linked").groupBy("row").agg(listed.alias("spans"))
         report = scanned.join(spans, "row", "left")
@@ -109,15 +112,16 @@ def scan_credentials(
 
 
 def _matches(detector: Detector) -> Column:
-    """For each match, how far its end is from that of the last one, and the length of its part."""
+    """For each match, how far its end is from the last one's, and its span's and value's size."""
     # Spark's regular expressions give no offsets, so each match takes the text before it along.
-    with_lead = F.lit(rf"\G(?s:.*?){detector.pattern}")
+    with_lead = F.lit(rf"\G(?s:.*?)({detector.pattern})")
 
     def lengths(group: int) -> Column:
         return F.transform(F.regexp_extract_all("text", with_lead, group), lambda x: F.length(x))
 
-    both = F.arrays_zip(lengths(0).alias("advance"), lengths(1).alias("chars"))
-    return F.when(F.col("text").rlike(detector.pattern), both)
+    groups = {"advance": 0, "chars": 2 if detector.value_only else 1, "value_chars": 2}
+    sizes = F.arrays_zip(*(lengths(group).alias(name) for name, group in groups.items()))
+    return F.when(F.col("text").rlike(detector.pattern), sizes)
 
 
 def _parts(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -129,18 +133,19 @@ def _parts(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     by_kind = scanned.select("row", F.posexplode("matches").alias("rank", "matches"))
     matches = by_kind.select("row", "rank", F.posexplode("matches")).repartition("row")
     end = F.sum("col.advance").over(Window.partitionBy("row", "rank").orderBy("pos"))
-    located = matches.select("row", "rank", "col.chars", end.alias("end"))
-    located = located.withColumns({"start": F.col("end") - F.col("chars"), **traits})
+    located = matches.select("row", "rank", "col.*", end.alias("end")).withColumns(
+        {"start": F.expr("end - chars"), "value_start": F.expr("end - value_chars"), **traits}
+    )
 
     before = Window.partitionBy("row").orderBy("start")
-    scoped = located.where("role IS NULL OR chars >= min_chars").withColumns(
+    scoped = located.where("role IS NULL OR value_chars >= min_chars").withColumns(
         {
             "scope": F.count_if(F.isnull("role")).over(before),
             "covered_to": F.max(F.when(F.col("strong"), F.col("end")).otherwise(0)).over(before),
         }
     )
     parts = scoped.where("role IS NOT NULL AND (strong OR end > covered_to)")
-    return parts.select("row", "scope", "rank", "kind", "role", "strong", "start", "end")
+    return parts.select("row", "scope", "rank", *_SPAN)
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:

@@ -82,14 +82,14 @@ def kept_lines(docs: Sequence[Row], min_chars: int = 20, min_documents: int = 3)
 
 def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
     """The secrets that need no second part, by start and then by kind."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 8),
+        ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
