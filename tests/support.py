@@ -80,10 +80,10 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> Path:
     return folder
 
 
-def run_sql(folder: Path | str, sql: str) -> pa.Table:
+def run_sql(folder: Path | str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run DuckDB SQL over the inputs in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
