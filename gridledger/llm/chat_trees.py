@@ -132,12 +132,13 @@ def read_conversations(trees: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
 def _depth_first(rows: DataFrame) -> DataFrame:
     """Whole conversations, sorted by the hashes of their turns; the id spreads out equal ones."""
-    said = F.coalesce(rows["role"], F.lit("")).alias("role"), text_of(rows).alias("text")
-    turn = F.struct(rows["turn"].isNull(), rows["turn"], F.struct(*said).alias("said"))
+    role = F.coalesce(rows["role"].cast("string"), F.lit("")).alias("role")
+    said = F.struct(role, text_of(rows).alias("text")).alias("said")
+    turn = F.struct(rows["turn"].isNull(), rows["turn"], said)
     whole = rows.groupBy(rows["conv_id"].cast("long").alias("conv_id")).agg(
         F.sort_array(F.collect_list(turn))["said"].alias("turns")
     )
-    keyed = whole.withColumn("path", F.transform("turns", lambda said: F.xxhash64(said)))
+    keyed = whole.withColumn("path", F.transform("turns", lambda each: F.xxhash64(each)))
     ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
     return ordered.drop("path")
 

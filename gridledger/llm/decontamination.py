@@ -5,7 +5,7 @@ postings of its rarest term in the whole corpus, and intersects them with the li
 common terms, each shifted by its offset in the window. Matches compare whole terms, not hashes.
 
 Only the postings of the benchmark's terms are shuffled. The benchmark is broadcast in blocks of
-bounded size, with one pass over the index for each block.
+bounded size, one at a time, and the index is searched once for each block.
 """
 
 import math
@@ -165,7 +165,9 @@ def _search_block(index: DataFrame, items: pa.Table, window_words: int, slop: in
         return _search_segment(rows, shared.value, slop)
 
     lists = wanted.where("code IS NOT NULL OR term IS NULL").drop("term", "text_keys")
-    return lists.groupBy("segment").applyInArrow(search, from_arrow_schema(_PASSAGES))
+    found = materialize(lists.groupBy("segment").applyInArrow(search, from_arrow_schema(_PASSAGES)))
+    shared.destroy()
+    return found
 
 
 def _phrases(words: Words, item_ids: pa.Array, frequency: np.ndarray, width: int) -> _Phrases:

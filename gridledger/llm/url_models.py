@@ -67,6 +67,7 @@ def calibrate(examples: DataFrame) -> Calibration:
     ratio is taken at face value.
     """
     binned = examples.groupBy(F.round(F.col("ratio") * _BINS_PER_UNIT) / _BINS_PER_UNIT)
+    # A mean of logarithms has a narrow range, so there are a few thousand bins at most.
     histogram = binned.agg(*(F.count_if(F.expr(test)) for test in _CLASSES.values())).collect()
     ratio, accepted, rejected = np.array(sorted(histogram), float).reshape(-1, 3).T
     if not (accepted.any() and rejected.any()):
