@@ -23,7 +23,8 @@ class BatchLog:
 
     A batch adds one piece to each period that it has rows of. Once a period has too many pieces,
     the new one absorbs the smaller half of them, so large pieces are hardly ever rewritten. A stop
-    can leave a row in two pieces, and readers must not mind that.
+    can leave a row in two pieces, and readers must not mind that. Files are sorted by the rows'
+    first column, so that a filter on it skips most of them.
 
     Attributes:
         period: SQL for the whole number, such as a year, by which readers ask for rows.
