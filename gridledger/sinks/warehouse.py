@@ -21,8 +21,7 @@ from gridledger.scratch import absolute_path, folder_entries, new_folder, unique
 from gridledger.sinks.destination import Destination, Draft, Partitioning
 
 _FOLDER_PROPERTY = "gridledger.folder"
-_COLUMNS_PROPERTY = "gridledger.columns"
-_PARTITIONING_PROPERTY = "gridledger.partition_by"
+_PLACES_PROPERTY = "gridledger.partition_places"
 _VIEW_TARGET = re.compile(r"__v(\d+)`$")
 _WRITE_FOLDER = r"\d{8}T\d{12}_\w+"
 _TABLE_FILE = re.compile(
@@ -105,15 +104,11 @@ class Warehouse(Destination):
 
     def read_version(self, name: str, version: int) -> DataFrame:
         """A table as it was in that version."""
-        table = _version_table(name, version)
-        columns = json.loads(self.properties(table)[_COLUMNS_PROPERTY])
-        return self.read(table).selectExpr(*map(quoted, columns))
+        return self._draft_of(name, version).rows
 
     def restore(self, name: str, version: int) -> None:
         """Publish an earlier version again, as the newest one. No rows are copied."""
-        folder = self.versions(name)[version]
-        partition_by = self.properties(_version_table(name, version))[_PARTITIONING_PROPERTY]
-        self.commit(Draft(name, self.read_version(name, version), folder, json.loads(partition_by)))
+        self.commit(self._draft_of(name, version))
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of earlier versions, replaced partitions and failed writes of a table.
@@ -153,13 +148,21 @@ class Warehouse(Destination):
         ((entry,),) = self.execute(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").collect()
         return json.loads(entry)
 
+    def _draft_of(self, name: str, version: int) -> Draft:
+        """A version with its partition columns, which a table lists last, back in their places."""
+        table = _version_table(name, version)
+        rows, properties = self.read(table), self.properties(table)
+        places = json.loads(properties[_PLACES_PROPERTY])
+        order = [at for at in range(len(rows.columns)) if at not in places] + places
+        columns = [column for _, column in sorted(zip(order, rows.columns))]
+        folder = f"{self.table_folder(name)}/{properties[_FOLDER_PROPERTY]}"
+        partition_by = [columns[at] for at in places]
+        return Draft(name, rows.selectExpr(*map(quoted, columns)), folder, partition_by)
+
     def _register(self, table: str, draft: Draft) -> None:
         """Enter a draft's files as ``table``, in place of any entry that a stopped commit left."""
-        properties = {
-            _FOLDER_PROPERTY: basename(draft.folder),
-            _COLUMNS_PROPERTY: json.dumps(draft.rows.columns),
-            _PARTITIONING_PROPERTY: json.dumps(draft.partition_by),
-        }
+        places = [draft.rows.columns.index(column) for column in draft.partition_by]
+        properties = {_FOLDER_PROPERTY: basename(draft.folder), _PLACES_PROPERTY: str(places)}
         partition_by = ", ".join(map(quoted, draft.partition_by))
         self.execute(f"DROP TABLE IF EXISTS {table}")
         self.execute(

@@ -14,7 +14,7 @@ from gridledger.scratch import materialize, shared_folder, short_lived_files, un
 from gridledger.sinks import change_log
 from gridledger.sinks.destination import Receipt
 from gridledger.sinks.partitioned import PartitionedTable
-from gridledger.sinks.warehouse import Warehouse
+from gridledger.sinks.warehouse import Warehouse, drop_trials
 from tests.support import physical_plan, tuples
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -186,6 +186,19 @@ def test_a_catalog_that_forgot_a_table_is_noticed(spark, warehouse):
         table.replace_partitions(rows)
 
 
+def test_trial_warehouses_leave_a_lasting_catalog(spark, warehouse):
+    def lasting(key, *default, get=spark.conf.get):
+        return "hive" if key.endswith("catalogImplementation") else get(key, *default)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spark.conf, "get", lasting)
+        trial = Warehouse.trial(spark)
+    trial.replace("t", spark.range(1))
+    drop_trials()
+    assert not spark.catalog.databaseExists(trial.namespace)
+    assert spark.catalog.databaseExists(warehouse.namespace)
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(5)).inputFiles())
