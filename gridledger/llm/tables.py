@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from os import PathLike
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.scratch import materialize, new_folder, short_lived_files
@@ -55,11 +55,11 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def counted(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
-    """``rows`` as a working table, and their number or total ``weight``, taken while writing."""
-    observation = Observation()
-    total = F.count(F.lit(1)) if weight is None else F.sum(weight.cast("long"))
-    stored = materialize(rows.observe(observation, total.alias("total")))
-    return stored, observation.get["total"] or 0
+    """``rows`` as a working table, and their number or total ``weight``."""
+    stored = materialize(rows)
+    if weight is None:
+        return stored, stored.count()
+    return stored, stored.agg(F.sum(weight.cast("long"))).first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
