@@ -6,6 +6,8 @@ whatever those are. Null texts count as empty, an empty table stays empty, and r
 repeated ids fare as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as .parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
