@@ -67,7 +67,7 @@ def test_the_threshold_short_texts_and_odd_rows(spark):
     assert tuples(groups.where("NOT kept"), "doc_id") == [(None,), (2,), (5,), ((1 << 63) - 1,)]
 
 
-def test_crowded_buckets_lose_no_link(spark, nothing_broadcast, monkeypatch):
+def test_tiles_find_the_links_that_pivots_miss(spark, nothing_broadcast, monkeypatch):
     settled = []
 
     def noting(links):
@@ -75,6 +75,10 @@ def test_crowded_buckets_lose_no_link(spark, nothing_broadcast, monkeypatch):
         settled.append(roots.count())
         return roots
 
+    def in_small_buckets(members, pairs=near_duplicates._pivot_pairs):
+        return pairs(members.where("mates < 3"))
+
+    monkeypatch.setattr(near_duplicates, "_pivot_pairs", in_small_buckets)
     monkeypatch.setattr(near_duplicates, "star_components", noting)
     rows = crowded_rows()
     groups = near_duplicate_groups(documents(spark, rows), tile_shingles=5000)
