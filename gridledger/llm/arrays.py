@@ -59,10 +59,13 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes of ``text``, or one whole longer text."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
-        for portion in portions(sizes, limit):
-            yield batch[portion]
+    rest: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        *full, last = portions(pc.binary_length(rows["text"]).to_numpy() + _ROW_BYTES, limit)
+        yield from (rows[portion] for portion in full)
+        rest = [rows[last]]
+    yield from rest
 
 
 def raw_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -30,7 +30,7 @@ from gridledger.llm.arrays import (
     portions,
     raw_bytes,
 )
-from gridledger.llm.tables import id_of, share, texts
+from gridledger.llm.tables import id_of, map_batches, share, texts
 
 # Cuts text into the pieces that are encoded separately; it belongs to the 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -173,7 +173,7 @@ def encode_documents(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = Fal
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids, **decoded})
 
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if round_trip else "")
-    return texts(docs).mapInArrow(encode, schema)
+    return map_batches(texts(docs), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -191,7 +191,7 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
                 yield pa.record_batch({"doc_id": ids, "decoded": shared.value.decode(tokens)})
 
     rows = encoded.select(id_of(encoded), encoded["token_ids"].cast("array<int>"))
-    return rows.mapInArrow(decode, "doc_id long, decoded binary")
+    return map_batches(rows, decode, "doc_id long, decoded binary")
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from gridledger.llm.arrays import list_array
 from gridledger.llm.byte_bpe import ByteBpe
 from gridledger.llm.chat_template import parse, render, unescape
-from gridledger.llm.tables import share, text_of
+from gridledger.llm.tables import map_batches, share, text_of
 
 TREE_TOKENS = 16_384
 LOSS_ROLES = ("assistant",)
@@ -111,7 +111,7 @@ def build_trees(
         trees = _grow(_rows(batches), shared.value, tree_tokens, loss_roles)
         return _batches((tree.as_row() for tree in trees), schema)
 
-    return _depth_first(turns).mapInArrow(grow, schema)
+    return map_batches(_depth_first(turns), grow, schema)
 
 
 def read_conversations(trees: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -127,7 +127,8 @@ def read_conversations(trees: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         stored = (tree for batch in batches for tree in batch.to_struct_array())
         return _batches((row for tree in stored for row in _read(tree, shared.value)), schema)
 
-    return trees.select("token_ids", "loss_mask", "nodes", "conversations").mapInArrow(read, schema)
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
+    return map_batches(needed, read, schema)
 
 
 def _depth_first(rows: DataFrame) -> DataFrame:

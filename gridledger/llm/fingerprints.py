@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 from gridledger.llm.arrays import chunks
-from gridledger.llm.tables import id_of, text_of, texts
+from gridledger.llm.tables import id_of, map_batches, text_of, texts
 
 _EQUALITY_LANES, _LIKENESS_LANES = 32, 192
 _LAYOUT = np.dtype([("equality", "<i4", _EQUALITY_LANES), ("likeness", "<i2", _LIKENESS_LANES)])
@@ -100,7 +100,8 @@ def track_edits(edits: DataFrame) -> DataFrame:
     """
     others = (F.coalesce(edits[name], F.lit("")).alias(name) for name in ("edited", "donor"))
     rows = edits.select(id_of(edits).alias("doc_id"), text_of(edits).alias("text"), *others)
-    return rows.mapInArrow(
+    return map_batches(
+        rows,
         _track_batches,
         "doc_id long, text string, edited string, fingerprint binary, edited_fingerprint binary,"
         " near_edited double, near_donor double",

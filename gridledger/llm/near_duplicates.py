@@ -32,6 +32,7 @@ from gridledger.llm.tables import (
     counted,
     keyed_texts,
     lookup,
+    map_batches,
     result_only,
     same_row,
     summarise,
@@ -63,7 +64,7 @@ def near_duplicate_groups(
     """
 
     def compute() -> DataFrame:
-        sketched = keyed_texts(docs).mapInArrow(partial(_sketch, minhash=minhash), _SKETCH)
+        sketched = map_batches(keyed_texts(docs), partial(_sketch, minhash=minhash), _SKETCH)
         sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
         roots = _find_roots(docs, sketches.where("n_shingles > 0"), minhash, tile_shingles)
         rows = _with_root(sketches.select("node", *ROW_KEY, "n_shingles"), roots)
@@ -186,7 +187,7 @@ def _shingle_sets(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> Dat
     wanted = lookup(sketches.select("node", *ROW_KEY))
     found = docs.join(wanted, same_row(docs, wanted))
     found = found.select(wanted["node"], text_of(docs).alias("text")).dropDuplicates(["node"])
-    return found.mapInArrow(partial(_shingle, minhash=minhash), "node long, shingles array<long>")
+    return map_batches(found, partial(_shingle, minhash=minhash), "node long, shingles array<long>")
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ from gridledger.llm.arrays import (
     raw_bytes,
     split_words,
 )
-from gridledger.llm.tables import ROW_KEY, keyed_texts
+from gridledger.llm.tables import ROW_KEY, keyed_texts, map_batches
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 
 # Terms end at every ASCII character that is no letter or digit.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -52,7 +52,7 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     ``segment_bytes`` gets a segment to itself.
     """
     segments = partial(_segments, segment_bytes=segment_bytes)
-    return keyed_texts(docs).mapInArrow(segments, from_arrow_schema(_INDEX))
+    return map_batches(keyed_texts(docs), segments, from_arrow_schema(_INDEX))
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridledger.llm.arrays import chunks, list_array
 from gridledger.llm.positive_unlabelled import Model, fit
 from gridledger.llm.signals import SIGNALS, text_signals
-from gridledger.llm.tables import ROW_KEY, id_of, keyed_texts, lookup, without_rows
+from gridledger.llm.tables import ROW_KEY, id_of, keyed_texts, lookup, map_batches, without_rows
 from gridledger.scratch import materialize
 
 THRESHOLD = 0.7
@@ -24,7 +24,7 @@ THRESHOLD = 0.7
 def measure(docs: DataFrame) -> DataFrame:
     """Each row's key and ``features``, the ``SIGNALS`` of its whole text. Null counts as empty."""
     schema = "doc_id long, text_key long, features array<float>"
-    return keyed_texts(docs).mapInArrow(_measure_batches, schema)
+    return map_batches(keyed_texts(docs), _measure_batches, schema)
 
 
 def train(measured: DataFrame, trusted: DataFrame, prior: float | None = None) -> Model:

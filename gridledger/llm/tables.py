@@ -7,11 +7,14 @@ from os import PathLike
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridledger.llm.arrays import CHUNK_BYTES
 from gridledger.scratch import materialize, new_folder, short_lived_files
 
 BROADCAST_LIMIT_SETTING = "spark.gridledger.maxBroadcastRows"
 DEFAULT_BROADCAST_LIMIT = 500_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What tells rows apart even where ids repeat or are missing.
 ROW_KEY = ("doc_id", "text_key")
@@ -54,6 +57,16 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, same_row(docs, keys), "left_anti")
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows. Unless the session names a batch size, this sets a small one.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def counted(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
     """``rows`` as a working table, and their number or total ``weight``."""
     stored = materialize(rows)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridledger.llm.arrays import chunks, split_words, sums_between
-from gridledger.llm.tables import share, texts
+from gridledger.llm.tables import map_batches, share, texts
 from gridledger.llm.vocabularies import WordPieces
 
 _WORD_START, _INSIDE_WORD, _STUCK = 0, 1, -1
@@ -102,4 +102,5 @@ def count_tokens(docs: DataFrame, pieces: WordPieces, lower: bool = False) -> Da
                 }
             )
 
-    return texts(docs).mapInArrow(count, "doc_id long, n_words long, n_tokens long, n_unknown long")
+    schema = "doc_id long, n_words long, n_tokens long, n_unknown long"
+    return map_batches(texts(docs), count, schema)
