@@ -1,5 +1,6 @@
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 
 from gridledger.llm.byte_bpe import ByteBpe
@@ -7,6 +8,12 @@ from gridledger.llm.queries import default_tokenizer
 from gridledger.llm.tables import BROADCAST_LIMIT_SETTING
 from gridledger.streaming.runner import session_settings
 
+# How long an example takes beside a busy JVM says nothing about the code.
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def tokenizer() -> ByteBpe:

@@ -27,13 +27,13 @@ def expected():
     return merging(read_ranks(vocabulary_file(BYTE_RANKS))).encode_ordinary
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(text=st.lists(AWKWARD | ASSIGNED | st.text("aeinrst", max_size=20)).map("".join))
 def test_any_text_is_encoded_as_by_merging(tokenizer, expected, text):
     assert tokenizer.encode(text).tolist() == expected(text)
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
     st.lists(st.text("ab", min_size=1, max_size=30), min_size=5, max_size=5).map("\n".join),
