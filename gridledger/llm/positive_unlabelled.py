@@ -26,7 +26,7 @@ _SCORE_BINS = 200
 _CUT_RISK = 0.1
 
 # The weights' penalty is this over the number of positives, plus a floor that keeps them finite.
-_PENALTY, _LEAST_PENALTY = 0.1, 1e-4
+_PENALTY, _LEAST_PENALTY = 0.03, 1e-4
 
 
 class Model(NamedTuple):
