@@ -5,9 +5,9 @@ encoding of their own bytes. So instead of merging, the encoder takes the longes
 compatible with the one before it, and steps back when it gets stuck. A prefix has only one such
 sequence, so no position is tried twice (van Antwerpen and Neubeck, 2024).
 
-An Aho-Corasick automaton finds the longest token at every position in one sweep. It works on
-strings, so bytes are spelt as Latin-1 characters. Both directions map over the rows and shuffle
-nothing.
+The longest token is looked up in an Aho-Corasick trie, only where the encoder arrives and never
+further ahead than a token can reach. The trie works on strings, so bytes are spelt as Latin-1
+characters. Both directions map over the rows and shuffle nothing.
 """
 
 from array import array
@@ -18,7 +18,6 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from gridledger.llm.arrays import (
@@ -30,18 +29,19 @@ from gridledger.llm.arrays import (
     portions,
     raw_bytes,
 )
+from gridledger.llm.pieces import SPLIT_PATTERN, split_pieces
 from gridledger.llm.tables import id_of, map_batches, share, texts
 
-# Cuts text into the pieces that are encoded separately; it belongs to the 50k vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 160_000
 _MEMO_KEY_LENGTH = 64
 _NO_MERGE = 1 << 62
 
 
 class _Memo(dict):
-    """A function's results for short arguments, all forgotten when they grow too many."""
+    """A function's results for short arguments.
+
+    When it is full, the latest eighth goes: common arguments were met long before those.
+    """
 
     def __init__(self, function: Callable) -> None:
         self._function = function
@@ -49,7 +49,8 @@ class _Memo(dict):
     def __missing__(self, key):
         result = self._function(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for _ in range(_MEMO_ENTRIES // 8):
+                self.popitem()
         if len(key) <= _MEMO_KEY_LENGTH:
             self[key] = result
         return result
@@ -61,15 +62,23 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._pattern = dict(ranks), pattern
 
     def __reduce__(self) -> tuple:
-        return type(self), (self._ranks, self._pattern.pattern)
+        return type(self), (self._ranks, self._pattern)
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text``. Strings that look like special tokens are ordinary text."""
-        encoded = map(self._encoded.__getitem__, self._pattern.findall(text, concurrent=False))
-        return np.frombuffer(b"".join(encoded), np.int32)
+        return self.encode_all(pa.array([text], pa.string())).values.to_numpy()
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """``encode`` for some non-null texts. Each of their distinct pieces is looked up once."""
+        pieces = split_pieces(texts, self._pattern)
+        distinct = pieces.vocabulary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._encoded[piece] for piece in distinct], pa.large_binary())
+        data, piece_bounds = raw_bytes(encoded.take(pieces.codes))
+        ids = np.frombuffer(data, np.int32)
+        return list_array(ids, piece_bounds[pieces.bounds] // ids.itemsize)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; empty for a null list. An unknown id raises."""
@@ -88,13 +97,15 @@ class ByteBpe:
     def _ids(self) -> dict[str, int]:
         return {token.decode("latin-1"): rank for token, rank in self._ranks.items() if token}
 
+    @cached_property
+    def _reach(self) -> int:
+        return max(map(len, self._ranks))
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Holds the tokens backwards, so that a backward sweep reports them where they start."""
         automaton = ahocorasick.Automaton()
         for token in self._ids:
-            automaton.add_word(token[::-1], token)
-        automaton.make_automaton()
+            automaton.add_word(token, token)
         return automaton
 
     @cached_property
@@ -107,12 +118,10 @@ class ByteBpe:
         return _Memo(lambda pair: self._merge(pair[0] + pair[1]) == tuple(filter(None, pair)))
 
     @cached_property
-    def _shorter(self) -> _Memo:
-        return _Memo(self._longest_proper_prefix)
-
-    def _longest_proper_prefix(self, token: str) -> str:
-        prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-        return next((prefix for prefix in prefixes if prefix in self._ids), "")
+    def _longest(self) -> _Memo:
+        """The longest token on a path through the trie; empty if there is none."""
+        token_at = self._automaton.get
+        return _Memo(lambda path: path and (token_at(path, "") or self._longest[path[:-1]]))
 
     def _merge(self, spelling: str) -> tuple[str, ...]:
         """BPE by its definition. It is only asked about two tokens, whose length is bounded."""
@@ -126,32 +135,25 @@ class ByteBpe:
                 ranks[near] = rank_of(parts[near] + parts[near + 1], _NO_MERGE)
         return tuple(parts)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        spelling = piece.encode().decode("latin-1")
+    def _encode_piece(self, piece: bytes) -> bytes:
+        spelling = piece.decode("latin-1")
         tokens = [spelling] if spelling in self._ids else self._backtrack(spelling)
         return array("i", map(self._ids.__getitem__, tokens)).tobytes()
 
     def _backtrack(self, spelling: str) -> list[str]:
-        # Positions count from the end: longest[n] starts where n bytes are left.
-        longest = [""] * (len(spelling) + 1)
-        for last, token in self._automaton.iter(spelling[::-1]):
-            if len(token) > len(longest[last + 1]):
-                longest[last + 1] = token
-
-        compatible, shorter = self._compatible, self._shorter
-        tokens, dead_ends, left = [""], set(), len(spelling)
-        token = longest[left]
-        while left:
-            if not token:
-                dead_ends.add(left)
-                left += len(tokens[-1])
-                token = shorter[tokens.pop()]
-            elif left - len(token) in dead_ends or not compatible[tokens[-1], token]:
-                token = shorter[token]
-            else:
-                tokens.append(token)
-                left -= len(token)
-                token = longest[left]
+        compatible, longest, reach = self._compatible, self._longest, self._reach
+        path_length = self._automaton.longest_prefix
+        tokens, dead_ends, at = [""], set(), 0
+        while ahead := spelling[at : at + reach]:
+            token = longest[ahead[: path_length(ahead)]]
+            while at + len(token) in dead_ends or not compatible[tokens[-1], token]:
+                while len(token) == 1:
+                    dead_ends.add(at)
+                    token = tokens.pop()
+                    at -= len(token)
+                token = longest[token[:-1]]
+            tokens.append(token)
+            at += len(token)
         return tokens[1:]
 
 
@@ -167,8 +169,7 @@ def encode_documents(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = Fal
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            encoded = [shared.value.encode(text) for text in chunk["text"].to_pylist()]
-            ids = list_array(np.concatenate(encoded), bounds_of([len(each) for each in encoded]))
+            ids = shared.value.encode_all(chunk["text"])
             decoded = {"decoded": shared.value.decode(ids)} if round_trip else {}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids, **decoded})
 

@@ -11,7 +11,7 @@ turn nor a much copied conversation can therefore outgrow a row or a task.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, takewhile
+from itertools import batched, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,9 @@ _CONVERSATIONS = """
     loss_text string
 """
 
-_Turn = dict[str, str]
+_Turn = tuple[str, str]
 _Tokens = tuple[np.ndarray, np.ndarray]
+_Conversation = tuple[int | None, list[_Turn], list[_Tokens]]
 
 
 @dataclass
@@ -59,10 +60,9 @@ class _Tree:
     def size(self) -> int:
         return self.nodes[-1]["end"] if self.nodes else 0
 
-    def shared_tokens(self, turns: Sequence[_Turn]) -> list[_Tokens]:
-        """The tokens of the opening turns that ``turns`` have in common with the path."""
-        same = takewhile(lambda pair: pair[0] == pair[1][0], zip(turns, self.path))
-        return [(self.token_ids[node], self.loss_mask[node]) for _, (_, node) in same]
+    def shared_turns(self, turns: Sequence[_Turn]) -> int:
+        """How many opening turns ``turns`` have in common with the path."""
+        return sum(takewhile(bool, (turn == held for turn, (held, _) in zip(turns, self.path))))
 
     def add(self, conv_id: int, turns: Sequence[_Turn], tokens: list[_Tokens], shared: int) -> None:
         """Branch off the path after its first ``shared`` turns."""
@@ -108,7 +108,7 @@ def build_trees(
     schema = StructType.fromDDL(_TREES)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = _grow(_rows(batches), shared.value, tree_tokens, loss_roles)
+        trees = _grow(_tokenized(_rows(batches), shared.value, loss_roles), tree_tokens)
         return _batches((tree.as_row() for tree in trees), schema)
 
     return map_batches(_depth_first(turns), grow, schema)
@@ -144,28 +144,39 @@ def _depth_first(rows: DataFrame) -> DataFrame:
     return ordered.drop("path")
 
 
-def _grow(
-    conversations: Iterable[dict], tokenizer: ByteBpe, tree_tokens: int, loss_roles: Sequence[str]
-) -> Iterator[_Tree]:
+def _grow(conversations: Iterable[_Conversation], tree_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
-    for conversation in conversations:
-        turns = conversation["turns"]
-        old = tree.shared_tokens(turns)
-        new = [_tokenize(turn, tokenizer, loss_roles) for turn in turns[len(old) :]]
-        fits = not new or tree.size + sum(len(ids) for ids, _ in new) <= tree_tokens
-        if tree.nodes and not (old and fits and len(tree.conversations) < _TREE_CONVERSATIONS):
+    for conv_id, turns, tokens in conversations:
+        shared = tree.shared_turns(turns)
+        added = sum(len(ids) for ids, _ in tokens[shared:])
+        fits = not added or tree.size + added <= tree_tokens
+        if tree.nodes and not (shared and fits and len(tree.conversations) < _TREE_CONVERSATIONS):
             yield tree
-            tree = _Tree()
-        tree.add(conversation["conv_id"], turns, old + new, len(old) if tree.nodes else 0)
+            tree, shared = _Tree(), 0
+        tree.add(conv_id, turns, tokens, shared)
     if tree.nodes:
         yield tree
 
 
-def _tokenize(turn: _Turn, tokenizer: ByteBpe, loss_roles: Sequence[str]) -> _Tokens:
+def _tokenized(
+    rows: Iterable[dict], tokenizer: ByteBpe, loss_roles: Sequence[str]
+) -> Iterator[_Conversation]:
+    for some in batched(rows, _ROWS_AT_ONCE):
+        chats = [[(turn["role"], turn["text"]) for turn in row["turns"]] for row in some]
+        tokens = _tokenize(list(set().union(*chats)), tokenizer, loss_roles)
+        for row, turns in zip(some, chats):
+            yield row["conv_id"], turns, [tokens[turn] for turn in turns]
+
+
+def _tokenize(
+    turns: Sequence[_Turn], tokenizer: ByteBpe, loss_roles: Sequence[str]
+) -> dict[_Turn, _Tokens]:
     """Markers and text are encoded apart, so that no token straddles the edge of the mask."""
-    parts = [tokenizer.encode(part) for part in render(turn["role"], turn["text"])]
-    mask = np.repeat([False, turn["role"] in loss_roles, False], [len(part) for part in parts])
-    return np.concatenate(parts), mask
+    encoded = tokenizer.encode_all(pa.array([part for turn in turns for part in render(*turn)]))
+    ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+    mask = np.repeat([(False, role in loss_roles, False) for role, _ in turns], np.diff(bounds))
+    spans = (slice(*span) for span in pairwise(bounds[::3]))
+    return {turn: (ids[span], mask[span]) for turn, span in zip(turns, spans)}
 
 
 def _context(node: dict) -> list[list[int]]:

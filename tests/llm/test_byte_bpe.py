@@ -1,21 +1,27 @@
 """The backtracking encoder against tiktoken. All texts are made up for the tests."""
 
+import sys
+from itertools import pairwise, product
+
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from gridledger.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
+from gridledger.llm import byte_bpe
+from gridledger.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from gridledger.llm.pieces import SPLIT_PATTERN, split_pieces
 from gridledger.llm.queries import BYTE_RANKS
 from gridledger.llm.vocabularies import read_ranks, vocabulary_file
 from gridledger.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, tuples
 
 BYTES = [bytes([byte]) for byte in range(256)]
 AWKWARD = st.sampled_from([" ", "\n", "\x1c", "\x85", "\u00a0", "'s", "'LL", "<|endoftext|>", "12"])
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+ANY = st.characters(exclude_categories=["Cs"])
 
 
 def merging(ranks):
@@ -28,7 +34,7 @@ def expected():
 
 
 @settings(max_examples=300)
-@given(text=st.lists(AWKWARD | ASSIGNED | st.text("aeinrst", max_size=20)).map("".join))
+@given(text=st.lists(AWKWARD | ANY | st.text("aeinrst", max_size=20)).map("".join))
 def test_any_text_is_encoded_as_by_merging(tokenizer, expected, text):
     assert tokenizer.encode(text).tolist() == expected(text)
 
@@ -44,6 +50,38 @@ def test_any_ranks_give_the_same_tokens_as_merging(tokens, text):
     assert ByteBpe(ranks).encode(text).tolist() == merging(ranks).encode_ordinary(text)
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(\w)\w|\s+|."])
+def test_all_short_texts_of_a_batch_are_cut_as_by_the_pattern(pattern):
+    alphabet = "'slre1 \n\u2003"
+    texts = ["".join(each) for size in range(6) for each in product(alphabet, repeat=size)]
+    split = split_pieces(pa.array(texts), pattern)
+    pieces = split.vocabulary.take(split.codes).cast(pa.string()).to_pylist()
+    expected = [[each[0] for each in regex.finditer(pattern, text)] for text in texts]
+    assert [pieces[start:stop] for start, stop in pairwise(split.bounds)] == expected
+
+
+@pytest.mark.parametrize("before", ["a", "1", "!"])
+def test_every_character_joins_the_same_pieces_as_in_tiktoken(before):
+    # With these ranks, the first byte of a character merges exactly if it continues the piece.
+    tokens = BYTES + [before.encode() + byte for byte in BYTES]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, sys.maxunicode, 97)]
+    text = "".join(f"{before}{chr(point)}\n" for point in points)
+    assert ByteBpe(ranks).encode(text).tolist() == merging(ranks).encode_ordinary(text)
+
+
+def test_full_memos_stay_bounded_and_change_no_token(expected, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_MEMO_ENTRIES", 16)
+    forgetful, text = ByteBpe(read_ranks(vocabulary_file(BYTE_RANKS))), prose(1, 2000)
+    assert forgetful.encode(text).tolist() == expected(text)
+    assert max(len(forgetful._encoded), len(forgetful._compatible)) <= 16
+
+
+@pytest.mark.parametrize("unit", ["a", " ", "=-", "\u8a9e", "0123456789"])
+def test_one_very_long_piece(tokenizer, expected, unit):
+    assert tokenizer.encode(unit * 5001).tolist() == expected(unit * 5001)
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, tokenizer, expected):
     encoded = materialize(encode_documents(documents(spark, ODD_ROWS), tokenizer))
     assert_rows(tuples(encoded), [(doc_id, expected(text or "")) for doc_id, text in ODD_ROWS])
