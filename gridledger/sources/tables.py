@@ -19,6 +19,7 @@ from gridledger.functions.periods import from_year
 from gridledger.operators.frames import append, first_of_each_name, lowercase_headers
 from gridledger.parallel import side_by_side
 from gridledger.sources.database import DatabaseInput
+from gridledger.sources.drift import lacking_in_some_file
 from gridledger.sources.schemas import (
     ENTERED,
     EVENT_INPUTS,
@@ -111,8 +112,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 def check_inputs(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
     """Raise ``ColumnError``, naming every fault, unless the inputs have their required columns.
 
-    Parquet files must also hold them in the declared types. Without this check, a column that the
-    files lack would quietly be read as null, so every job that writes a table begins with it.
+    Parquet files must also hold them in the declared types. Without this check, a column that a
+    file lacks would quietly be read as null, so every job that writes a table begins with it.
     """
     found = side_by_side(spark, lambda name: _faults(spark, source, name), names)
     if faults := {column: fault for each in found for column, fault in each.items()}:
@@ -131,7 +132,8 @@ def _faults(spark: SparkSession, source: Source, name: str) -> Mapping[str, str]
             return error.faults
         return {}
 
-    stored = {column.lower(): kind for column, kind in spark.read.parquet(str(found)).dtypes}
+    files = spark.read.parquet(str(found))
+    stored = {column.lower(): kind for column, kind in files.dtypes}
     faults = {}
     for field in SCHEMAS[name]:
         kind, declared = stored.get(field.name), field.dataType.simpleString()
@@ -139,7 +141,11 @@ def _faults(spark: SparkSession, source: Source, name: str) -> Mapping[str, str]
             faults[f"{name}.{field.name}"] = "missing"
         elif kind not in (None, declared):
             faults[f"{name}.{field.name}"] = f"{kind}, not {declared}"
-    return faults
+    if faults or len(files._jdf.inputFiles()) < 2:
+        return faults
+    required = [field for field in SCHEMAS[name] if field.name not in OPTIONAL_COLUMNS]
+    lacking = sorted(lacking_in_some_file(spark, str(found), required))
+    return {f"{name}.{column}": "missing from some files" for column in lacking}
 
 
 def _find(source: Source, name: str) -> Input:

@@ -18,11 +18,17 @@ from gridledger.plans.refresh import (
 from gridledger.quality.events import COUNTS_TABLE, QUARANTINE_TABLE, rejected_events
 from gridledger.quality.profile import input_profile
 from gridledger.sources.schemas import EVENT_INPUTS, LARGE_INPUTS, OPTIONAL_COLUMNS
-from gridledger.sources.tables import InputError, as_entered_before, read_table, with_tables
+from gridledger.sources.tables import (
+    InputError,
+    as_entered_before,
+    check_inputs,
+    read_table,
+    with_tables,
+)
 from gridledger.statements import statement
 from gridledger.steps.tables import incident_preview
 from tests.awkward import awkward_inputs
-from tests.support import assert_rows, assert_same_table, run_sql, tuples, write_inputs
+from tests.support import arrow_table, assert_rows, assert_same_table, run_sql, tuples, write_inputs
 
 STATEMENTS = {
     "data": "outage_table",
@@ -149,6 +155,26 @@ def test_a_renamed_column_changes_no_table(spark, tmp_path, warehouse, job, tabl
     assert warehouse.read(table).count() == 3
 
 
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("incidents", ["cause", "date_heure_fin", "nom_expl"]),
+        ("energy_history", ["date_mois", "energie"]),
+    ],
+)
+def test_columns_that_only_a_later_file_lacks_are_named(spark, tmp_path, name, columns):
+    blank = arrow_table(name, [{}])
+    needed = [column for column in blank.column_names if column not in OPTIONAL_COLUMNS]
+    pq.write_table(arrow_table(name, awkward_inputs(seed=1)[name]), tmp_path / "0.parquet")
+    pq.write_table(blank.select(needed), tmp_path / "1.parquet")
+    check_inputs(spark, {name: tmp_path}, [name])
+
+    pq.write_table(blank.drop_columns(columns), tmp_path / "2.parquet")
+    with pytest.raises(InputError, match="missing from some files") as refusal:
+        check_inputs(spark, {name: tmp_path}, [name])
+    assert list(refusal.value.faults) == [f"{name}.{column}" for column in columns]
+
+
 def test_a_delivery_needs_no_optional_column_but_every_other(spark, tmp_path, warehouse):
     source = write_inputs(tmp_path, **awkward_inputs(seed=1))
     counts = tuples(run_sql(source, statement("control_totals")), "table_name", "row_count")
