@@ -13,7 +13,7 @@ from gridledger.sources.schemas import DATE, NUMBER, TEXT, WALL_CLOCK, WHOLE
 
 # Far outside any real range of values, so that a sound file's statistics rule them out.
 _MARKS = {
-    TEXT: "'￿ absent'",
+    TEXT: "'\N{REPLACEMENT CHARACTER} absent column'",
     NUMBER: "-1.2345E300D",
     WHOLE: "-9123456789012345678L",
     DATE: "DATE '9876-05-04'",
