@@ -20,18 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridledger.llm.arrays import (
-    CHUNK_BYTES,
-    binary_array,
-    bounds_of,
-    chunks,
-    list_array,
-    portions,
-    raw_bytes,
-)
+from gridledger.llm.arrays import binary_array, bounds_of, chunks, list_array, portions, raw_bytes
 from gridledger.llm.pieces import SPLIT_PATTERN, split_pieces
 from gridledger.llm.tables import id_of, map_batches, share, texts
 
+# The arrays that a chunk passes through are many times its size, and come on top of the memos.
+_BYTES_AT_ONCE, _TOKENS_AT_ONCE = 1 << 19, 1 << 18
 _MEMO_ENTRIES = 160_000
 _MEMO_KEY_LENGTH = 64
 _NO_MERGE = 1 << 62
@@ -168,7 +162,9 @@ def encode_documents(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = Fal
     shared = share(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        # A reused worker still holds what earlier tasks freed, which the memos cannot use.
+        pa.default_memory_pool().release_unused()
+        for chunk in chunks(batches, _BYTES_AT_ONCE):
             ids = shared.value.encode_all(chunk["text"])
             decoded = {"decoded": shared.value.decode(ids)} if round_trip else {}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids, **decoded})
@@ -187,7 +183,7 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in portions(_lengths(batch["token_ids"]), CHUNK_BYTES):
+            for portion in portions(_lengths(batch["token_ids"]), _TOKENS_AT_ONCE):
                 ids, tokens = batch[portion].columns
                 yield pa.record_batch({"doc_id": ids, "decoded": shared.value.decode(tokens)})
 
