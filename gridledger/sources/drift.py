@@ -6,10 +6,19 @@ column's default. With a default that no export holds, a filter finds such files
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from gridledger.sources.schemas import DATE, NUMBER, TEXT, WALL_CLOCK, WHOLE
+from gridledger.sources.schemas import (
+    DATE,
+    NUMBER,
+    OPTIONAL_COLUMNS,
+    SCHEMAS,
+    TEXT,
+    WALL_CLOCK,
+    WHOLE,
+)
 
 # Far outside any real range of values, so that a sound file's statistics rule them out.
 _MARKS = {
@@ -23,19 +32,43 @@ _MARKS = {
 
 def lacking_in_some_file(spark: SparkSession, path: str, fields: Iterable[StructField]) -> set[str]:
     """The names of the ``fields`` that a file with rows lacks. Binary ones are not looked for."""
-    marked = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _MARKS[field.dataType]})
-        for field in fields
-        if field.dataType in _MARKS
-    ]
+    marked = [_marked(field) for field in fields if field.dataType in _MARKS]
     # Zoneless timestamps are never skipped by statistics, and would have the others read too.
     times = [field for field in marked if field.dataType == WALL_CLOCK]
     others = [field for field in marked if field.dataType != WALL_CLOCK]
     return {name for some in (times, others) if some for name in _marks_found(spark, path, some)}
 
 
+def guarded_stream(reader: DataStreamReader, folder: str, name: str) -> DataFrame:
+    """The Parquet files of input ``name``, as a stream that stops at one that lacks a column.
+
+    The test is part of each column, so it costs no scan, and a file may lack the columns that the
+    job does not use. Optional and binary columns are not tested. The batch that fails is not
+    committed: replace the file under its own name and start the stream again.
+    """
+    fields, values = [], []
+    for field in SCHEMAS[name]:
+        if field.name in OPTIONAL_COLUMNS or field.dataType not in _MARKS:
+            fields.append(field)
+            values.append(field.name)
+        else:
+            stop = f"raise_error('{name}.{field.name} is missing from ' || _metadata.file_path)"
+            fields.append(_marked(field))
+            values.append(f"if({_is_mark(field)}, {stop}, {field.name}) AS {field.name}")
+    return reader.schema(StructType(fields)).parquet(folder).selectExpr(*values)
+
+
+def _marked(field: StructField) -> StructField:
+    default = {"EXISTS_DEFAULT": _MARKS[field.dataType]}
+    return StructField(field.name, field.dataType, metadata=default)
+
+
+def _is_mark(field: StructField) -> str:
+    return f"{field.name} = {_MARKS[field.dataType]}"
+
+
 def _marks_found(spark: SparkSession, path: str, marked: list[StructField]) -> list[str]:
-    tests = [f"{field.name} = {_MARKS[field.dataType]}" for field in marked]
+    tests = [_is_mark(field) for field in marked]
     rows = spark.read.schema(StructType(marked)).parquet(path).where(" OR ".join(tests))
     found = rows.selectExpr(*(f"bool_or({test})" for test in tests)).first()
     return [field.name for field, lacking in zip(marked, found) if lacking]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from gridledger.scratch import make_folder, materialize, short_lived_files
 from gridledger.sinks.partitioned import PartitionedTable
 from gridledger.sinks.warehouse import Warehouse
-from gridledger.sources.schemas import SCHEMAS
+from gridledger.sources.drift import guarded_stream
 from gridledger.sources.workbooks import workbook_files
 
 BATCH_BYTES = 64 * 2**30
@@ -29,6 +29,7 @@ def read_landing(
 ) -> DataFrame:
     """The Parquet files of input ``name`` that arrive in ``folder``, as a stream.
 
+    A file that lacks a column which the job uses stops the stream, instead of passing as nulls.
     Workbooks may also arrive as plain .xlsx files, in a folder named after their kind.
     """
 
@@ -37,8 +38,8 @@ def read_landing(
         return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
     if name != "workbooks":
-        return reader().schema(SCHEMAS[name]).parquet(str(folder))
-    packed = reader().schema(SCHEMAS[name]).parquet(str(folder), pathGlobFilter="*.parquet")
+        return guarded_stream(reader(), str(folder), name)
+    packed = guarded_stream(reader().option("pathGlobFilter", "*.parquet"), str(folder), name)
     return packed.unionByName(workbook_files(reader(), str(folder)))
 
 

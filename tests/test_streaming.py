@@ -34,11 +34,12 @@ class Feed:
         self.runner = StreamRunner(warehouse, state_partitions=2)
         self.delivered = 0
 
-    def deliver(self, settings=DEFAULTS, **tables):
+    def deliver(self, settings=DEFAULTS, without=(), **tables):
         for name, rows in tables.items():
             folder = self.landing / name
             folder.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, rows), folder / f"{self.delivered}.parquet")
+            table = arrow_table(name, rows).drop_columns(without)
+            pq.write_table(table, folder / f"{self.delivered}.parquet")
         self.delivered += 1
         self.job.run(self.source, self.landing, self.runner, settings)
         return self.job.read(self.runner.warehouse)
@@ -308,6 +309,36 @@ def test_workbooks_may_arrive_as_plain_files(feed, tmp_path):
         assert tuples(stream.deliver()) == [(date(2024, 1, 1), sent, sent, 5 * sent)]
 
 
+READING = {"libelle_ouvrage": "PS A", "date_releve": "2025-03-01T06:00", "energie_livree": 10.0}
+
+
+@pytest.mark.parametrize("column", READING)
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_mended(feed, warehouse, column):
+    stream = feed("monthly_energy")
+    stream.deliver(meter_readings=[READING])
+    fault = rf"meter_readings\.{column} is missing from \S+/1\.parquet"
+    with pytest.raises(StreamingQueryException, match=fault):
+        stream.deliver(without=[column], meter_readings=[READING])
+    assert tuples(stream.job.read(warehouse), "readings", "energie") == [(1, 10.0)]
+    # The mended file takes the broken one's name.
+    stream.delivered -= 1
+    assert tuples(stream.deliver(meter_readings=[READING]), "readings", "energie") == [(2, 20.0)]
+
+
+def test_a_file_may_lack_the_columns_that_the_stream_does_not_use(feed):
+    unused = ["libelle_direction", "date_saisie"]
+    totals = feed("monthly_energy").deliver(without=unused, meter_readings=[READING])
+    assert tuples(totals, "poste_source", "energie") == [("PS A", 10.0)]
+
+
+@pytest.mark.parametrize(
+    "name, column", [("clean_incidents", "cause"), ("incident_bursts", "nom_expl")]
+)
+def test_a_join_or_filter_does_not_hide_a_missing_column(feed, name, column):
+    with pytest.raises(StreamingQueryException, match=rf"incidents\.{column} is missing from file"):
+        feed(name).deliver(without=[column], incidents=INPUTS["incidents"])
+
+
 def test_a_failure_surfaces_and_the_session_is_left_as_it_was(spark, tmp_path, warehouse):
     def store(*_):
         raise OSError("storage is gone")
