@@ -1,10 +1,11 @@
-"""Keeping one oversized group from landing in one task.
+"""Keeping one oversized group, or too many ordinary ones, from landing in one task.
 
 Sums and counts are safe on any key because Spark combines them before the shuffle. Windows,
 medians and the like are not: they need a whole group in one place. Jobs that use them go through
 ``by_group_size``, which measures the groups first.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from gridledger.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.gridledger.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
+TASK_ROWS_SETTING = "spark.gridledger.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 
 def by_group_size(
@@ -24,13 +27,17 @@ def by_group_size(
 
     A group is hot if it has more rows than ``spark.gridledger.maxGroupRows``. Ordinary groups
     reach the job already partitioned by ``keys``, so whatever it does per key costs no further
-    shuffle. Hot groups reach it as they were read, and it must keep them spread out.
+    shuffle, and in enough partitions to average ``spark.gridledger.rowsPerTask`` rows at most.
+    Hot groups reach it as they were read, and it must keep them spread out.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    if hot_keys.isEmpty():
-        return job(rows.repartition(*keys), False)
-    ordinary = join_nulls_equal(rows, hot_keys, keys, "left_anti").repartition(*keys)
+    sizes = materialize(_group_sizes(rows, keys, limit))
+    totals = dict(sizes.groupBy("_hot").sum("_rows").collect())
+    ordinary_rows, hot_rows = totals.get(False, 0), totals.get(True, 0)
+    if not hot_rows:
+        return job(_spread(rows, keys, ordinary_rows), False)
+    hot_keys = sizes.where("_hot").select(*keys)
+    ordinary = _spread(join_nulls_equal(rows, hot_keys, keys, "left_anti"), keys, ordinary_rows)
     hot = join_nulls_equal(rows, hot_keys, keys, "left_semi")
     return job(ordinary, False).unionByName(job(hot, True))
 
@@ -45,3 +52,28 @@ def attach(
     small, and otherwise shuffled afresh, which lets Spark split the hot keys.
     """
     return join_nulls_equal(rows, materialize(summary), keys, how)
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The ``_rows`` of each ``_hot`` group, and of all ordinary groups together under null keys."""
+    hot = F.col("count") > limit
+    return (
+        rows.groupBy(*keys)
+        .count()
+        .groupBy(hot.alias("_hot"), *(F.when(hot, F.col(key)).alias(key) for key in keys))
+        .agg(F.sum("count").alias("_rows"))
+    )
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition by ``keys`` so that more rows make more tasks, equally many for each core.
+
+    Left to itself, Spark never exceeds the session's shuffle partitions, and merges them by their
+    compressed size. Narrow rows take some twenty times that in a task's hash tables and sorts.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if row_count <= task_rows:
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(row_count / (task_rows * cores)), *keys)

@@ -17,8 +17,9 @@ from gridledger.operators.intervals import greatest_covering
 from gridledger.operators.quantiles import summarize
 from gridledger.operators.ranking import rank_all, top
 from gridledger.operators.running import cut_into_slices, running
-from gridledger.operators.skew import by_group_size
+from gridledger.operators.skew import TASK_ROWS_SETTING, by_group_size
 from gridledger.operators.spelling import nearest_names
+from gridledger.streaming.runner import session_settings
 from tests.support import assert_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("scattered")
@@ -54,6 +55,21 @@ def test_only_oversized_groups_count_as_hot_and_no_row_is_lost(spark):
     assert Counter(tuples(marked)) == {("small", False): 12, ("large", True): 13, (None, True): 20}
 
 
+@pytest.mark.parametrize("size, hot_rows, merging", [(4000, 0, True), (16000, 50, False)])
+def test_more_ordinary_groups_make_more_tasks_not_larger_ones(spark, size, hot_rows, merging):
+    def with_task(part, hot):
+        return part.withColumns({"hot": F.lit(hot), "task": F.spark_partition_id()})
+
+    rows = spark.range(size + hot_rows).selectExpr(f"IF(id < {size}, id DIV 2, NULL) AS key")
+    sizing = {TASK_ROWS_SETTING: 500, "spark.sql.adaptive.coalescePartitions.enabled": merging}
+    with session_settings(spark, sizing):
+        placed = tuples(by_group_size(rows, ["key"], with_task))
+    ordinary = [(key, task) for key, hot, task in placed if not hot]
+    assert (len(ordinary), len(placed)) == (size, size + hot_rows)
+    assert set(Counter(ordinary).values()) == {2}
+    assert max(Counter(task for _, task in ordinary).values()) < 750
+
+
 def test_slices_split_one_group_evenly_however_its_values_cluster(spark):
     rows = spark.range(8000).selectExpr("1 AS key", "IF(id < 7000, id, id * 1000000) AS at")
     sizes = cut_into_slices(rows, ["key", "at"]).groupBy("_slice").count()

@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from gridledger.jobs import batch_jobs
+from gridledger.operators.skew import TASK_ROWS_SETTING
 from gridledger.statements import statement, statement_files
+from gridledger.streaming.runner import session_settings
 from tests.support import assert_same_table, run_sql, sample_folder
 
 STATED = [name for name in batch_jobs() if name in statement_files()]
@@ -56,3 +58,10 @@ def test_awkward_rows_give_each_statement_something_to_return(awkward, name):
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
 def test_with_hot_groups_split(spark, awkward, scattered, name):
     check(spark, awkward, name)
+
+
+def test_outliers_are_the_same_from_many_small_tasks(spark, awkward):
+    with session_settings(spark, {TASK_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": 1}):
+        outliers = batch_jobs()["reading_outliers"](spark, awkward)
+        assert outliers.rdd.getNumPartitions() > 1
+        assert_same_table(outliers, run_sql(awkward, statement("reading_outliers")))
